@@ -26,13 +26,11 @@ def _norm(v):
             return "nan"
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal(1)) if v == v.to_integral() and v.as_tuple().exponent >= 0 else v.normalize())
+        return format(v.normalize(), "f")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
