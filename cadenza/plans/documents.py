@@ -479,3 +479,12 @@ def draw_releases(spark: SparkSession, base_dir: str, n: int = 15, seed: int = 0
                                 "album_id", ["draw"], start=next_id_base(album, "album_id"))
     write_table(new_albums.select("album_id", "title", "artist_id"), f"{run}/album_appended")
     return result
+
+
+def normalise_genres(releases: DataFrame, col: str = "genre") -> DataFrame:
+    """Replace a one-name-or-list genre field (variant or JSON text) with ``genres``."""
+    from cadenza.functions.genres import genre_list, genre_list_from_json
+
+    is_text = dict(releases.dtypes)[col] == "string"
+    fn = genre_list_from_json if is_text else genre_list
+    return releases.withColumn("genres", fn(col))

@@ -1,5 +1,4 @@
 import os
-import subprocess
 import sys
 import tempfile
 
@@ -19,9 +18,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="cadenza-tests-")
     s = build_session("cadenza-tests", master="local[4]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(scratch + "/checkpoints")
-    s.conf.set("spark.checkpoint.dir", scratch + "/shared")
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(scratch)
     yield s
     s.stop()
 
