@@ -1,11 +1,18 @@
 """Dense ids and global positions without funnelling rows through one task.
 
 A plain ``row_number()`` over an unpartitioned window sends every row to a
-single task. Here rows are range-partitioned on a total order, numbered
-inside each partition, and shifted by the row counts of the partitions
-before them. Only the per-partition counts (one row per partition) are
-gathered, so the work stays spread over the cluster, and the ids depend
-on the order alone, not on how the input happened to be partitioned.
+single task. Here rows are split into buckets that follow the order,
+numbered inside each bucket, and shifted by the row counts of the buckets
+before them. Only the per-bucket counts (one row per bucket) are gathered,
+so the work stays spread over the cluster, and the ids depend on the
+order alone, not on how the input happened to be partitioned.
+
+Both the counts and the numbering must see the same buckets. When the
+order is free (``with_hashed_ids``) the bucket is a hash of the row's key,
+a pure function of its content. When the order is given
+(``with_dense_ids``) rows are range-partitioned, and the tagged rows are
+checkpointed to reliable storage once so that a recomputation, or a task
+retried after a lost executor, cannot see different bounds.
 """
 
 from __future__ import annotations
@@ -13,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import ensure_checkpoint_dir
+
 _PID, _POS, _OFF, _CNT = "_cz_pid", "_cz_pos", "_cz_off", "_cz_cnt"
 
 
@@ -30,10 +39,12 @@ def with_dense_ids(df: DataFrame, id_col: str, order_by, start=0,
     order = _cols(order_by)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
     tagged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()))
+              .withColumn(_POS, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
     # At most one row per partition: a bounded table, safe to broadcast.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -45,10 +56,27 @@ def with_dense_ids(df: DataFrame, id_col: str, order_by, start=0,
             .drop(_PID, _POS, _OFF))
 
 
-def with_hashed_ids(df: DataFrame, id_col: str, key_cols, start=0) -> DataFrame:
-    """Dense ids where the order is free: spread by a hash of the key."""
+def with_hashed_ids(df: DataFrame, id_col: str, key_cols, start=0,
+                    buckets: int | None = None) -> DataFrame:
+    """Dense ids where the order is free; ``key_cols`` must identify a row.
+
+    Rows are bucketed by a hash of their key and ranked by key inside the
+    bucket, so both the bucket sizes and each row's rank follow from the
+    row's content alone, whatever the input partitioning or evaluation.
+    """
     keys = _cols(key_cols)
-    return with_dense_ids(df, id_col, [F.xxhash64(*keys)] + keys, start)
+    spark = df.sparkSession
+    b = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.withColumn(_PID, F.pmod(F.xxhash64(*keys), F.lit(b)).cast("int"))
+    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PID, F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
+    rank = F.row_number().over(Window.partitionBy(_PID).orderBy(*keys))
+    base = start if isinstance(start, Column) else F.lit(int(start))
+    # One row per bucket: a bounded table, safe to broadcast.
+    return (tagged.join(F.broadcast(offsets), _PID)
+            .withColumn(id_col, (base.cast("bigint") + F.col(_OFF) + rank).cast("bigint"))
+            .drop(_PID, _OFF))
 
 
 def next_id_base(table: DataFrame, id_col: str) -> Column:

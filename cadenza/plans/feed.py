@@ -16,7 +16,7 @@ from cadenza.functions.media import media_type_id
 from cadenza.functions.text import blank_to_null, name_key
 from cadenza.functions.text import split_token as token_of
 from cadenza.operators.joins import lookup_flag
-from cadenza.operators.keys import next_id_base, with_dense_ids
+from cadenza.operators.keys import next_id_base, with_dense_ids, with_hashed_ids
 from cadenza.session import new_run_dir
 from cadenza.sources.sinks import read_back, write_table
 from cadenza.sources.tables import read_table
@@ -155,8 +155,8 @@ def resolve_names(dim: DataFrame, id_col: str, name_col: str, wanted: DataFrame,
     """Match wanted names to a dimension (trimmed, ignoring case, lowest id wins); number the rest.
 
     Returns (key -> id for every wanted key, newly created rows). New ids
-    continue densely above the dimension's maximum, in order of first
-    submission. ``extra_keys`` are columns that must match as well.
+    continue densely above the dimension's maximum; a created row is spelled
+    as its earliest submission. ``extra_keys`` are columns that must match as well.
     """
     keys = list(extra_keys)
     existing = (dim.where(F.col(name_col).isNotNull())
@@ -165,9 +165,7 @@ def resolve_names(dim: DataFrame, id_col: str, name_col: str, wanted: DataFrame,
              .agg(F.min(F.struct("submitted_at", "submission_id",
                                  F.trim(F.col(want_col)).alias("spelling"))).alias("_first")))
     missing = first.join(existing, keys + ["_key"], "left_anti")
-    created = with_dense_ids(missing, id_col, [F.col("_first.submitted_at"),
-                                               F.col("_first.submission_id")],
-                             start=next_id_base(dim, id_col))
+    created = with_hashed_ids(missing, id_col, keys + ["_key"], start=next_id_base(dim, id_col))
     created = created.select(*keys, "_key", F.col(id_col).cast(dim.schema[id_col].dataType),
                              F.col("_first.spelling").alias(name_col))
     resolved = existing.unionByName(created.drop(name_col))
@@ -213,8 +211,8 @@ def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre:
     with_genre = with_genre_in.join(gen_ids.withColumnRenamed("_key", "_gkey"),
                                  name_key("genre_name") == F.col("_gkey"), "left").drop("_gkey")
     ms = F.try_multiply(F.col("seconds").cast("bigint"), F.lit(1000)).try_cast("int")
-    tracks = with_dense_ids(with_genre, "track_id", ["submitted_at", "submission_id"],
-                            start=next_id_base(track, "track_id"))
+    tracks = with_hashed_ids(with_genre, "track_id", ["submission_id"],
+                             start=next_id_base(track, "track_id"))
     tracks = tracks.select(
         "submission_id", "track_id", F.trim("song_name").alias("name"), "album_id", "artist_id",
         F.col("genre_id").cast("int"), media_type_id("media").alias("media_type_id"),

@@ -112,3 +112,15 @@ def test_split_by_group_is_exact_whole_and_stable(spark):
     assert sum(1 for v in parts.values() if v == 0) == 8
     again = split_by_group(df.repartition(5), keys, 0.8, seed=3)
     assert {tuple(r[:2]): r[2] for r in again.select(*keys, "part").distinct().collect()} == parts
+
+
+def test_ids_dense_on_shuffled_input(spark):
+    # Join output arrives in no fixed order; ids must still be dense and unique.
+    left = spark.range(0, 4000).repartition(9).select((F.col("id") % 500).alias("g"), "id")
+    right = spark.range(0, 500).repartition(4).select(F.col("id").alias("g"), (F.col("id") * 3).alias("w"))
+    joined = left.join(right, "g")
+    from cadenza.operators.keys import with_hashed_ids
+    for out in (with_hashed_ids(joined, "x", ["id"], start=10),
+                with_dense_ids(joined, "x", ["w", "id"], start=10)):
+        ids = sorted(r.x for r in out.collect())
+        assert ids == list(range(11, 4011))
