@@ -24,7 +24,7 @@ from cadenza.operators.sampling import random_cents, random_rows
 from cadenza.operators.sampling import split_by_group as split_groups
 from cadenza.plans.store_edits import apply_changes
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import read_back, write_table
+from cadenza.sources.sinks import read_back, stage, write_table, write_tables
 from cadenza.sources.tables import read_table
 
 # Genres that hold video rather than music.
@@ -117,10 +117,11 @@ def split_by_group(spark: SparkSession, base_dir: str, p: float = 0.8, seed: int
                    out_dir: str | None = None) -> DataFrame:
     """Split staged music tracks by whole albums, exactly round(p x albums) in part 0."""
     run = new_run_dir(spark, "split_by_group", out_dir)
-    tagged = split_staged(music_tracks(spark, base_dir), p, seed)
-    tagged = read_back(spark, write_table(tagged, f"{run}/staged_tagged"))
-    write_table(tagged.where("part = 0").drop("part"), f"{run}/staged_part_0")
-    write_table(tagged.where("part = 1").drop("part"), f"{run}/staged_part_1")
+    staged = stage(music_tracks(spark, base_dir), f"{run}/temp_track")
+    tagged = split_staged(staged, p, seed)
+    tagged = stage(tagged, f"{run}/staged_tagged")
+    write_tables({p: (tagged.where(f"part = {p}").drop("part"), f"{run}/staged_part_{p}")
+                  for p in (0, 1)})
     return tagged.select("track_id", "artist_name", "album_title", "part")
 
 
@@ -167,14 +168,17 @@ def check_catalogue(tables: dict[str, DataFrame]) -> None:
         raise ValueError(f"catalogue references broken: {found}")
 
 
-def write_catalogue(spark, tables: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
-    return {n: read_back(spark, write_table(df, f"{run}/{n}")) for n, df in tables.items()}
+def write_catalogue(spark, tables: dict[str, DataFrame], run: str, prefix: str = "") -> dict[str, DataFrame]:
+    paths = write_tables({n: (df, f"{run}/{prefix}{n}") for n, df in tables.items()})
+    return {n: read_back(spark, p, tables[n].schema) for n, p in paths.items()}
 
 
 def normalise_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalise staged music tracks into catalogue bands, albums and songs with new ids."""
     run = new_run_dir(spark, "normalise_catalogue", out_dir)
-    songs = read_back(spark, write_table(normalise(music_tracks(spark, base_dir)), f"{run}/song_rows"))
+    # The staged rows feed three id steps; stage them once instead of re-joining six tables.
+    staged = stage(music_tracks(spark, base_dir), f"{run}/temp_track")
+    songs = stage(normalise(staged), f"{run}/song_rows")
     tables = write_catalogue(spark, catalogue_tables(songs), run)
     check_catalogue(tables)
     return songs
@@ -274,28 +278,28 @@ def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame) -> dict[str,
 
 def _run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir, job):
     run = new_run_dir(spark, job, out_dir)
-    staged = read_back(spark, write_table(music_tracks(spark, base_dir), f"{run}/temp_track"))
-    tagged = read_back(spark, write_table(split_staged(staged, p, seed), f"{run}/staged_tagged"))
+    staged = stage(music_tracks(spark, base_dir), f"{run}/temp_track")
+    tagged = stage(split_staged(staged, p, seed), f"{run}/staged_tagged")
     part0 = tagged.where("part = 0").drop("part")
     part1 = tagged.where("part = 1").drop("part")
-    songs = read_back(spark, write_table(normalise(part0), f"{run}/song_rows"))
+    songs = stage(normalise(part0), f"{run}/song_rows")
     tables = catalogue_tables(songs)
     tables = write_catalogue(spark, tables, run)
     check_catalogue(tables)
-    bands = read_back(spark, write_table(band_album_counts(tables["bands"], tables["albums"]),
-                                         f"{run}/bands_counted"))
+    bands = stage(band_album_counts(tables["bands"], tables["albums"]),
+                                         f"{run}/bands_counted")
     catalogue = {"bands": bands, "albums": tables["albums"], "songs": tables["songs"]}
     picked = pick_albums(eligible_albums(part1, lo, hi), k, seed)
     picked_rows = part1.join(picked.select(*ALBUM_KEY), ALBUM_KEY, "left_semi")
     added = ingest(catalogue, picked_rows)
-    out = {n: read_back(spark, write_table(df, f"{run}/ingest_{n}")) for n, df in added.items()}
+    out = write_catalogue(spark, added, run, "ingest_")
     final = {
         "bands": bands.drop("no_albums").unionByName(out["new_bands"].drop("no_albums"))
         .join(out["band_counters"].select(F.col("artist_id").alias("id"), "no_albums"), "id", "left"),
         "albums": tables["albums"].unionByName(out["new_albums"]),
         "songs": tables["songs"].unionByName(out["new_songs"]),
     }
-    final = {n: read_back(spark, write_table(df, f"{run}/final_{n}")) for n, df in final.items()}
+    final = write_catalogue(spark, final, run, "final_")
     check_catalogue(final)
     return out, final
 
@@ -442,7 +446,7 @@ def random_playlist(spark: SparkSession, base_dir: str, threshold: int = 180, si
     picked = random_rows(eligible, "track_id", size, seed)
     new_id = next_id_base(_t(spark, base_dir, "playlist"), "playlist_id") + 1
     items = picked.select(new_id.alias("playlist_id"), "track_id", "length")
-    items = read_back(spark, write_table(items, f"{run}/playlist_items"))
+    items = stage(items, f"{run}/playlist_items")
     header = items.select("playlist_id").distinct().withColumn("thresh", F.lit(threshold))
     write_table(header, f"{run}/playlist_header")
     return items
@@ -465,7 +469,7 @@ def random_size_playlists(spark: SparkSession, base_dir: str, requests: DataFram
     sized = requests.select("request_id", "thresh",
                             F.round(F.lit(max_size) * uniform(seed, "request_id"), 0)
                             .cast("int").alias("size"))
-    sized = read_back(spark, write_table(sized, f"{run}/requests"))
+    sized = stage(sized, f"{run}/requests")
     lengths = _lengths(spark, base_dir)
     pairs = lengths.join(F.broadcast(sized), F.col("length") < F.col("thresh"))
     ranked = top_n_per_group(pairs, ["request_id"],
@@ -473,4 +477,4 @@ def random_size_playlists(spark: SparkSession, base_dir: str, requests: DataFram
                              max_size)
     items = ranked.where(F.col("_rank") <= F.col("size")).select(
         F.col("request_id").cast("bigint"), "track_id", "length")
-    return read_back(spark, write_table(items, f"{run}/playlist_items"))
+    return stage(items, f"{run}/playlist_items")

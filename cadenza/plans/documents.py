@@ -22,7 +22,7 @@ from cadenza.operators.quality import union_all
 from cadenza.operators.ranking import top_n_per_group
 from cadenza.operators.sampling import random_cents
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import read_back, write_table
+from cadenza.sources.sinks import read_back, stage, write_table, write_tables
 from cadenza.sources.tables import SCHEMAS, read_table
 
 # Outdated or misspelt country names and their replacements.
@@ -61,7 +61,7 @@ def band_docs_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_band_docs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each band's latest fetch, write it, and write the band ids unknown to the store."""
     run = new_run_dir(spark, "load_band_docs", out_dir)
-    latest = read_back(spark, write_table(band_docs_latest(spark, base_dir), f"{run}/band_info"))
+    latest = stage(band_docs_latest(spark, base_dir), f"{run}/band_info")
     artist = _t(spark, base_dir, "artist").select(F.col("artist_id").alias("band_id"))
     write_table(latest.select("band_id", "band_name").join(artist, "band_id", "left_anti"),
                 f"{run}/band_info_unknown_artist")
@@ -150,7 +150,7 @@ def build_band_profiles(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write one profile per documented band and return it."""
     run = new_run_dir(spark, "build_band_profiles", out_dir)
     profiles = band_profiles(band_docs_latest(spark, base_dir))
-    return read_back(spark, write_table(profiles, f"{run}/band_profiles"))
+    return stage(profiles, f"{run}/band_profiles")
 
 
 def any_member_matches(spark: SparkSession, base_dir: str, text: str = "John") -> DataFrame:
@@ -181,7 +181,7 @@ def cascade_delete_bands(spark: SparkSession, base_dir: str, text: str = "John",
     """
     run = new_run_dir(spark, "cascade_delete_bands", out_dir)
     targets = matching_bands(band_docs_latest(spark, base_dir), text).select("band_id")
-    targets = read_back(spark, write_table(targets, f"{run}/target_bands"))
+    targets = stage(targets, f"{run}/target_bands")
     artist, album = _t(spark, base_dir, "artist"), _t(spark, base_dir, "album")
     track, docs = _t(spark, base_dir, "track"), _t(spark, base_dir, "band_docs")
     gone_albums = album.join(targets, album["artist_id"] == targets["band_id"], "left_semi")
@@ -194,18 +194,16 @@ def cascade_delete_bands(spark: SparkSession, base_dir: str, text: str = "John",
         docs.join(targets, "band_id", "left_semi")
         .select(F.lit("band_docs").alias("table_name"), F.col("band_id").alias("id")),
     ])
-    removed = read_back(spark, write_table(removed, f"{run}/removed_rows"))
+    removed = stage(removed, f"{run}/removed_rows")
     kept = {
         "artist": remove_keys(artist, "artist_id", targets, "band_id"),
         "album": remove_keys(album, "artist_id", targets, "band_id"),
         "track": remove_keys(track, "album_id", gone_albums, "album_id"),
         "band_docs": remove_keys(docs, "band_id", targets, "band_id"),
     }
-    counts = []
-    for name, df in kept.items():
-        back = read_back(spark, write_table(df, f"{run}/{name}"))
-        counts.append(back.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+    paths = write_tables({name: (df, f"{run}/{name}") for name, df in kept.items()})
+    counts = [read_back(spark, path, kept[name].schema).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, path in paths.items()]
     write_table(union_all(counts), f"{run}/remaining_row_counts")
     return removed
 
@@ -236,11 +234,11 @@ def rename_countries(spark: SparkSession, base_dir: str, renames: dict | None =
     renamed = F.array_join(F.concat(F.slice(parts, 1, F.size(parts) - 1), F.array(new_last)), ", ")
     place = F.when(~is_restricted & new_last.isNotNull(), renamed).otherwise(F.col("place_of_origin"))
     updated = latest.withColumn("_new_place", place).withColumn("restricted", is_restricted)
-    updated = read_back(spark, write_table(
+    updated = stage(
         updated.select("band_id", "band_name", F.col("_new_place").alias("place_of_origin"),
                        "members", "releases", "fetched_at", "restricted",
                        (F.col("_new_place") != F.col("place_of_origin")).alias("changed")),
-        f"{run}/band_info"))
+        f"{run}/band_info")
     return updated.select("band_id", "place_of_origin", "restricted", "changed")
 
 
@@ -304,7 +302,7 @@ def genre_songs(spark: SparkSession, base_dir: str, genre: str = "Rock",
                           F.posexplode("r.tracklist").alias("_pos", "_t")).select(
         "band_id", "release_id", (F.col("_pos") + 1).cast("int").alias("track_no"),
         F.col("_t.title").alias("title"))
-    return read_back(spark, write_table(songs, f"{run}/genre_songs"))
+    return stage(songs, f"{run}/genre_songs")
 
 
 GENRE_SONGS_SQL = f"""
@@ -396,7 +394,7 @@ def explode_tracklists(spark: SparkSession, base_dir: str, seed: int = 0,
     songs = keyed.select("song_id", "band_id", "release_id", "track_no", "title",
                          F.col("seconds").cast("int").alias("seconds"),
                          random_cents(seed, ["band_id", "release_id", "track_no"]).alias("price"))
-    return read_back(spark, write_table(songs, f"{run}/songs"))
+    return stage(songs, f"{run}/songs")
 
 
 def albums_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -473,7 +471,7 @@ def draw_releases(spark: SparkSession, base_dir: str, n: int = 15, seed: int = 0
             .dropDuplicates(["band_id", "release_id"]))
     result = taken.join(info, ["band_id", "release_id"], "left").select(
         "draw", "band_id", "release_id", "title", "genres")
-    result = read_back(spark, write_table(result, f"{run}/drawn_releases"))
+    result = stage(result, f"{run}/drawn_releases")
     album = _t(spark, base_dir, "album")
     new_albums = with_dense_ids(result.select("draw", "title", F.col("band_id").alias("artist_id")),
                                 "album_id", ["draw"], start=next_id_base(album, "album_id"))

@@ -18,7 +18,7 @@ from cadenza.functions.text import split_token as token_of
 from cadenza.operators.joins import lookup_flag
 from cadenza.operators.keys import next_id_base, with_dense_ids, with_hashed_ids
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import read_back, write_table
+from cadenza.sources.sinks import stage, write_table
 from cadenza.sources.tables import read_table
 
 
@@ -121,7 +121,7 @@ def append_new_artists(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Append the feed's new artist names to the artist table and return them."""
     run = new_run_dir(spark, "append_new_artists", out_dir)
     rows = new_artist_rows(_t(spark, base_dir, "song_feed"), _t(spark, base_dir, "artist"))
-    return read_back(spark, write_table(rows, f"{run}/artist_appended"))
+    return stage(rows, f"{run}/artist_appended")
 
 
 APPEND_NEW_ARTISTS_SQL = """
@@ -237,13 +237,13 @@ def add_songs(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     """
     run = new_run_dir(spark, "add_songs", out_dir)
 
-    def stage(df, name):
-        return read_back(spark, write_table(df, f"{run}/stage_{name}"))
+    def keep_step(df, name):
+        return stage(df, f"{run}/stage_{name}")
 
     plan = plan_add_songs(*(_t(spark, base_dir, n) for n in
-                            ("song_feed", "artist", "album", "genre", "track")), stage=stage)
+                            ("song_feed", "artist", "album", "genre", "track")), stage=keep_step)
     for name in ("quarantine", "artist_appended", "album_appended", "genre_appended"):
         write_table(plan[name], f"{run}/{name}")
-    tracks = read_back(spark, write_table(plan["new_tracks"], f"{run}/new_tracks"))
+    tracks = stage(plan["new_tracks"], f"{run}/new_tracks")
     write_table(tracks.drop("submission_id", "artist_id"), f"{run}/track_appended")
     return tracks

@@ -17,7 +17,7 @@ from cadenza.operators.edits import delete_unreferenced, delete_where, update_fr
 from cadenza.plans.store_reports import customer_genre_frame
 from cadenza.operators.ranking import arg_max_per_group
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import read_back, write_table
+from cadenza.sources.sinks import stage
 from cadenza.sources.tables import read_table
 
 
@@ -34,11 +34,11 @@ def favourite_genre_writeback(spark: SparkSession, base_dir: str, out_dir: str |
     run = new_run_dir(spark, "favourite_genre_writeback", out_dir)
     counts = customer_genre_frame(spark, base_dir)
     fav = arg_max_per_group(counts, ["customer_id"], "lines", "genre_id")
-    fav = read_back(spark, write_table(fav, f"{run}/favourite_genre"))
+    fav = stage(fav, f"{run}/favourite_genre")
     shopper = _t(spark, base_dir, "shopper")
     customer = update_from(shopper, fav, ["customer_id"], {"fav_genre_id": "genre_id"},
                            new_columns={"fav_genre_id": "int"})
-    customer = read_back(spark, write_table(customer, f"{run}/customer"))
+    customer = stage(customer, f"{run}/customer")
     return (customer.select("customer_id", "fav_genre_id")
             .join(fav.select("customer_id", F.col("lines").alias("_lines")), "customer_id", "left")
             .select("customer_id", "fav_genre_id",
@@ -68,7 +68,7 @@ def delete_invoices_before(spark: SparkSession, base_dir: str, year: int = 2010,
     """Drop invoices dated before 1 January of ``year``; undated invoices stay."""
     run = new_run_dir(spark, "delete_invoices_before", out_dir)
     kept = delete_where(_t(spark, base_dir, "invoice"), _before_year(year))
-    kept = read_back(spark, write_table(kept, f"{run}/invoice"))
+    kept = stage(kept, f"{run}/invoice")
     return kept.select("invoice_id", "customer_id", "invoice_date", "total")
 
 
@@ -84,7 +84,7 @@ def delete_customers_without_invoices(spark: SparkSession, base_dir: str,
     run = new_run_dir(spark, "delete_customers_without_invoices", out_dir)
     kept = delete_unreferenced(_t(spark, base_dir, "shopper"), _t(spark, base_dir, "invoice"),
                                "customer_id", "customer_id")
-    kept = read_back(spark, write_table(kept, f"{run}/customer"))
+    kept = stage(kept, f"{run}/customer")
     return kept.select("customer_id", "country")
 
 
@@ -99,12 +99,12 @@ def purge_old_invoices_and_customers(spark: SparkSession, base_dir: str, year: i
     """Delete invoices before ``year``, then the customers left with none."""
     run = new_run_dir(spark, "purge_old_invoices_and_customers", out_dir)
     invoices = delete_where(_t(spark, base_dir, "invoice"), _before_year(year))
-    invoices = read_back(spark, write_table(invoices, f"{run}/invoice"))
+    invoices = stage(invoices, f"{run}/invoice")
     per_customer = invoices.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("remaining_invoices"))
     shopper = _t(spark, base_dir, "shopper")
     customers = delete_unreferenced(shopper, invoices, "customer_id", "customer_id")
-    customers = read_back(spark, write_table(customers, f"{run}/customer"))
+    customers = stage(customers, f"{run}/customer")
     return customers.select("customer_id").join(per_customer, "customer_id")
 
 
@@ -130,7 +130,7 @@ def refresh_album_counts(spark: SparkSession, base_dir: str, only=None,
     """Recount every artist's albums (or only the listed artists') and write the counters."""
     run = new_run_dir(spark, "refresh_album_counts", out_dir)
     counts = album_counts(_t(spark, base_dir, "artist"), _t(spark, base_dir, "album"), only)
-    return read_back(spark, write_table(counts, f"{run}/artist_album_counts"))
+    return stage(counts, f"{run}/artist_album_counts")
 
 
 REFRESH_ALBUM_COUNTS_SQL = """

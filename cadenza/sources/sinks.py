@@ -50,3 +50,29 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_tables(frames: dict[str, tuple[DataFrame, str]], max_parallel: int = 8) -> dict[str, str]:
+    """Write several independent tables as concurrent Spark jobs.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small tables do not wait for each other; large ones share the cluster.
+    Returns each table's path.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a step's result once and continue from the written copy.
+
+    This cuts the lineage: later steps (and retries after a lost executor)
+    read the files instead of recomputing the step.
+    """
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,13 +1,9 @@
 """Jobs whose result is not fixed exactly, checked by their laws or a brute-force version."""
 
-import os
-import tempfile
-
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from cadenza.functions.durations import duration_seconds
+from cadenza.functions.randomness import uniform
 from cadenza.plans import catalogue, documents, feed, store_quality
 from cadenza.sources.tables import DATASET_TABLES, read_table
 
@@ -75,8 +71,7 @@ def test_random_size_playlists_laws(spark, sf001):
     items = catalogue.random_size_playlists(spark, sf001, requests, seed=4).toPandas()
     lengths = catalogue._lengths(spark, sf001).toPandas()
     sizes = spark.createDataFrame([(1,), (2,), (3,), (4,)], "request_id long").select(
-        "request_id", F.round(25 * __import__("cadenza.functions.randomness", fromlist=["uniform"])
-                              .uniform(4, "request_id"), 0).cast("int").alias("size")).toPandas()
+        "request_id", F.round(25 * uniform(4, "request_id"), 0).cast("int").alias("size")).toPandas()
     for req, thresh in [(1, 180), (2, 240), (3, 300), (4, 1)]:
         mine = items[items.request_id == req]
         eligible = (lengths.length < thresh).sum()

@@ -124,3 +124,13 @@ def test_ids_dense_on_shuffled_input(spark):
                 with_dense_ids(joined, "x", ["w", "id"], start=10)):
         ids = sorted(r.x for r in out.collect())
         assert ids == list(range(11, 4011))
+
+
+def test_reconcile_counts_multiset_differences(spark):
+    from cadenza.operators.quality import reconcile
+    src = spark.createDataFrame([(1, [1, 2]), (1, [1, 2]), (2, None), (3, [])], "a int, b array<int>")
+    cpy = spark.createDataFrame([(1, [1, 2]), (2, None), (4, [])], "a int, b array<int>")
+    r = reconcile(src, cpy, "t").first()
+    assert (r.exported_rows, r.restored_rows, r.missing_rows, r.extra_rows) == (4, 3, 2, 1)
+    with pytest.raises(ValueError):
+        reconcile(src, cpy.select("a"), "t")
