@@ -27,6 +27,7 @@ def test_split_token(spark):
 
 
 def test_email_domain(spark):
+    # The addresses are made up for the test.
     got = _one(spark, ["a.b@shop.co.test", "a@mail.shop.test", "a@host", "no.at", None,
                        "X@Shop.Example"], email_domain)
     assert got == ["shop", "mail", "", "no", None, "Shop"]
