@@ -11,6 +11,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +35,18 @@ def _use_disk_state(spark: SparkSession) -> None:
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
     """A Parquet table as a file stream.
 
-    A table stored as a folder streams every file that lands in it. A table
-    stored as one file is streamed from its parent folder, filtered to its name.
+    A table stored as a folder (the usual layout on shared storage) streams
+    every file that lands in it. A table stored as one local file is
+    streamed from its folder, filtered to its name.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(os.path.abspath(local))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _batch_writer(out: str):
