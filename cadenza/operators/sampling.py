@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.randomness import hash_order, uniform
-from cadenza.operators.keys import with_dense_ids
+from cadenza.operators.keys import with_hashed_ids
 
 
 def split_by_group(df: DataFrame, keys: list[str], p: float = 0.8, seed: int = 0,
@@ -22,7 +22,9 @@ def split_by_group(df: DataFrame, keys: list[str], p: float = 0.8, seed: int = 0
     if not 0 <= p <= 1:
         raise ValueError("p must lie in [0, 1]")
     groups = df.select(*keys).distinct()
-    ranked = with_dense_ids(groups, "_cz_rank", [hash_order(seed, *keys)] + [F.col(k) for k in keys])
+    # Numbering by buckets of the seeded hash gives each group a random rank
+    # without a global sort; the rank depends on the seed and the key alone.
+    ranked = with_hashed_ids(groups, "_cz_rank", [hash_order(seed, *keys)] + [F.col(k) for k in keys])
     cut = groups.select(F.round(F.lit(Decimal(str(p))).cast("decimal(20,10)") * F.count(F.lit(1)), 0)
                         .cast("bigint")).scalar()
     tagged = ranked.select(*keys, F.when(F.col("_cz_rank") <= cut, 0).otherwise(1)

@@ -127,14 +127,22 @@ def split_by_group(spark: SparkSession, base_dir: str, p: float = 0.8, seed: int
 
 # ---------------------------------------------------------------- normalise
 
-def normalise(staged: DataFrame) -> DataFrame:
-    """Catalogue ids for staged rows: bands by name, albums by (title, genre, band), songs by row."""
+def _keep(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def normalise(staged: DataFrame, keep=_keep) -> DataFrame:
+    """Catalogue ids for staged rows: bands by name, albums by (title, genre, band), songs by row.
+
+    ``keep(df, name)`` may materialise the band and album ids so that the
+    next id step reads them instead of recomputing them.
+    """
     rows = staged.where(F.col("seconds") > 0)
-    bands = with_hashed_ids(rows.select(F.col("artist_name").alias("band_name")).distinct(),
-                            "band_id", ["band_name"])
+    bands = keep(with_hashed_ids(rows.select(F.col("artist_name").alias("band_name")).distinct(),
+                                 "band_id", ["band_name"]), "band_ids")
     with_band = rows.join(bands, rows["artist_name"] == bands["band_name"])
-    albums = with_hashed_ids(with_band.select("album_title", "genre_name", "band_id").distinct(),
-                             "album_id_new", ["album_title", "genre_name", "band_id"])
+    albums = keep(with_hashed_ids(with_band.select("album_title", "genre_name", "band_id").distinct(),
+                                  "album_id_new", ["album_title", "genre_name", "band_id"]), "album_ids")
     with_album = with_band.join(albums, ["album_title", "genre_name", "band_id"])
     songs = with_hashed_ids(with_album, "song_id", ["track_id"])
     return songs.select("track_id", "song_id", F.col("track_name").alias("song_title"),
@@ -178,7 +186,7 @@ def normalise_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None
     run = new_run_dir(spark, "normalise_catalogue", out_dir)
     # The staged rows feed three id steps; stage them once instead of re-joining six tables.
     staged = stage(music_tracks(spark, base_dir), f"{run}/temp_track")
-    songs = stage(normalise(staged), f"{run}/song_rows")
+    songs = stage(normalise(staged, lambda df, name: stage(df, f"{run}/{name}")), f"{run}/song_rows")
     tables = write_catalogue(spark, catalogue_tables(songs), run)
     check_catalogue(tables)
     return songs
@@ -229,18 +237,19 @@ def sample_albums(spark: SparkSession, base_dir: str, k: int = 4, lo: int = 4, h
     return pick_albums(eligible, k, seed).select("artist_name", "album_title", "tracks")
 
 
-def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame) -> dict[str, DataFrame]:
+def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame, keep=_keep) -> dict[str, DataFrame]:
     """New catalogue rows for staged albums: get or create bands, append albums and songs once.
 
     Returns the new bands, albums and songs and the bands with their
-    counters bumped by one per appended album.
+    counters bumped by one per appended album. ``keep`` may materialise the
+    created bands and albums between the id steps.
     """
     rows = staged_rows.where(F.col("seconds") > 0).drop("album_id")
     bands = catalogue["bands"]
     names = rows.select(F.col("artist_name").alias("name")).distinct()
     known = names.join(bands.select("name", "id"), "name")
-    created = with_hashed_ids(names.join(bands.select("name"), "name", "left_anti"), "id", ["name"],
-                              start=next_id_base(bands, "id"))
+    created = keep(with_hashed_ids(names.join(bands.select("name"), "name", "left_anti"), "id",
+                                   ["name"], start=next_id_base(bands, "id")), "created_bands")
     band_ids = known.unionByName(created)
     with_band = rows.join(band_ids.select(F.col("name").alias("artist_name"),
                                           F.col("id").alias("band_id")), "artist_name")
@@ -248,17 +257,18 @@ def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame) -> dict[str,
     wanted = with_band.select(F.col("album_title").alias("title"), F.col("genre_name").alias("genre"),
                               F.col("band_id").alias("band")).distinct()
     existing = wanted.join(albums, ["title", "genre", "band"])
-    new_albums = with_hashed_ids(wanted.join(albums.select("title", "genre", "band"),
-                                             ["title", "genre", "band"], "left_anti"),
-                                 "id", ["title", "genre", "band"], start=next_id_base(albums, "id"))
+    new_albums = keep(with_hashed_ids(wanted.join(albums.select("title", "genre", "band"),
+                                                  ["title", "genre", "band"], "left_anti"),
+                                      "id", ["title", "genre", "band"],
+                                      start=next_id_base(albums, "id")), "created_albums")
     album_ids = existing.unionByName(new_albums)
     songs = with_band.join(album_ids.select(F.col("title").alias("album_title"),
                                             F.col("genre").alias("genre_name"),
                                             F.col("band").alias("band_id"),
                                             F.col("id").alias("album_id")),
                            ["album_title", "genre_name", "band_id"])
-    new_songs = with_hashed_ids(songs, "song_id", ["track_id"],
-                                start=next_id_base(catalogue["songs"], "id"))
+    new_songs = keep(with_hashed_ids(songs, "song_id", ["track_id"],
+                                     start=next_id_base(catalogue["songs"], "id")), "created_songs")
     changes = new_albums.select(F.col("band").alias("artist_id"), F.lit(1).alias("sign"))
     counters = bands.select(F.col("id").alias("artist_id"), "no_albums").unionByName(
         created.select(F.col("id").alias("artist_id"), F.lit(0).cast("bigint").alias("no_albums")))
@@ -278,11 +288,15 @@ def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame) -> dict[str,
 
 def _run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir, job):
     run = new_run_dir(spark, job, out_dir)
+
+    def keep(df, name):
+        return stage(df, f"{run}/step_{name}")
+
     staged = stage(music_tracks(spark, base_dir), f"{run}/temp_track")
     tagged = stage(split_staged(staged, p, seed), f"{run}/staged_tagged")
     part0 = tagged.where("part = 0").drop("part")
     part1 = tagged.where("part = 1").drop("part")
-    songs = stage(normalise(part0), f"{run}/song_rows")
+    songs = stage(normalise(part0, keep), f"{run}/song_rows")
     tables = catalogue_tables(songs)
     tables = write_catalogue(spark, tables, run)
     check_catalogue(tables)
@@ -291,7 +305,7 @@ def _run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir, job):
     catalogue = {"bands": bands, "albums": tables["albums"], "songs": tables["songs"]}
     picked = pick_albums(eligible_albums(part1, lo, hi), k, seed)
     picked_rows = part1.join(picked.select(*ALBUM_KEY), ALBUM_KEY, "left_semi")
-    added = ingest(catalogue, picked_rows)
+    added = ingest(catalogue, picked_rows, keep)
     out = write_catalogue(spark, added, run, "ingest_")
     final = {
         "bands": bands.drop("no_albums").unionByName(out["new_bands"].drop("no_albums"))
