@@ -639,3 +639,71 @@ FROM (SELECT track_id, album_id, {_LENGTH_SQL} AS length FROM track) t
 LEFT JOIN album a ON a.album_id = t.album_id LEFT JOIN artist ar ON ar.artist_id = a.artist_id
 WHERE t.length > 180
 """
+
+
+# ---------------------------------------------------------------- further sales reports
+
+def revenue_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact invoice revenue per billing country and calendar year (undated invoices: NULL year)."""
+    inv = _t(spark, base_dir, "invoice")
+    return (inv.groupBy("billing_country", F.year("invoice_date").alias("year"))
+            .agg(F.sum("total").cast("decimal(20,2)").alias("revenue"),
+                 F.count(F.lit(1)).alias("invoices")))
+
+
+REVENUE_BY_YEAR_SQL = """
+SELECT billing_country, CAST(year(invoice_date) AS INTEGER) AS year,
+       CAST(sum(total) AS DECIMAL(20,2)) AS revenue, count(*) AS invoices
+FROM invoice GROUP BY billing_country, year(invoice_date)
+"""
+
+
+def track_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and revenue per track from invoice lines, with the track's name and genre.
+
+    Lines are summed per track before the track join; map-side partial
+    aggregation keeps the store's hit single (on a tenth of all lines) from
+    loading one task.
+    """
+    line = _t(spark, base_dir, "invoice_line")
+    per_track = line.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum(F.col("unit_price") * F.col("quantity")).cast("decimal(20,2)").alias("revenue"))
+    track = _t(spark, base_dir, "track").select("track_id", "name", "genre_id")
+    return per_track.join(track, "track_id", "left").select(
+        "track_id", "name", "genre_id", "lines", "units", "revenue")
+
+
+TRACK_SALES_SQL = """
+SELECT l.track_id, t.name, t.genre_id, count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.unit_price * l.quantity) AS DECIMAL(20,2)) AS revenue
+FROM invoice_line l LEFT JOIN track t ON t.track_id = l.track_id
+GROUP BY l.track_id, t.name, t.genre_id
+"""
+
+
+def invoice_total_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices whose stored total differs from the sum of their lines (price x quantity).
+
+    Invoices without lines count as a line sum of 0.00.
+    """
+    line = _t(spark, base_dir, "invoice_line")
+    sums = line.groupBy("invoice_id").agg(
+        F.sum(F.col("unit_price") * F.col("quantity")).cast("decimal(20,2)").alias("line_total"))
+    inv = _t(spark, base_dir, "invoice").select("invoice_id", "customer_id", "total")
+    out = inv.join(sums, "invoice_id", "left").withColumn(
+        "line_total", F.coalesce("line_total", F.lit(0).cast("decimal(20,2)")))
+    return (out.where(F.col("total") != F.col("line_total"))
+            .select("invoice_id", "customer_id", "total", "line_total",
+                    (F.col("total") - F.col("line_total")).cast("decimal(20,2)").alias("difference")))
+
+
+INVOICE_TOTAL_MISMATCHES_SQL = """
+WITH s AS (SELECT invoice_id, CAST(sum(unit_price * quantity) AS DECIMAL(20,2)) AS line_total
+           FROM invoice_line GROUP BY invoice_id)
+SELECT i.invoice_id, i.customer_id, i.total, coalesce(s.line_total, 0)::DECIMAL(20,2) AS line_total,
+       CAST(i.total - coalesce(s.line_total, 0) AS DECIMAL(20,2)) AS difference
+FROM invoice i LEFT JOIN s ON s.invoice_id = i.invoice_id
+WHERE i.total <> coalesce(s.line_total, 0)
+"""
