@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.text import name_key
-from cadenza.operators.keys import next_id_base, with_dense_ids
+from cadenza.operators.keys import next_id_base, with_dense_ids, with_hashed_ids
 
 
 def add_column(df: DataFrame, name: str, dtype: T.DataType | str, default=None) -> DataFrame:
@@ -70,27 +70,27 @@ def append_with_ids(target: DataFrame, rows: DataFrame, id_col: str, order_by) -
     return with_dense_ids(rows, id_col, order_by, start=base)
 
 
-def get_or_create(dimension: DataFrame, id_col: str, name_col: str, wanted: DataFrame,
-                  wanted_col: str, extra_cols: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Resolve names against a dimension by trimmed, case-free key, creating the missing ones.
+def get_or_create(dim: DataFrame, id_col: str, name_col: str, wanted: DataFrame,
+                  want_col: str, extra_keys=(), first_by=("submitted_at", "submission_id"),
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Match wanted names to a dimension (trimmed, ignoring case); create the rest once.
 
-    Returns ``(resolved, created)``: ``resolved`` maps every wanted key
-    (``_key``) to an id (the lowest matching id when several match);
-    ``created`` holds new dimension rows with dense ids above the maximum.
-    ``wanted`` rows that share a key share one created row, spelled as the
-    first by the ``_order`` column when present, else the least spelling.
+    Returns ``(resolved, created)``. ``resolved`` maps every wanted key
+    (``_key``, plus ``extra_keys``) to an id: the lowest id among matching
+    dimension rows, else the created one. ``created`` holds new dimension
+    rows with dense ids above the dimension's maximum, each spelled as the
+    first wanted row by ``first_by``. ``extra_keys`` must match as well
+    (an album is found by artist and title).
     """
-    existing = (dimension.where(F.col(name_col).isNotNull())
-                .groupBy(name_key(name_col).alias("_key"))
-                .agg(F.min(id_col).alias(id_col)))
-    want = wanted.where(F.col(wanted_col).isNotNull() & (F.trim(F.col(wanted_col)) != ""))
-    order = F.col("_order") if "_order" in wanted.columns else F.lit(0)
-    first = (want.groupBy(name_key(wanted_col).alias("_key"))
-             .agg(F.min(F.struct(order.alias("o"), F.trim(F.col(wanted_col)).alias("n")))
+    keys = list(extra_keys)
+    existing = (dim.where(F.col(name_col).isNotNull())
+                .groupBy(*keys, name_key(name_col).alias("_key")).agg(F.min(id_col).alias(id_col)))
+    first = (wanted.groupBy(*keys, name_key(want_col).alias("_key"))
+             .agg(F.min(F.struct(*first_by, F.trim(F.col(want_col)).alias("spelling")))
                   .alias("_first")))
-    missing = first.join(existing, "_key", "left_anti")
-    created = append_with_ids(dimension, missing, id_col, [F.col("_first.o"), F.col("_key")])
-    created = created.select(F.col(id_col), F.col("_first.n").alias(name_col), "_key",
-                             *[F.lit(v).alias(k) for k, v in (extra_cols or {}).items()])
-    resolved = existing.unionByName(created.select("_key", id_col))
+    missing = first.join(existing, keys + ["_key"], "left_anti")
+    created = with_hashed_ids(missing, id_col, keys + ["_key"], start=next_id_base(dim, id_col))
+    created = created.select(*keys, "_key", F.col(id_col).cast(dim.schema[id_col].dataType),
+                             F.col("_first.spelling").alias(name_col))
+    resolved = existing.unionByName(created.drop(name_col))
     return resolved, created

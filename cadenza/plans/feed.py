@@ -15,6 +15,7 @@ from cadenza.functions.media import estimate_bytes as bytes_for
 from cadenza.functions.media import media_type_id
 from cadenza.functions.text import blank_to_null, name_key
 from cadenza.functions.text import split_token as token_of
+from cadenza.operators.edits import get_or_create
 from cadenza.operators.joins import lookup_flag
 from cadenza.operators.keys import next_id_base, with_dense_ids, with_hashed_ids
 from cadenza.session import new_run_dir
@@ -150,28 +151,6 @@ def validated(feed: DataFrame) -> DataFrame:
     return subs.withColumn("seconds", seconds).withColumn("reason", reason)
 
 
-def resolve_names(dim: DataFrame, id_col: str, name_col: str, wanted: DataFrame,
-                  want_col: str, extra_keys=()) -> tuple[DataFrame, DataFrame]:
-    """Match wanted names to a dimension (trimmed, ignoring case, lowest id wins); number the rest.
-
-    Returns (key -> id for every wanted key, newly created rows). New ids
-    continue densely above the dimension's maximum; a created row is spelled
-    as its earliest submission. ``extra_keys`` are columns that must match as well.
-    """
-    keys = list(extra_keys)
-    existing = (dim.where(F.col(name_col).isNotNull())
-                .groupBy(*keys, name_key(name_col).alias("_key")).agg(F.min(id_col).alias(id_col)))
-    first = (wanted.groupBy(*keys, name_key(want_col).alias("_key"))
-             .agg(F.min(F.struct("submitted_at", "submission_id",
-                                 F.trim(F.col(want_col)).alias("spelling"))).alias("_first")))
-    missing = first.join(existing, keys + ["_key"], "left_anti")
-    created = with_hashed_ids(missing, id_col, keys + ["_key"], start=next_id_base(dim, id_col))
-    created = created.select(*keys, "_key", F.col(id_col).cast(dim.schema[id_col].dataType),
-                             F.col("_first.spelling").alias(name_col))
-    resolved = existing.unionByName(created.drop(name_col))
-    return resolved, created
-
-
 def _keep(df: DataFrame, name: str) -> DataFrame:
     return df
 
@@ -185,7 +164,7 @@ def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre:
     """
     checked = stage(validated(feed), "submissions_checked")
     good = checked.where(F.col("reason").isNull())
-    art_ids, new_artists = resolve_names(artist, "artist_id", "name", good, "artist_name")
+    art_ids, new_artists = get_or_create(artist, "artist_id", "name", good, "artist_name")
     new_artists = stage(new_artists, "artist_created")
     art_ids = stage(
         art_ids.join(new_artists.select("_key"), "_key", "left_anti")
@@ -193,7 +172,7 @@ def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre:
     with_artist = good.join(art_ids.withColumnRenamed("_key", "_akey"),
                             name_key("artist_name") == F.col("_akey")).drop("_akey")
     with_artist = stage(with_artist, "with_artist")
-    alb_ids, new_albums = resolve_names(album, "album_id", "title", with_artist, "album_name",
+    alb_ids, new_albums = get_or_create(album, "album_id", "title", with_artist, "album_name",
                                         extra_keys=["artist_id"])
     new_albums = stage(new_albums, "album_created")
     alb_ids = stage(alb_ids.join(new_albums.select("artist_id", "_key"), ["artist_id", "_key"],
@@ -203,7 +182,7 @@ def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre:
                                   ["artist_id"]).where(
         name_key("album_name") == F.col("_lkey")).drop("_lkey")
     genre_wanted = with_album.where(blank_to_null("genre_name").isNotNull())
-    gen_ids, new_genres = resolve_names(genre, "genre_id", "name", genre_wanted, "genre_name")
+    gen_ids, new_genres = get_or_create(genre, "genre_id", "name", genre_wanted, "genre_name")
     new_genres = stage(new_genres, "genre_created")
     gen_ids = gen_ids.join(new_genres.select("_key"), "_key", "left_anti").unionByName(
         new_genres.select("_key", "genre_id"))

@@ -88,3 +88,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 def read_tables(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
     """A dataset as a dict of lazily scanned tables."""
     return {n: read_table(spark, base_dir, n) for n in (names or DATASET_TABLES)}
+
+
+def register_views(spark: SparkSession, base_dir: str, names=None) -> list[str]:
+    """Name each table as a temporary view so SQL (and views over views) can use it."""
+    names = list(names or DATASET_TABLES)
+    for n in names:
+        read_table(spark, base_dir, n).createOrReplaceTempView(n)
+    return names
