@@ -23,6 +23,7 @@ from cadenza.operators.ranking import top_n_per_group, top_one
 from cadenza.operators.sampling import random_cents, random_rows
 from cadenza.operators.sampling import split_by_group as split_groups
 from cadenza.plans.store_edits import apply_changes
+from cadenza.plans.store_reports import LENGTH_SQL
 from cadenza.session import new_run_dir
 from cadenza.sources.sinks import read_back, stage, write_table, write_tables
 from cadenza.sources.tables import read_table
@@ -38,7 +39,8 @@ def _t(spark, base_dir, name) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _lengths(spark, base_dir) -> DataFrame:
+def track_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every track's length in whole seconds (milliseconds rounded half away from zero)."""
     return _t(spark, base_dir, "track").select("track_id",
                                                ms_to_seconds("milliseconds").alias("length"))
 
@@ -377,11 +379,10 @@ ORDER BY title_bytes, album_id LIMIT 1
 
 def compare_to_aggregate(spark: SparkSession, base_dir: str, rel: str = ">", agg: str = "AVG") -> DataFrame:
     """Songs whose whole-second length compares by ``rel`` to the AVG, MIN or MAX length."""
-    return compare_with(_lengths(spark, base_dir), "length", rel, agg)
+    return compare_with(track_lengths(spark, base_dir), "length", rel, agg)
 
 
-_LEN = ("CAST(CASE WHEN milliseconds >= 0 THEN (milliseconds + 500) // 1000 "
-        "ELSE -((-milliseconds + 500) // 1000) END AS INTEGER)")
+_LEN = LENGTH_SQL
 
 COMPARE_TO_AGGREGATE_SQL = f"""
 WITH s AS (SELECT track_id, {_LEN} AS length FROM track)
@@ -391,7 +392,7 @@ SELECT track_id, length FROM s WHERE length > (SELECT avg(length) FROM s)
 
 def within_stddev(spark: SparkSession, base_dir: str, k: float = 2) -> DataFrame:
     """Songs within k population standard deviations of the mean length."""
-    return within_deviations(_lengths(spark, base_dir), "length", k)
+    return within_deviations(track_lengths(spark, base_dir), "length", k)
 
 
 WITHIN_STDDEV_SQL = f"""
@@ -456,7 +457,7 @@ def random_playlist(spark: SparkSession, base_dir: str, threshold: int = 180, si
                     seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """A new playlist of up to ``size`` random tracks, each shorter than ``threshold`` seconds."""
     run = new_run_dir(spark, "random_playlist", out_dir)
-    eligible = _lengths(spark, base_dir).where(F.col("length") < threshold)
+    eligible = track_lengths(spark, base_dir).where(F.col("length") < threshold)
     picked = random_rows(eligible, "track_id", size, seed)
     new_id = next_id_base(_t(spark, base_dir, "playlist"), "playlist_id") + 1
     items = picked.select(new_id.alias("playlist_id"), "track_id", "length")
@@ -484,7 +485,7 @@ def random_size_playlists(spark: SparkSession, base_dir: str, requests: DataFram
                             F.round(F.lit(max_size) * uniform(seed, "request_id"), 0)
                             .cast("int").alias("size"))
     sized = stage(sized, f"{run}/requests")
-    lengths = _lengths(spark, base_dir)
+    lengths = track_lengths(spark, base_dir)
     pairs = lengths.join(F.broadcast(sized), F.col("length") < F.col("thresh"))
     ranked = top_n_per_group(pairs, ["request_id"],
                              [hash_order(seed, "request_id", "track_id"), F.col("track_id")],

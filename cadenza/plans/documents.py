@@ -20,6 +20,7 @@ from cadenza.operators.edits import remove_keys
 from cadenza.operators.keys import next_id_base, with_dense_ids, with_hashed_ids
 from cadenza.operators.quality import union_all
 from cadenza.operators.ranking import top_n_per_group
+from cadenza.plans.feed import DUCK_SECONDS
 from cadenza.operators.sampling import random_cents
 from cadenza.session import new_run_dir
 from cadenza.sources.sinks import read_back, stage, write_table, write_tables
@@ -332,9 +333,7 @@ def album_average_length(spark: SparkSession, base_dir: str, genre: str = "Jazz"
                       .alias("avg_seconds"))
 
 
-_DUCK_SECONDS = """CASE WHEN regexp_full_match(trim({x}), '[0-9]+') THEN TRY_CAST(trim({x}) AS INTEGER)
-  WHEN regexp_full_match(trim({x}), '[0-9]+:[0-5][0-9]')
-  THEN TRY_CAST(TRY_CAST(split_part(trim({x}), ':', 1) AS BIGINT) * 60 + TRY_CAST(split_part(trim({x}), ':', 2) AS BIGINT) AS INTEGER) END"""
+_DUCK_SECONDS = DUCK_SECONDS
 
 ALBUM_AVERAGE_LENGTH_SQL = f"""
 WITH l AS ({LOAD_BAND_DOCS_SQL}),
@@ -363,10 +362,12 @@ def extreme_songs(spark: SparkSession, base_dir: str) -> DataFrame:
                              F.col("release_id"), F.col("track_no")))
     shortest = F.min(F.struct("seconds", "release_id", "track_no", "band_id", "title"))
     both = t.agg(longest.alias("lo"), shortest.alias("sh"), F.count(F.lit(1)).alias("n"))
-    pick = lambda kind, s: both.where("n > 0").select(
-        F.lit(kind).alias("kind"), F.col(f"{s}.band_id").alias("band_id"),
-        F.col(f"{s}.release_id").alias("release_id"), F.col(f"{s}.track_no").alias("track_no"),
-        F.col(f"{s}.title").alias("title"), F.col(f"{s}.seconds").alias("seconds"))
+
+    def pick(kind: str, side: str) -> DataFrame:
+        return both.where("n > 0").select(
+            F.lit(kind).alias("kind"), *[F.col(f"{side}.{c}").alias(c) for c in
+                                         ("band_id", "release_id", "track_no", "title", "seconds")])
+
     return pick("longest", "lo").unionByName(pick("shortest", "sh"))
 
 

@@ -631,11 +631,13 @@ def long_songs(spark: SparkSession, base_dir: str, minutes: int = 3) -> DataFram
             .select("track_id", "length", "artist_name"))
 
 
-_LENGTH_SQL = "CAST(CASE WHEN milliseconds >= 0 THEN (milliseconds + 500) // 1000 ELSE -((-milliseconds + 500) // 1000) END AS INTEGER)"
+# A track's whole-second length in DuckDB SQL: milliseconds rounded half away from zero.
+LENGTH_SQL = ("CAST(CASE WHEN milliseconds >= 0 THEN (milliseconds + 500) // 1000 "
+              "ELSE -((-milliseconds + 500) // 1000) END AS INTEGER)")
 
 LONG_SONGS_SQL = f"""
 SELECT t.track_id, t.length, ar.name AS artist_name
-FROM (SELECT track_id, album_id, {_LENGTH_SQL} AS length FROM track) t
+FROM (SELECT track_id, album_id, {LENGTH_SQL} AS length FROM track) t
 LEFT JOIN album a ON a.album_id = t.album_id LEFT JOIN artist ar ON ar.artist_id = a.artist_id
 WHERE t.length > 180
 """

@@ -69,7 +69,7 @@ def test_random_playlist_laws(spark, sf001):
 def test_random_size_playlists_laws(spark, sf001):
     requests = spark.createDataFrame([(1, 180), (2, 240), (3, 300), (4, 1)], "request_id long, thresh int")
     items = catalogue.random_size_playlists(spark, sf001, requests, seed=4).toPandas()
-    lengths = catalogue._lengths(spark, sf001).toPandas()
+    lengths = catalogue.track_lengths(spark, sf001).toPandas()
     sizes = spark.createDataFrame([(1,), (2,), (3,), (4,)], "request_id long").select(
         "request_id", F.round(25 * uniform(4, "request_id"), 0).cast("int").alias("size")).toPandas()
     for req, thresh in [(1, 180), (2, 240), (3, 300), (4, 1)]:
