@@ -179,3 +179,42 @@ def stream_genre_song_counts(spark: SparkSession, base_dir: str, out_dir: str |
     run_genre_count_stream(spark, table_path(base_dir, "song_feed"), f"{run}/checkpoint", out,
                            max_files_per_trigger)
     return genre_counts(spark, out)
+
+
+# ---------------------------------------------------------------- invoice revenue
+
+def run_revenue_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Sum invoice totals per billing country from a stream of invoice rows."""
+    invoices = stream_table(spark, source, SCHEMAS["invoice"], max_files_per_trigger)
+    revenue = invoices.groupBy("billing_country").agg(
+        F.sum("total").cast("decimal(20,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("invoices"))
+    q = (revenue.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def country_revenue(spark: SparkSession, out: str) -> DataFrame:
+    rows = spark.read.schema(
+        "billing_country string, revenue decimal(20,2), invoices long, batch_id long").parquet(out)
+    # A NULL country is a group of its own; the newest batch holds its current totals.
+    w = Window.partitionBy("billing_country").orderBy(F.col("batch_id").desc())
+    return (rows.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+            .select("billing_country", "revenue", "invoices"))
+
+
+def stream_invoice_revenue(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-country revenue and invoice count, kept current while invoices arrive as a stream."""
+    run = new_run_dir(spark, "stream_invoice_revenue", out_dir)
+    out = f"{run}/counters"
+    run_revenue_stream(spark, table_path(base_dir, "invoice"), f"{run}/checkpoint", out,
+                       max_files_per_trigger)
+    return country_revenue(spark, out)
+
+
+STREAM_INVOICE_REVENUE_SQL = """
+SELECT billing_country, CAST(sum(total) AS DECIMAL(20,2)) AS revenue, count(*) AS invoices
+FROM invoice GROUP BY billing_country
+"""

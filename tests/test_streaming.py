@@ -56,3 +56,18 @@ def test_genre_counts_match_batch(spark, odd):
     want = {r.genre: r.n for r in norm.where(counters.accepted(norm)).groupBy("genre")
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_invoice_revenue_resumes_and_matches_batch(spark, odd):
+    run = _scratch()
+    source = f"{run}/invoice_in"
+    inv = read_table(spark, odd, "invoice")
+    inv.where("invoice_id % 3 = 0").repartition(2).write.parquet(source)
+    counters.run_revenue_stream(spark, source, f"{run}/ckpt", f"{run}/out", max_files_per_trigger=1)
+    inv.where("invoice_id % 3 <> 0").repartition(3).write.mode("append").parquet(source)
+    counters.run_revenue_stream(spark, source, f"{run}/ckpt", f"{run}/out", max_files_per_trigger=1)
+    got = {r.billing_country: (r.revenue, r.invoices)
+           for r in counters.country_revenue(spark, f"{run}/out").collect()}
+    want = {r.billing_country: (r.revenue, r.invoices) for r in inv.groupBy("billing_country").agg(
+        F.sum("total").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("invoices")).collect()}
+    assert got == want
