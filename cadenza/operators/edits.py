@@ -75,12 +75,13 @@ def get_or_create(dim: DataFrame, id_col: str, name_col: str, wanted: DataFrame,
                   ) -> tuple[DataFrame, DataFrame]:
     """Match wanted names to a dimension (trimmed, ignoring case); create the rest once.
 
-    Returns ``(resolved, created)``. ``resolved`` maps every wanted key
-    (``_key``, plus ``extra_keys``) to an id: the lowest id among matching
-    dimension rows, else the created one. ``created`` holds new dimension
-    rows with dense ids above the dimension's maximum, each spelled as the
-    first wanted row by ``first_by``. ``extra_keys`` must match as well
-    (an album is found by artist and title).
+    Returns ``(existing, created)``. ``existing`` maps each name key of the
+    dimension (``_key``, plus ``extra_keys``) to its lowest id; ``created``
+    holds new dimension rows for the wanted keys it lacks, with dense ids
+    above the dimension's maximum, each spelled as the first wanted row by
+    ``first_by``. Every wanted key is in exactly one of the two, so their
+    union (``resolved_ids``) resolves all of them. ``extra_keys`` must match
+    as well (an album is found by artist and title).
     """
     keys = list(extra_keys)
     existing = (dim.where(F.col(name_col).isNotNull())
@@ -92,5 +93,10 @@ def get_or_create(dim: DataFrame, id_col: str, name_col: str, wanted: DataFrame,
     created = with_hashed_ids(missing, id_col, keys + ["_key"], start=next_id_base(dim, id_col))
     created = created.select(*keys, "_key", F.col(id_col).cast(dim.schema[id_col].dataType),
                              F.col("_first.spelling").alias(name_col))
-    resolved = existing.unionByName(created.drop(name_col))
-    return resolved, created
+    return existing, created
+
+
+def resolved_ids(existing: DataFrame, created: DataFrame, id_col: str, extra_keys=()) -> DataFrame:
+    """Key -> id for every wanted key, from the two halves ``get_or_create`` returns."""
+    cols = list(extra_keys) + ["_key", id_col]
+    return existing.select(*cols).unionByName(created.select(*cols))

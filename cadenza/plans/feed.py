@@ -15,11 +15,11 @@ from cadenza.functions.media import estimate_bytes as bytes_for
 from cadenza.functions.media import media_type_id
 from cadenza.functions.text import blank_to_null, name_key
 from cadenza.functions.text import split_token as token_of
-from cadenza.operators.edits import get_or_create
+from cadenza.operators.edits import get_or_create, resolved_ids
 from cadenza.operators.joins import lookup_flag
 from cadenza.operators.keys import next_id_base, with_dense_ids, with_hashed_ids
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import stage, write_table
+from cadenza.sources.sinks import read_back, stage, write_tables
 from cadenza.sources.tables import read_table
 
 
@@ -155,39 +155,39 @@ def _keep(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _keep_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return frames
+
+
 def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre: DataFrame,
-                   track: DataFrame, stage=_keep) -> dict[str, DataFrame]:
+                   track: DataFrame, stage=_keep, stage_all=_keep_all) -> dict[str, DataFrame]:
     """New artists, albums, genres and tracks for the valid submissions, plus the quarantine.
 
-    ``stage(df, name)`` may materialise an intermediate result (for example
-    write it and read it back), so that later steps do not recompute it.
+    ``stage(df, name)`` and ``stage_all({name: df})`` may materialise
+    intermediate results (for example write them and read them back), so
+    that later steps do not recompute them; ``stage_all`` gets steps that
+    do not depend on each other.
     """
     checked = stage(validated(feed), "submissions_checked")
     good = checked.where(F.col("reason").isNull())
-    art_ids, new_artists = get_or_create(artist, "artist_id", "name", good, "artist_name")
-    new_artists = stage(new_artists, "artist_created")
-    art_ids = stage(
-        art_ids.join(new_artists.select("_key"), "_key", "left_anti")
-        .unionByName(new_artists.select("_key", "artist_id")), "artist_keys")
-    with_artist = good.join(art_ids.withColumnRenamed("_key", "_akey"),
-                            name_key("artist_name") == F.col("_akey")).drop("_akey")
-    with_artist = stage(with_artist, "with_artist")
-    alb_ids, new_albums = get_or_create(album, "album_id", "title", with_artist, "album_name",
-                                        extra_keys=["artist_id"])
-    new_albums = stage(new_albums, "album_created")
-    alb_ids = stage(alb_ids.join(new_albums.select("artist_id", "_key"), ["artist_id", "_key"],
-                                 "left_anti")
-                    .unionByName(new_albums.select("artist_id", "_key", "album_id")), "album_keys")
-    with_album = with_artist.join(alb_ids.withColumnRenamed("_key", "_lkey"),
-                                  ["artist_id"]).where(
+    art_known, art_new = get_or_create(artist, "artist_id", "name", good, "artist_name")
+    gen_known, gen_new = get_or_create(genre, "genre_id", "name",
+                                       good.where(blank_to_null("genre_name").isNotNull()),
+                                       "genre_name")
+    made = stage_all({"artist_created": art_new, "genre_created": gen_new})
+    art_new, gen_new = made["artist_created"], made["genre_created"]
+    art_ids = resolved_ids(art_known, art_new, "artist_id")
+    with_artist = stage(good.join(art_ids.withColumnRenamed("_key", "_akey"),
+                                  name_key("artist_name") == F.col("_akey")).drop("_akey"),
+                        "with_artist")
+    alb_known, alb_new = get_or_create(album, "album_id", "title", with_artist, "album_name",
+                                       extra_keys=["artist_id"])
+    alb_new = stage(alb_new, "album_created")
+    alb_ids = resolved_ids(alb_known, alb_new, "album_id", ["artist_id"])
+    with_album = with_artist.join(alb_ids.withColumnRenamed("_key", "_lkey"), ["artist_id"]).where(
         name_key("album_name") == F.col("_lkey")).drop("_lkey")
-    genre_wanted = with_album.where(blank_to_null("genre_name").isNotNull())
-    gen_ids, new_genres = get_or_create(genre, "genre_id", "name", genre_wanted, "genre_name")
-    new_genres = stage(new_genres, "genre_created")
-    gen_ids = gen_ids.join(new_genres.select("_key"), "_key", "left_anti").unionByName(
-        new_genres.select("_key", "genre_id"))
-    with_genre_in = stage(with_album, "with_album")
-    with_genre = with_genre_in.join(gen_ids.withColumnRenamed("_key", "_gkey"),
+    gen_ids = resolved_ids(gen_known, gen_new, "genre_id")
+    with_genre = with_album.join(gen_ids.withColumnRenamed("_key", "_gkey"),
                                  name_key("genre_name") == F.col("_gkey"), "left").drop("_gkey")
     ms = F.try_multiply(F.col("seconds").cast("bigint"), F.lit(1000)).try_cast("int")
     tracks = with_hashed_ids(with_genre, "track_id", ["submission_id"],
@@ -200,9 +200,9 @@ def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre:
         F.trim("artist_name").alias("composer"))
     return {
         "quarantine": checked.where(F.col("reason").isNotNull()).drop("seconds"),
-        "artist_appended": new_artists.select("artist_id", "name"),
-        "album_appended": new_albums.select("album_id", "title", "artist_id"),
-        "genre_appended": new_genres.select("genre_id", "name"),
+        "artist_appended": art_new.select("artist_id", "name"),
+        "album_appended": alb_new.select("album_id", "title", "artist_id"),
+        "genre_appended": gen_new.select("genre_id", "name"),
         "new_tracks": tracks,
     }
 
@@ -219,10 +219,16 @@ def add_songs(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     def keep_step(df, name):
         return stage(df, f"{run}/stage_{name}")
 
+    def keep_steps(frames):
+        paths = write_tables({n: (df, f"{run}/stage_{n}") for n, df in frames.items()})
+        return {n: read_back(spark, p, frames[n].schema) for n, p in paths.items()}
+
     plan = plan_add_songs(*(_t(spark, base_dir, n) for n in
-                            ("song_feed", "artist", "album", "genre", "track")), stage=keep_step)
-    for name in ("quarantine", "artist_appended", "album_appended", "genre_appended"):
-        write_table(plan[name], f"{run}/{name}")
+                            ("song_feed", "artist", "album", "genre", "track")),
+                          stage=keep_step, stage_all=keep_steps)
     tracks = stage(plan["new_tracks"], f"{run}/new_tracks")
-    write_table(tracks.drop("submission_id", "artist_id"), f"{run}/track_appended")
+    outputs = {n: (plan[n], f"{run}/{n}") for n in
+               ("quarantine", "artist_appended", "album_appended", "genre_appended")}
+    outputs["track_appended"] = (tracks.drop("submission_id", "artist_id"), f"{run}/track_appended")
+    write_tables(outputs)
     return tracks
