@@ -76,9 +76,8 @@ def compare_to_aggregate(df: DataFrame, col: str, rel: str = ">", agg: str = "AV
 
 def within_stddev(df: DataFrame, col: str, k: float = 2) -> DataFrame:
     """Rows within mean +- k population standard deviations, bounds included."""
-    stats = df.select(F.avg(F.col(col).cast("double")).alias("m"),
-                      F.stddev_pop(F.col(col).cast("double")).alias("s"))
-    lo = stats.select(F.col("m") - F.lit(k) * F.col("s")).scalar()
-    hi = stats.select(F.col("m") + F.lit(k) * F.col("s")).scalar()
     v = F.col(col).cast("double")
-    return df.where((v >= lo) & (v <= hi))
+    m, s = F.avg(v), F.stddev_pop(v)
+    # Both bounds come from one aggregation, run once as a scalar subquery.
+    bounds = df.select(F.struct((m - F.lit(k) * s).alias("lo"), (m + F.lit(k) * s).alias("hi"))).scalar()
+    return df.where((v >= bounds.getField("lo")) & (v <= bounds.getField("hi")))
