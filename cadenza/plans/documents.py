@@ -154,6 +154,23 @@ def build_band_profiles(spark: SparkSession, base_dir: str, out_dir: str | None
     return stage(profiles, f"{run}/band_profiles")
 
 
+BUILD_BAND_PROFILES_SQL = f"""
+WITH l AS ({LOAD_BAND_DOCS_SQL}),
+e AS (SELECT band_id, generate_subscripts(members, 1) AS pos, unnest(members) AS m FROM l),
+c AS (SELECT m.person_id AS pid, count(DISTINCT band_id) AS bands FROM e GROUP BY 1),
+f AS (SELECT band_id, m.person_id AS pid, arg_min(m.name, pos) AS name FROM e GROUP BY 1, 2),
+p AS (SELECT f.band_id, list({{'person_id': f.pid,
+          'name': trim(CASE WHEN strpos(f.name, ' (') > 0 THEN substr(f.name, 1, strpos(f.name, ' (') - 1)
+                            ELSE f.name END),
+          'other_bands': coalesce(c.bands > 1, false)}} ORDER BY f.pid) AS members
+      FROM f LEFT JOIN c ON c.pid = f.pid GROUP BY f.band_id)
+SELECT l.band_id, l.band_name, l.place_of_origin,
+       CASE WHEN l.members IS NULL THEN NULL WHEN len(l.members) = 0 THEN CAST([] AS STRUCT(person_id BIGINT, name VARCHAR, other_bands BOOLEAN)[])
+            ELSE p.members END AS members
+FROM l LEFT JOIN p ON p.band_id = l.band_id
+"""
+
+
 def any_member_matches(spark: SparkSession, base_dir: str, text: str = "John") -> DataFrame:
     """Bands with a member whose name contains a text, case-sensitively."""
     latest = band_docs_latest(spark, base_dir)

@@ -218,3 +218,26 @@ STREAM_INVOICE_REVENUE_SQL = """
 SELECT billing_country, CAST(sum(total) AS DECIMAL(20,2)) AS revenue, count(*) AS invoices
 FROM invoice GROUP BY billing_country
 """
+
+
+def _accepted_songs_sql() -> str:
+    from cadenza.plans.feed import DUCK_MEDIA, DUCK_SECONDS
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM song_feed),
+n AS (SELECT submission_id, trim(artist_name) AS artist_name, trim(song_name) AS song_name,
+             {DUCK_SECONDS.format(x='length')} AS seconds,
+             CAST({DUCK_MEDIA.format(m='media')} AS INTEGER) AS media_type_id, received_at,
+             lower(nullif(trim(genre_name), '')) AS genre FROM s)
+SELECT * FROM n WHERE coalesce(seconds > 0, false) AND coalesce(artist_name <> '', false)
+  AND coalesce(song_name <> '', false)
+"""
+
+
+STREAM_NEW_SONGS_SQL = f"""
+SELECT submission_id, artist_name, song_name, seconds, media_type_id, received_at
+FROM ({_accepted_songs_sql()})
+"""
+
+STREAM_GENRE_SONG_COUNTS_SQL = f"""
+SELECT genre, count(*) AS songs FROM ({_accepted_songs_sql()}) GROUP BY genre
+"""
