@@ -288,7 +288,14 @@ def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame, keep=_keep)
     }
 
 
-def _run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir, job):
+def run_catalogue_job(spark: SparkSession, base_dir: str, p: float = 0.8, k: int = 4, lo: int = 4,
+                      hi: int = 25, seed: int = 0, out_dir: str | None = None,
+                      job: str = "store_to_catalogue"):
+    """Run the whole store-to-catalogue job; return (ingested rows, final catalogue tables).
+
+    Every step is written under one run folder and read back, so each is
+    computed once and later steps (or retries) start from files.
+    """
     run = new_run_dir(spark, job, out_dir)
 
     def keep(df, name):
@@ -327,7 +334,7 @@ def ingest_sampled_albums(spark: SparkSession, base_dir: str, p: float = 0.8, k:
 
     Returns the appended song rows with their band and album ids.
     """
-    out, _ = _run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir,
+    out, _ = run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir,
                                 "ingest_sampled_albums")
     return out["song_rows"]
 
@@ -336,7 +343,7 @@ def store_to_catalogue(spark: SparkSession, base_dir: str, p: float = 0.8, k: in
                        lo: int = 4, hi: int = 25, seed: int = 0,
                        out_dir: str | None = None) -> DataFrame:
     """The whole store-to-catalogue job; returns the final bands with their album counters."""
-    _, final = _run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir,
+    _, final = run_catalogue_job(spark, base_dir, p, k, lo, hi, seed, out_dir,
                                   "store_to_catalogue")
     return final["bands"].select(F.col("id").alias("band_id"), F.col("name").alias("band_name"),
                                  "no_albums")

@@ -122,9 +122,14 @@ def test_draw_releases_laws(spark, sf001):
 
 
 def test_store_to_catalogue_counts_and_references(spark, sf001):
-    bands = catalogue.store_to_catalogue(spark, sf001, seed=1).toPandas()
-    assert bands.band_id.is_unique and (bands.no_albums >= 0).all()
-    assert bands.no_albums.sum() > 0
+    added, final = catalogue.run_catalogue_job(spark, sf001, seed=1)
+    bands, albums, songs = (final[n].toPandas() for n in ("bands", "albums", "songs"))
+    assert bands.id.is_unique and albums.id.is_unique and songs.id.is_unique
+    recount = albums.groupby("band").size()
+    assert (bands.set_index("id").no_albums == recount.reindex(bands.id).fillna(0).values).all()
+    assert songs.album.isin(albums.id).all() and songs.band.isin(bands.id).all()
+    new_rows = added["song_rows"].toPandas()
+    assert 0 < new_rows.groupby(["band_name", "album_title"]).ngroups <= 4
 
 
 def test_add_songs_laws(spark, odd):
