@@ -271,21 +271,35 @@ FROM (SELECT DISTINCT track_id, name, composer FROM track WHERE composer ILIKE '
 """
 
 
-def shared_album_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+def shared_album_titles(spark: SparkSession, base_dir: str, hot_threshold: int = 10_000,
+                        salts: int = 64) -> DataFrame:
     """Pairs of different artist names sharing an album title, each pair once.
 
-    Titles and names are deduplicated before the self-join, so the join
-    works on distinct (title, name) pairs; hot titles such as
-    'Greatest Hits' are split across tasks by adaptive skew handling.
+    The self-join works on distinct (title, name) rows. A title with more
+    than ``hot_threshold`` names (say 'Greatest Hits') would put all of its
+    pairs in one task, so such titles are salted: one side is spread over
+    ``salts`` buckets by a hash of the name and the other side is copied
+    to every bucket. Only hot titles are copied; there are at most
+    rows / ``hot_threshold`` of them, so their list is safe to broadcast.
     """
     album = _t(spark, base_dir, "album").select("title", "artist_id")
     artist = _t(spark, base_dir, "artist").where(F.col("name").isNotNull()).select(
         "artist_id", "name")
     named = album.join(artist, "artist_id").select("title", "name").distinct()
-    a, b = named.alias("a"), named.alias("b")
-    return (a.join(b, (F.col("a.title") == F.col("b.title")) & (F.col("a.name") > F.col("b.name")))
-            .select(F.col("a.name").alias("first_artist"), F.col("b.name").alias("second_artist"),
-                    F.col("a.title").alias("title")))
+    hot = (named.groupBy("title").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_threshold).select("title", F.lit(True).alias("_hot")))
+    tagged = named.join(F.broadcast(hot), "title", "left").withColumn(
+        "_hot", F.coalesce("_hot", F.lit(False)))
+    spread = tagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("name"), F.lit(salts)))
+                               .otherwise(F.lit(0)).cast("int"))
+    copied = tagged.withColumn("_salt", F.explode(
+        F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    a, b = spread.alias("a"), copied.alias("b")
+    cond = ((F.col("a.title") == F.col("b.title")) & (F.col("a._salt") == F.col("b._salt"))
+            & (F.col("a.name") > F.col("b.name")))
+    return a.join(b, cond).select(F.col("a.name").alias("first_artist"),
+                                  F.col("b.name").alias("second_artist"),
+                                  F.col("a.title").alias("title"))
 
 
 SHARED_ALBUM_TITLES_SQL = """

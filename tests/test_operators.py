@@ -134,3 +134,12 @@ def test_reconcile_counts_multiset_differences(spark):
     assert (r.exported_rows, r.restored_rows, r.missing_rows, r.extra_rows) == (4, 3, 2, 1)
     with pytest.raises(ValueError):
         reconcile(src, cpy.select("a"), "t")
+
+
+def test_shared_titles_salting_gives_the_same_pairs(spark, sf001):
+    from cadenza.plans.store_reports import shared_album_titles
+    from compare import spark_rows
+    plain = shared_album_titles(spark, sf001)
+    salted = shared_album_titles(spark, sf001, hot_threshold=3, salts=5)
+    assert spark_rows(salted) == spark_rows(plain)
+    assert plain.count() == plain.distinct().count()
