@@ -50,14 +50,17 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
 
 def delete_unreferenced(parent: DataFrame, child: DataFrame, parent_key: str,
                         child_key: str) -> DataFrame:
-    """Keep parent rows referenced by at least one child row (NULL child keys are ignored)."""
-    keys = child.select(F.col(child_key).alias("_cz_k"))
+    """Keep parent rows referenced by at least one child row (NULL child keys are ignored).
+
+    Child keys are made distinct first, so a heavily repeated key arrives once.
+    """
+    keys = child.select(F.col(child_key).alias("_cz_k")).distinct()
     return parent.join(keys, F.col(parent_key) == F.col("_cz_k"), "left_semi")
 
 
 def remove_keys(df: DataFrame, key: str, keys: DataFrame, keys_col: str) -> DataFrame:
     """Drop rows whose key is in a key set."""
-    k = keys.select(F.col(keys_col).alias("_cz_k"))
+    k = keys.select(F.col(keys_col).alias("_cz_k")).distinct()
     return df.join(k, F.col(key) == F.col("_cz_k"), "left_anti")
 
 

@@ -1,4 +1,10 @@
-"""Membership joins: semi, anti and SQL's null-aware NOT IN."""
+"""Membership joins: semi, anti and SQL's null-aware NOT IN.
+
+The key side is reduced to distinct keys first. That aggregation combines
+on the map side, so a key repeated across a third of the rows (a heavy
+buyer's invoices, one representative's customers) reaches the join as one
+row instead of a partition that adaptive skew handling cannot split.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +14,7 @@ from pyspark.sql import functions as F
 
 def semi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left rows whose key equals some right key (NULL keys never match)."""
-    keys = right.select(F.col(right_key).alias("_cz_k"))
+    keys = right.select(F.col(right_key).alias("_cz_k")).distinct()
     return left.join(keys, F.col(left_key) == F.col("_cz_k"), "left_semi")
 
 
@@ -20,7 +26,7 @@ def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     ``NOT IN``: one NULL on the right empties it, and a NULL left key is
     kept only when the right side is empty.
     """
-    keys = right.select(F.col(right_key).alias("_cz_k"))
+    keys = right.select(F.col(right_key).alias("_cz_k")).distinct()
     out = left.join(keys, F.col(left_key) == F.col("_cz_k"), "left_anti")
     if not null_aware:
         return out

@@ -481,7 +481,8 @@ def reps_without_local_customers(spark: SparkSession, base_dir: str) -> DataFram
     staff = _t(spark, base_dir, "staff").select("employee_id", "city")
     shopper = _t(spark, base_dir, "shopper").select("support_rep_id", "city")
     reps = semi_join(staff, shopper, "employee_id", "support_rep_id")
-    local = shopper.select(F.col("support_rep_id").alias("_rep"), F.lower("city").alias("_city"))
+    local = shopper.select(F.col("support_rep_id").alias("_rep"),
+                           F.lower("city").alias("_city")).distinct()
     return reps.join(local, (F.col("employee_id") == F.col("_rep"))
                      & (F.lower(F.col("city")) == F.col("_city")), "left_anti")
 
