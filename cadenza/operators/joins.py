@@ -44,3 +44,16 @@ def lookup_flag(candidates: DataFrame, key: str, existing: DataFrame, existing_k
     return (candidates.join(keys, F.col(key) == F.col("_cz_k"), "left")
             .withColumn(flag, F.coalesce(F.col("_cz_hit"), F.lit(False)))
             .drop("_cz_k", "_cz_hit"))
+
+
+def left_join_nulls_aside(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` with NULL-key rows kept out of the shuffle.
+
+    An outer join hashes every NULL key to the same partition; those rows
+    can never match, so they skip the join and get NULL right-hand columns.
+    """
+    extra = [f for f in right.schema.fields if f.name != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)

@@ -17,6 +17,7 @@ from cadenza.functions.randomness import hash_order, uniform
 from cadenza.functions.text import matches_any_ci, name_key
 from cadenza.operators.filters import compare_to_aggregate as compare_with
 from cadenza.operators.filters import within_stddev as within_deviations
+from cadenza.operators.joins import left_join_nulls_aside
 from cadenza.operators.keys import next_id_base, with_hashed_ids
 from cadenza.operators.quality import foreign_key_violations, union_all
 from cadenza.operators.ranking import top_n_per_group, top_one
@@ -100,7 +101,8 @@ def tracks_with_artists(spark: SparkSession, base_dir: str) -> DataFrame:
     album = _t(spark, base_dir, "album").select("album_id", F.col("title").alias("album_title"),
                                                 "artist_id")
     artist = _t(spark, base_dir, "artist").select("artist_id", F.col("name").alias("artist_name"))
-    return (track.join(album, "album_id", "left").join(artist, "artist_id", "left")
+    with_album = left_join_nulls_aside(track, album, "album_id")
+    return (left_join_nulls_aside(with_album, artist, "artist_id")
             .select("track_id", "track_name", "album_title", "artist_name"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.durations import ms_to_seconds
 from cadenza.functions.text import contains_ci, email_domain, matches_any_ci
 from cadenza.operators.filters import pattern_exclude as exclude_pattern
-from cadenza.operators.joins import anti_join, semi_join
+from cadenza.operators.joins import anti_join, left_join_nulls_aside, semi_join
 from cadenza.operators.keys import global_rank, with_dense_ids
 from cadenza.operators.ranking import arg_max_per_group, nth_highest, top_with_ties
 from cadenza.sources.tables import read_table
@@ -642,7 +642,8 @@ def long_songs(spark: SparkSession, base_dir: str, minutes: int = 3) -> DataFram
     album = _t(spark, base_dir, "album").select("album_id", "artist_id")
     artist = _t(spark, base_dir, "artist").select("artist_id", F.col("name").alias("artist_name"))
     long = track.where(F.col("length") > minutes * 60)
-    return (long.join(album, "album_id", "left").join(artist, "artist_id", "left")
+    with_album = left_join_nulls_aside(long, album, "album_id")
+    return (left_join_nulls_aside(with_album, artist, "artist_id")
             .select("track_id", "length", "artist_name"))
 
 
