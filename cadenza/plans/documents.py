@@ -446,14 +446,15 @@ def draw_releases(spark: SparkSession, base_dir: str, n: int = 15, seed: int = 0
                   out_dir: str | None = None) -> DataFrame:
     """n draws of a band with replacement; each takes that band's next unused master release.
 
-    Bands are numbered densely and each draw picks ``floor(u x bands) + 1``.
+    Bands are numbered densely and each draw picks number ``floor(u x bands) + 1``.
     Only each drawn band's first n masters can ever be taken, so the walk
     that decides which draw gets which release sees at most n x n rows,
     however large the document table is.
     """
     run = new_run_dir(spark, "draw_releases", out_dir)
     latest = band_docs_latest(spark, base_dir)
-    numbered = with_dense_ids(latest.select("band_id"), "_no", ["band_id"])
+    # Any dense numbering makes the draws uniform; hash buckets need no global sort.
+    numbered = with_hashed_ids(latest.select("band_id"), "_no", ["band_id"])
     bands = latest.select(F.count(F.lit(1))).scalar()
     draws = spark.range(1, n + 1).select(F.col("id").cast("int").alias("draw")).withColumn(
         "_no", (F.floor(uniform(seed, "draw") * bands) + 1).cast("bigint"))
