@@ -131,24 +131,27 @@ def split_by_group(spark: SparkSession, base_dir: str, p: float = 0.8, seed: int
 
 # ---------------------------------------------------------------- normalise
 
-def _keep(df: DataFrame, name: str) -> DataFrame:
-    return df
+def _keep_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return frames
 
 
-def normalise(staged: DataFrame, keep=_keep) -> DataFrame:
+def normalise(staged: DataFrame, keep_all=_keep_all) -> DataFrame:
     """Catalogue ids for staged rows: bands by name, albums by (title, genre, band), songs by row.
 
-    ``keep(df, name)`` may materialise the band and album ids so that the
-    next id step reads them instead of recomputing them.
+    Albums are numbered by (title, genre, band name), which is one-to-one
+    with (title, genre, band id), so the three numberings do not depend on
+    each other. ``keep_all({name: df})`` may materialise them side by side.
     """
-    rows = staged.where(F.col("seconds") > 0)
-    bands = keep(with_hashed_ids(rows.select(F.col("artist_name").alias("band_name")).distinct(),
-                                 "band_id", ["band_name"]), "band_ids")
-    with_band = rows.join(bands, rows["artist_name"] == bands["band_name"])
-    albums = keep(with_hashed_ids(with_band.select("album_title", "genre_name", "band_id").distinct(),
-                                  "album_id_new", ["album_title", "genre_name", "band_id"]), "album_ids")
-    with_album = with_band.join(albums, ["album_title", "genre_name", "band_id"])
-    songs = with_hashed_ids(with_album, "song_id", ["track_id"])
+    rows = staged.where(F.col("seconds") > 0).withColumnRenamed("artist_name", "band_name")
+    ids = keep_all({
+        "band_ids": with_hashed_ids(rows.select("band_name").distinct(), "band_id", ["band_name"]),
+        "album_ids": with_hashed_ids(rows.select("album_title", "genre_name", "band_name").distinct(),
+                                     "album_id_new", ["album_title", "genre_name", "band_name"]),
+        "song_ids": with_hashed_ids(rows.select("track_id"), "song_id", ["track_id"]),
+    })
+    songs = (rows.join(ids["band_ids"], "band_name")
+             .join(ids["album_ids"], ["album_title", "genre_name", "band_name"])
+             .join(ids["song_ids"], "track_id"))
     return songs.select("track_id", "song_id", F.col("track_name").alias("song_title"),
                         F.col("seconds").alias("length"), F.col("album_id_new").alias("album_id"),
                         "album_title", "genre_name", "band_id", "band_name")
@@ -190,7 +193,8 @@ def normalise_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None
     run = new_run_dir(spark, "normalise_catalogue", out_dir)
     # The staged rows feed three id steps; stage them once instead of re-joining six tables.
     staged = stage(music_tracks(spark, base_dir), f"{run}/temp_track")
-    songs = stage(normalise(staged, lambda df, name: stage(df, f"{run}/{name}")), f"{run}/song_rows")
+    songs = stage(normalise(staged, lambda frames: write_catalogue(spark, frames, run, "step_")),
+                  f"{run}/song_rows")
     tables = write_catalogue(spark, catalogue_tables(songs), run)
     check_catalogue(tables)
     return songs
@@ -241,38 +245,44 @@ def sample_albums(spark: SparkSession, base_dir: str, k: int = 4, lo: int = 4, h
     return pick_albums(eligible, k, seed).select("artist_name", "album_title", "tracks")
 
 
-def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame, keep=_keep) -> dict[str, DataFrame]:
+def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame,
+           keep_all=_keep_all) -> dict[str, DataFrame]:
     """New catalogue rows for staged albums: get or create bands, append albums and songs once.
 
     Returns the new bands, albums and songs and the bands with their
-    counters bumped by one per appended album. ``keep`` may materialise the
-    created bands and albums between the id steps.
+    counters bumped by one per appended album. Bands are found by name and
+    albums by (title, genre, band name), so the three numberings of new
+    rows are independent; ``keep_all`` may materialise them side by side.
     """
     rows = staged_rows.where(F.col("seconds") > 0).drop("album_id")
-    bands = catalogue["bands"]
+    bands, albums = catalogue["bands"], catalogue["albums"]
+    named_albums = albums.join(bands.select(F.col("id").alias("band"), F.col("name").alias("band_name")),
+                               "band")
     names = rows.select(F.col("artist_name").alias("name")).distinct()
-    known = names.join(bands.select("name", "id"), "name")
-    created = keep(with_hashed_ids(names.join(bands.select("name"), "name", "left_anti"), "id",
-                                   ["name"], start=next_id_base(bands, "id")), "created_bands")
-    band_ids = known.unionByName(created)
-    with_band = rows.join(band_ids.select(F.col("name").alias("artist_name"),
-                                          F.col("id").alias("band_id")), "artist_name")
-    albums = catalogue["albums"]
-    wanted = with_band.select(F.col("album_title").alias("title"), F.col("genre_name").alias("genre"),
-                              F.col("band_id").alias("band")).distinct()
-    existing = wanted.join(albums, ["title", "genre", "band"])
-    new_albums = keep(with_hashed_ids(wanted.join(albums.select("title", "genre", "band"),
-                                                  ["title", "genre", "band"], "left_anti"),
-                                      "id", ["title", "genre", "band"],
-                                      start=next_id_base(albums, "id")), "created_albums")
-    album_ids = existing.unionByName(new_albums)
-    songs = with_band.join(album_ids.select(F.col("title").alias("album_title"),
-                                            F.col("genre").alias("genre_name"),
-                                            F.col("band").alias("band_id"),
-                                            F.col("id").alias("album_id")),
-                           ["album_title", "genre_name", "band_id"])
-    new_songs = keep(with_hashed_ids(songs, "song_id", ["track_id"],
-                                     start=next_id_base(catalogue["songs"], "id")), "created_songs")
+    wanted = rows.select(F.col("album_title").alias("title"), F.col("genre_name").alias("genre"),
+                         F.col("artist_name").alias("band_name")).distinct()
+    album_key = ["title", "genre", "band_name"]
+    made = keep_all({
+        "created_bands": with_hashed_ids(names.join(bands.select("name"), "name", "left_anti"),
+                                         "id", ["name"], start=next_id_base(bands, "id")),
+        "created_albums": with_hashed_ids(wanted.join(named_albums.select(*album_key), album_key,
+                                                      "left_anti"),
+                                          "id", album_key, start=next_id_base(albums, "id")),
+        "created_songs": with_hashed_ids(rows.select("track_id"), "song_id", ["track_id"],
+                                         start=next_id_base(catalogue["songs"], "id")),
+    })
+    created = made["created_bands"]
+    band_ids = bands.select("name", "id").unionByName(created.select("name", "id"))
+    new_albums = made["created_albums"].join(
+        band_ids.select(F.col("name").alias("band_name"), F.col("id").alias("band")), "band_name")
+    album_ids = named_albums.select(*album_key, "id").unionByName(
+        made["created_albums"].select(*album_key, "id"))
+    songs = (rows.join(band_ids.select(F.col("name").alias("artist_name"), F.col("id").alias("band_id")),
+                       "artist_name")
+             .join(album_ids.select(F.col("title").alias("album_title"), F.col("genre").alias("genre_name"),
+                                    F.col("band_name").alias("artist_name"), F.col("id").alias("album_id")),
+                   ["album_title", "genre_name", "artist_name"])
+             .join(made["created_songs"], "track_id"))
     changes = new_albums.select(F.col("band").alias("artist_id"), F.lit(1).alias("sign"))
     counters = bands.select(F.col("id").alias("artist_id"), "no_albums").unionByName(
         created.select(F.col("id").alias("artist_id"), F.lit(0).cast("bigint").alias("no_albums")))
@@ -280,12 +290,12 @@ def ingest(catalogue: dict[str, DataFrame], staged_rows: DataFrame, keep=_keep)
     return {
         "new_bands": created.select("id", "name", F.lit(0).cast("bigint").alias("no_albums")),
         "new_albums": new_albums.select("id", "title", "genre", "band"),
-        "new_songs": new_songs.select(F.col("song_id").alias("id"), F.col("album_id").alias("album"),
-                                      F.col("track_name").alias("title"),
-                                      F.col("seconds").alias("length"), F.col("band_id").alias("band")),
-        "song_rows": new_songs.select("track_id", "song_id", F.col("track_name").alias("song_title"),
-                                      F.col("seconds").alias("length"), "album_id", "album_title",
-                                      "genre_name", "band_id", F.col("artist_name").alias("band_name")),
+        "new_songs": songs.select(F.col("song_id").alias("id"), F.col("album_id").alias("album"),
+                                  F.col("track_name").alias("title"),
+                                  F.col("seconds").alias("length"), F.col("band_id").alias("band")),
+        "song_rows": songs.select("track_id", "song_id", F.col("track_name").alias("song_title"),
+                                  F.col("seconds").alias("length"), "album_id", "album_title",
+                                  "genre_name", "band_id", F.col("artist_name").alias("band_name")),
         "band_counters": bumped,
     }
 
@@ -300,14 +310,14 @@ def run_catalogue_job(spark: SparkSession, base_dir: str, p: float = 0.8, k: int
     """
     run = new_run_dir(spark, job, out_dir)
 
-    def keep(df, name):
-        return stage(df, f"{run}/step_{name}")
+    def keep_all(frames):
+        return write_catalogue(spark, frames, run, "step_")
 
     staged = stage(music_tracks(spark, base_dir), f"{run}/temp_track")
     tagged = stage(split_staged(staged, p, seed), f"{run}/staged_tagged")
     part0 = tagged.where("part = 0").drop("part")
     part1 = tagged.where("part = 1").drop("part")
-    songs = stage(normalise(part0, keep), f"{run}/song_rows")
+    songs = stage(normalise(part0, keep_all), f"{run}/song_rows")
     tables = catalogue_tables(songs)
     tables = write_catalogue(spark, tables, run)
     check_catalogue(tables)
@@ -316,7 +326,7 @@ def run_catalogue_job(spark: SparkSession, base_dir: str, p: float = 0.8, k: int
     catalogue = {"bands": bands, "albums": tables["albums"], "songs": tables["songs"]}
     picked = pick_albums(eligible_albums(part1, lo, hi), k, seed)
     picked_rows = part1.join(picked.select(*ALBUM_KEY), ALBUM_KEY, "left_semi")
-    added = ingest(catalogue, picked_rows, keep)
+    added = ingest(catalogue, picked_rows, keep_all)
     out = write_catalogue(spark, added, run, "ingest_")
     final = {
         "bands": bands.drop("no_albums").unionByName(out["new_bands"].drop("no_albums"))
