@@ -143,3 +143,13 @@ def test_shared_titles_salting_gives_the_same_pairs(spark, sf001):
     salted = shared_album_titles(spark, sf001, hot_threshold=3, salts=5)
     assert spark_rows(salted) == spark_rows(plain)
     assert plain.count() == plain.distinct().count()
+
+
+def test_left_join_nulls_aside_matches_plain_left_join(spark):
+    from cadenza.operators.joins import left_join_nulls_aside
+    from compare import spark_rows
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 11), (4, None), (5, 99)], "id int, k int")
+    right = spark.createDataFrame([(10, "a"), (11, "b"), (11, "c")], "k int, v string")
+    got = left_join_nulls_aside(left, right, "k")
+    assert got.columns == ["k", "id", "v"]
+    assert spark_rows(got) == spark_rows(left.join(right, "k", "left"))
