@@ -491,24 +491,35 @@ def random_size_playlists(spark: SparkSession, base_dir: str, requests: DataFram
                           out_dir: str | None = None) -> DataFrame:
     """One random playlist per request (request_id, thresh) of size round(max_size x u).
 
-    Each track is paired only with the requests whose threshold it is
-    under; the literal bound on the per-request row number lets Spark keep
-    at most ``max_size`` candidates per request in each task before the
-    shuffle. The request table is broadcast after its size is checked.
+    Each request behaves as ``random_playlist`` with its threshold and size:
+    it takes the first tracks under its threshold in the seeded track order.
+    The request thresholds cut the lengths into bands, and a track in band
+    b is under every threshold from the b-th on, so only the first
+    ``max_size`` tracks of each band can ever be picked. One pass over the
+    tracks assigns bands and keeps those few per band (cut on the map side
+    before the shuffle); only these candidates, at most ``max_size`` per
+    distinct threshold, meet the requests, through an equi-join on band.
     """
     run = new_run_dir(spark, "random_size_playlists", out_dir)
     n = requests.count()
     if n > max_requests:
         raise ValueError(f"{n} requests exceed the limit of {max_requests} for one run")
-    sized = requests.select("request_id", "thresh",
-                            F.round(F.lit(max_size) * uniform(seed, "request_id"), 0)
-                            .cast("int").alias("size"))
-    sized = stage(sized, f"{run}/requests")
-    lengths = track_lengths(spark, base_dir)
-    pairs = lengths.join(F.broadcast(sized), F.col("length") < F.col("thresh"))
-    ranked = top_n_per_group(pairs, ["request_id"],
-                             [hash_order(seed, "request_id", "track_id"), F.col("track_id")],
-                             max_size)
-    items = ranked.where(F.col("_rank") <= F.col("size")).select(
-        F.col("request_id").cast("bigint"), "track_id", "length")
+    sized = stage(requests.select(
+        F.col("request_id").cast("bigint"), "thresh",
+        F.round(F.lit(max_size) * uniform(seed, "request_id"), 0).cast("int").alias("size")),
+        f"{run}/requests")
+    # The distinct thresholds, sorted, as one scalar value (at most max_requests of them).
+    cuts = sized.select(F.array_sort(F.collect_set("thresh"))).scalar()
+    order = [hash_order(seed, "track_id"), F.col("track_id")]
+    banded = (track_lengths(spark, base_dir).withColumn("_cuts", cuts)
+              .withColumn("_band", F.size(F.filter("_cuts", lambda t: t <= F.col("length"))))
+              .drop("_cuts"))
+    candidates = top_n_per_group(banded, ["_band"], order, max_size).drop("_rank")
+    # A request with the i-th smallest threshold (0-based) accepts bands 0..i.
+    wants = sized.where(F.col("size") > 0).withColumn("_cuts", cuts).select(
+        "request_id", "size", F.explode(F.sequence(
+            F.lit(0), F.size(F.filter("_cuts", lambda t: t < F.col("thresh"))))).alias("_band"))
+    pairs = wants.join(candidates, "_band")
+    ranked = top_n_per_group(pairs, ["request_id"], order, max_size)
+    items = ranked.where(F.col("_rank") <= F.col("size")).select("request_id", "track_id", "length")
     return stage(items, f"{run}/playlist_items")

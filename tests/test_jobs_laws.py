@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from cadenza.functions.durations import duration_seconds
-from cadenza.functions.randomness import uniform
+from cadenza.functions.randomness import hash_order, uniform
 from cadenza.plans import catalogue, documents, feed, store_quality
 from cadenza.sources.tables import DATASET_TABLES, read_table
 
@@ -72,12 +72,17 @@ def test_random_size_playlists_laws(spark, sf001):
     lengths = catalogue.track_lengths(spark, sf001).toPandas()
     sizes = spark.createDataFrame([(1,), (2,), (3,), (4,)], "request_id long").select(
         "request_id", F.round(25 * uniform(4, "request_id"), 0).cast("int").alias("size")).toPandas()
+    keyed = catalogue.track_lengths(spark, sf001).withColumn("key", hash_order(4, "track_id")) \
+        .toPandas().sort_values(["key", "track_id"])
     for req, thresh in [(1, 180), (2, 240), (3, 300), (4, 1)]:
         mine = items[items.request_id == req]
         eligible = (lengths.length < thresh).sum()
         size = int(sizes[sizes.request_id == req]["size"].iloc[0])
         assert len(mine) == min(size, eligible)
         assert mine.track_id.is_unique and (mine.length < thresh).all()
+        # Brute force: the first `size` tracks under the threshold in the seeded order.
+        want = keyed[keyed.length < thresh].track_id.head(size)
+        assert sorted(mine.track_id) == sorted(want)
 
 
 def test_band_profiles_match_brute_force(spark, odd):
