@@ -163,13 +163,12 @@ SELECT track_id, milliseconds FROM track WHERE milliseconds BETWEEN 275000 AND 4
 
 def non_audio_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracks whose media type name lacks 'audio', with their album titles."""
-    media = spark.createDataFrame([(k, v) for k, v in MEDIA_TYPES.items()],
-                                  "media_type_id int, name string")
-    non_audio = media.where(~contains_ci("name", "audio"))
+    # The media lookup is fixed, so the ids become a literal filter that reaches the scan.
+    non_audio = [k for k, name in MEDIA_TYPES.items() if "audio" not in name.lower()]
     track = _t(spark, base_dir, "track").select("track_id", F.col("name").alias("track_name"),
                                                 "album_id", "media_type_id")
     album = _t(spark, base_dir, "album").select("album_id", F.col("title").alias("album_title"))
-    video = track.join(F.broadcast(non_audio.select("media_type_id")), "media_type_id", "left_semi")
+    video = track.where(F.col("media_type_id").isin(non_audio))
     return video.join(album, "album_id").select("track_id", "track_name", "album_title")
 
 
