@@ -724,3 +724,53 @@ SELECT i.invoice_id, i.customer_id, i.total, coalesce(s.line_total, 0)::DECIMAL(
 FROM invoice i LEFT JOIN s ON s.invoice_id = i.invoice_id
 WHERE i.total <> coalesce(s.line_total, 0)
 """
+
+
+def genre_revenue_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line revenue (unit_price x quantity) per genre and invoice year.
+
+    Lines are summed per (year, track) before the track join, so the hit
+    single does not become a hot join key. Lines of missing invoices or
+    tracks drop out; undated invoices and tracks without a genre form NULL
+    groups.
+    """
+    line = _t(spark, base_dir, "invoice_line").select(
+        "invoice_id", "track_id", (F.col("unit_price") * F.col("quantity")).alias("_amount"))
+    inv = _t(spark, base_dir, "invoice").select("invoice_id", F.year("invoice_date").alias("year"))
+    per_track = line.join(inv, "invoice_id").groupBy("year", "track_id").agg(
+        F.sum("_amount").alias("_rev"), F.count(F.lit(1)).alias("_lines"))
+    track = _t(spark, base_dir, "track").select("track_id", "genre_id")
+    return (per_track.join(track, "track_id").groupBy("genre_id", "year")
+            .agg(F.sum("_rev").cast("decimal(20,2)").alias("revenue"),
+                 F.sum("_lines").cast("bigint").alias("lines")))
+
+
+GENRE_REVENUE_BY_YEAR_SQL = """
+SELECT t.genre_id, CAST(year(i.invoice_date) AS INTEGER) AS year,
+       CAST(sum(l.unit_price * l.quantity) AS DECIMAL(20,2)) AS revenue, count(*) AS lines
+FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id JOIN track t ON t.track_id = l.track_id
+GROUP BY t.genre_id, year(i.invoice_date)
+"""
+
+
+def playlist_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of tracks and total whole seconds of every playlist (empty ones give 0).
+
+    Entries pointing to missing tracks do not count.
+    """
+    pt = _t(spark, base_dir, "playlist_track")
+    track = _t(spark, base_dir, "track").select("track_id", ms_to_seconds("milliseconds").alias("_s"))
+    per_list = pt.join(track, "track_id").groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_s").alias("_sec"))
+    playlist = _t(spark, base_dir, "playlist").select("playlist_id", "name")
+    return (playlist.join(per_list, "playlist_id", "left")
+            .select("playlist_id", "name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("tracks"),
+                    F.coalesce("_sec", F.lit(0)).cast("bigint").alias("seconds")))
+
+
+PLAYLIST_LENGTHS_SQL = f"""
+WITH s AS (SELECT pt.playlist_id, count(*) AS n, sum({LENGTH_SQL}) AS sec
+           FROM playlist_track pt JOIN track t ON t.track_id = pt.track_id GROUP BY pt.playlist_id)
+SELECT p.playlist_id, p.name, coalesce(s.n, 0) AS tracks, CAST(coalesce(s.sec, 0) AS BIGINT) AS seconds
+FROM playlist p LEFT JOIN s ON s.playlist_id = p.playlist_id
+"""
