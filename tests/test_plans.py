@@ -12,6 +12,8 @@ JOBS = [
     (store_reports, "tracks_per_credited_artist"), (store_reports, "composer_ranking"),
     (store_reports, "second_most_credited_artist"), (store_reports, "average_invoice_by_country"),
     (store_reports, "employees_without_customers"), (store_reports, "track_sales"),
+    (store_reports, "genre_revenue_by_year"), (store_reports, "playlist_lengths"),
+    (catalogue, "tracks_with_artists"),
     (catalogue, "extract_music_tracks"), (catalogue, "compare_to_aggregate"),
     (catalogue, "within_stddev"), (catalogue, "bands_in_genre"), (catalogue, "random_prices"),
     (documents, "popular_genres"), (documents, "album_average_length"),
