@@ -153,3 +153,17 @@ def test_left_join_nulls_aside_matches_plain_left_join(spark):
     got = left_join_nulls_aside(left, right, "k")
     assert got.columns == ["k", "id", "v"]
     assert spark_rows(got) == spark_rows(left.join(right, "k", "left"))
+
+
+def test_find_where_pattern_search_and_exclude_values(spark):
+    from cadenza.operators.filters import exclude_values, find_where, pattern_search
+    # The customers and tracks are made up for the test.
+    df = spark.createDataFrame([(1, "USA", None, "Velvet Road"), (2, "USA", "CA", "velvet"),
+                                (3, "Brazil", None, "Road"), (4, None, None, None)],
+                               "id int, country string, state string, name string")
+    got = find_where(df, {"country": "USA"}, is_null=["state"], columns={"cid": "id"}).collect()
+    assert [tuple(r) for r in got] == [(1,)]
+    found = pattern_search(df, "name", "%VELVET%", order_by=["id"]).collect()
+    assert [r.id for r in found] == [1, 2]
+    kept = exclude_values(df, "country", ["usa"], ignore_case=True).collect()
+    assert [r.id for r in kept] == [3]
