@@ -71,3 +71,36 @@ def test_invoice_revenue_resumes_and_matches_batch(spark, odd):
     want = {r.billing_country: (r.revenue, r.invoices) for r in inv.groupBy("billing_country").agg(
         F.sum("total").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("invoices")).collect()}
     assert got == want
+
+
+def test_genre_counts_ignore_redelivery_after_restart(spark, odd):
+    run = _scratch()
+    source = f"{run}/feed_in"
+    feed = read_table(spark, odd, "song_feed")
+    feed.repartition(3).write.parquet(source)
+    counters.run_genre_count_stream(spark, source, f"{run}/ckpt", f"{run}/out", max_files_per_trigger=1)
+    first = {r.genre: r.songs for r in counters.genre_counts(spark, f"{run}/out").collect()}
+    # Every submission is delivered again after the restart.
+    feed.coalesce(1).write.mode("append").parquet(source)
+    counters.run_genre_count_stream(spark, source, f"{run}/ckpt", f"{run}/out", max_files_per_trigger=1)
+    assert {r.genre: r.songs for r in counters.genre_counts(spark, f"{run}/out").collect()} == first
+
+
+def test_album_counts_survive_a_replayed_batch(spark, odd):
+    import os
+    run = _scratch()
+    source, ckpt, out = f"{run}/album_in", f"{run}/ckpt", f"{run}/out"
+    album = read_table(spark, odd, "album")
+    album.repartition(3).write.parquet(source)
+    counters.run_album_count_stream(spark, source, ckpt, out, max_files_per_trigger=1)
+    # Simulate a crash after the last batch wrote its output but before it was committed:
+    # without its commit marker, the restarted query runs that batch again.
+    commits = sorted(int(f) for f in os.listdir(f"{ckpt}/commits") if f.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    counters.run_album_count_stream(spark, source, ckpt, out, max_files_per_trigger=1)
+    artist = read_table(spark, odd, "artist")
+    got = {r.artist_id: r.no_albums for r in counters.album_counters(spark, artist, out).collect()}
+    want = {r.artist_id: r.no_albums for r in album_counts(artist, album).collect()}
+    assert got == want
