@@ -104,3 +104,16 @@ def test_album_counts_survive_a_replayed_batch(spark, odd):
     got = {r.artist_id: r.no_albums for r in counters.album_counters(spark, artist, out).collect()}
     want = {r.artist_id: r.no_albums for r in album_counts(artist, album).collect()}
     assert got == want
+
+
+def test_feed_stream_splits_every_submission_once(spark, odd):
+    run = _scratch()
+    source = f"{run}/feed_in"
+    feed = read_table(spark, odd, "song_feed")
+    feed.repartition(2).write.parquet(source)
+    counters.run_song_stream(spark, source, f"{run}/ckpt", run, max_files_per_trigger=1)
+    accepted = counters.accepted_songs(spark, run).select("submission_id")
+    rejected = spark.read.parquet(f"{run}/quarantine").select("submission_id")
+    ids = feed.select("submission_id").distinct()
+    assert accepted.join(rejected, "submission_id").count() == 0
+    assert sorted(accepted.unionByName(rejected).collect()) == sorted(ids.collect())
