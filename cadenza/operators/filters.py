@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +77,16 @@ def compare_to_aggregate(df: DataFrame, col: str, rel: str = ">", agg: str = "AV
 
 
 def within_stddev(df: DataFrame, col: str, k: float = 2) -> DataFrame:
-    """Rows within mean +- k population standard deviations, bounds included."""
-    v = F.col(col).cast("double")
-    m, s = F.avg(v), F.stddev_pop(v)
-    # Both bounds come from one aggregation, run once as a scalar subquery.
-    bounds = df.select(F.struct((m - F.lit(k) * s).alias("lo"), (m + F.lit(k) * s).alias("hi"))).scalar()
-    return df.where((v >= bounds.getField("lo")) & (v <= bounds.getField("hi")))
+    """Rows of a whole-number column within mean +- k population standard deviations.
+
+    Bounds are included exactly: with n rows, sum S and sum of squares Q, a
+    value x stays if (n x - S)^2 <= k^2 (n Q - S^2), compared in whole numbers.
+    """
+    x = F.col(col).cast("decimal(19,0)")
+    # The three sums come from one aggregation, run once as a scalar subquery.
+    sums = df.select(F.struct(
+        F.count(x).cast("decimal(19,0)").alias("n"), F.sum(x).cast("decimal(19,0)").alias("s"),
+        F.sum(x * x).cast("decimal(19,0)").alias("q"))).scalar()
+    n, s, q = (sums.getField(f) for f in "nsq")
+    off = (n * x - s).cast("decimal(19,0)")
+    return df.where(off * off <= F.lit(Decimal(str(k)) ** 2) * (n * q - s * s))

@@ -60,18 +60,20 @@ def with_hashed_ids(df: DataFrame, id_col: str, key_cols, start=0,
                     buckets: int | None = None) -> DataFrame:
     """Dense ids where the order is free; ``key_cols`` must identify a row.
 
-    Rows are bucketed by a hash of their key and ranked by key inside the
-    bucket, so both the bucket sizes and each row's rank follow from the
-    row's content alone, whatever the input partitioning or evaluation.
+    Rows are numbered in the order of a hash of their key. The hash's leading
+    bits name the bucket, so the order, and with it every id, is the same for any
+    number of buckets, input partitioning or retry.
     """
     keys = _cols(key_cols)
     spark = df.sparkSession
     b = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.withColumn(_PID, F.pmod(F.xxhash64(*keys), F.lit(b)).cast("int"))
+    hashed = F.xxhash64(*keys)
+    width = max(1, (b - 1).bit_length())
+    tagged = df.withColumn(_PID, F.shiftrightunsigned(hashed, 64 - width).cast("int"))
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
-    rank = F.row_number().over(Window.partitionBy(_PID).orderBy(*keys))
+    rank = F.row_number().over(Window.partitionBy(_PID).orderBy(hashed, *keys))
     base = start if isinstance(start, Column) else F.lit(int(start))
     # One row per bucket: a bounded table, safe to broadcast.
     return (tagged.join(F.broadcast(offsets), _PID)

@@ -481,45 +481,44 @@ def random_playlist(spark: SparkSession, base_dir: str, threshold: int = 180, si
     new_id = next_id_base(_t(spark, base_dir, "playlist"), "playlist_id") + 1
     items = picked.select(new_id.alias("playlist_id"), "track_id", "length")
     items = stage(items, f"{run}/playlist_items")
-    header = items.select("playlist_id").distinct().withColumn("thresh", F.lit(threshold))
+    # The header exists even if no track qualifies.
+    header = spark.range(1).select(new_id.alias("playlist_id"), F.lit(threshold).alias("thresh"))
     write_table(header, f"{run}/playlist_header")
     return items
 
 
 def random_size_playlists(spark: SparkSession, base_dir: str, requests: DataFrame,
-                          max_size: int = 25, seed: int = 0, max_requests: int = 100_000,
+                          max_size: int = 25, seed: int = 0,
                           out_dir: str | None = None) -> DataFrame:
     """One random playlist per request (request_id, thresh) of size round(max_size x u).
 
     Each request behaves as ``random_playlist`` with its threshold and size:
     it takes the first tracks under its threshold in the seeded track order.
-    The request thresholds cut the lengths into bands, and a track in band
-    b is under every threshold from the b-th on, so only the first
-    ``max_size`` tracks of each band can ever be picked. One pass over the
-    tracks assigns bands and keeps those few per band (cut on the map side
-    before the shuffle); only these candidates, at most ``max_size`` per
-    distinct threshold, meet the requests, through an equi-join on band.
+    Lengths are grouped into blocks of 1, 2, 4, 8 ... seconds, each keeping its
+    first ``max_size`` tracks. All lengths under a threshold are made up of at most
+    one block per size, so a distinct threshold meets a few blocks through an equi-join,
+    and requests then take their share by threshold. The work over tracks does not
+    grow with the number of requests.
     """
     run = new_run_dir(spark, "random_size_playlists", out_dir)
-    n = requests.count()
-    if n > max_requests:
-        raise ValueError(f"{n} requests exceed the limit of {max_requests} for one run")
     sized = stage(requests.select(
-        F.col("request_id").cast("bigint"), "thresh",
+        F.col("request_id").cast("bigint"), F.col("thresh").cast("bigint").alias("thresh"),
         F.round(F.lit(max_size) * uniform(seed, "request_id"), 0).cast("int").alias("size")),
         f"{run}/requests")
-    # The distinct thresholds, sorted, as one scalar value (at most max_requests of them).
-    cuts = sized.select(F.array_sort(F.collect_set("thresh"))).scalar()
     order = [hash_order(seed, "track_id"), F.col("track_id")]
-    banded = (track_lengths(spark, base_dir).withColumn("_cuts", cuts)
-              .withColumn("_band", F.size(F.filter("_cuts", lambda t: t <= F.col("length"))))
-              .drop("_cuts"))
-    candidates = top_n_per_group(banded, ["_band"], order, max_size).drop("_rank")
-    # A request with the i-th smallest threshold (0-based) accepts bands 0..i.
-    wants = sized.where(F.col("size") > 0).withColumn("_cuts", cuts).select(
-        "request_id", "size", F.explode(F.sequence(
-            F.lit(0), F.size(F.filter("_cuts", lambda t: t < F.col("thresh"))))).alias("_band"))
-    pairs = wants.join(candidates, "_band")
-    ranked = top_n_per_group(pairs, ["request_id"], order, max_size)
-    items = ranked.where(F.col("_rank") <= F.col("size")).select("request_id", "track_id", "length")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(31))).alias("_level")
+    block = F.expr("shiftright(length, _level)").cast("bigint")
+    lengths = track_lengths(spark, base_dir).where("length >= 0")
+    shortlist = top_n_per_group(lengths, ["length"], order, max_size).drop("_rank")
+    blocks = top_n_per_group(shortlist.select("*", levels).withColumn("_block", block),
+                             ["_level", "_block"], order, max_size).drop("_rank")
+    # Every set bit of a threshold stands for one block just below it.
+    capped = F.least("thresh", F.lit((1 << 32) - 1))
+    wanted = (sized.where("size > 0 and thresh > 0").select("thresh").distinct()
+              .select("thresh", capped.alias("_cap"), levels)
+              .withColumn("_block", F.expr("shiftright(_cap, _level)") - 1)
+              .where(F.col("_block") % 2 == 0).drop("_cap"))
+    ranked = top_n_per_group(wanted.join(blocks, ["_level", "_block"]), ["thresh"], order, max_size)
+    items = (sized.join(ranked, "thresh").where(F.col("_rank") <= F.col("size"))
+             .select("request_id", "track_id", "length"))
     return stage(items, f"{run}/playlist_items")

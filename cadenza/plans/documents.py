@@ -243,7 +243,7 @@ def rename_countries(spark: SparkSession, base_dir: str, renames: dict | None =
     renames = COUNTRY_RENAMES if renames is None else renames
     restricted = RESTRICTED_COUNTRIES if restricted is None else restricted
     run = new_run_dir(spark, "rename_countries", out_dir)
-    latest = band_docs_latest(spark, base_dir).where(F.col("place_of_origin").isNotNull())
+    latest = band_docs_latest(spark, base_dir)
     parts = F.split(F.col("place_of_origin"), ", ", -1)
     last = F.element_at(parts, -1)
     lookup = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv])
@@ -251,13 +251,16 @@ def rename_countries(spark: SparkSession, base_dir: str, renames: dict | None =
     is_restricted = last.isin(list(restricted))
     renamed = F.array_join(F.concat(F.slice(parts, 1, F.size(parts) - 1), F.array(new_last)), ", ")
     place = F.when(~is_restricted & new_last.isNotNull(), renamed).otherwise(F.col("place_of_origin"))
-    updated = latest.withColumn("_new_place", place).withColumn("restricted", is_restricted)
+    updated = latest.withColumn("_new_place", place).withColumn(
+        "restricted", F.coalesce(is_restricted, F.lit(False)))
     updated = stage(
         updated.select("band_id", "band_name", F.col("_new_place").alias("place_of_origin"),
                        "members", "releases", "fetched_at", "restricted",
-                       (F.col("_new_place") != F.col("place_of_origin")).alias("changed")),
+                       F.coalesce(F.col("_new_place") != F.col("place_of_origin"), F.lit(False))
+                       .alias("changed")),
         f"{run}/band_info")
-    return updated.select("band_id", "place_of_origin", "restricted", "changed")
+    # The written table holds every band; the report those with a known place.
+    return updated.where(F.col("place_of_origin").isNotNull()).select("band_id", "place_of_origin", "restricted", "changed")
 
 
 RENAME_COUNTRIES_SQL = f"""

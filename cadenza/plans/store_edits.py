@@ -17,7 +17,7 @@ from cadenza.operators.edits import delete_unreferenced, delete_where, update_fr
 from cadenza.plans.store_reports import customer_genre_frame
 from cadenza.operators.ranking import arg_max_per_group
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import stage
+from cadenza.sources.sinks import stage, write_tables
 from cadenza.sources.tables import read_table
 
 
@@ -78,6 +78,29 @@ WHERE invoice_date IS NULL OR invoice_date >= TIMESTAMP '2010-01-01 00:00:00'
 """
 
 
+def delete_invoices_with_lines(spark: SparkSession, base_dir: str, year: int = 2010,
+                               out_dir: str | None = None) -> DataFrame:
+    """Drop invoices dated before ``year`` together with their lines; list the deleted rows.
+
+    Undated invoices stay with their lines, and so do lines whose invoice was missing before.
+    """
+    run = new_run_dir(spark, "delete_invoices_with_lines", out_dir)
+    invoice, line = _t(spark, base_dir, "invoice"), _t(spark, base_dir, "invoice_line")
+    old = invoice.where(_before_year(year)).select("invoice_id").distinct()
+    write_tables({"invoice": (delete_where(invoice, _before_year(year)), f"{run}/invoice"),
+                  "invoice_line": (line.join(old, "invoice_id", "left_anti"), f"{run}/invoice_line")})
+    lines = line.join(old, "invoice_id", "left_semi")
+    return old.select(F.lit("invoice").alias("table_name"), F.col("invoice_id").alias("id")).union(
+        lines.select(F.lit("invoice_line"), "invoice_line_id"))
+
+
+DELETE_INVOICES_WITH_LINES_SQL = """
+WITH old AS (SELECT invoice_id FROM invoice WHERE invoice_date < TIMESTAMP '2010-01-01 00:00:00')
+SELECT 'invoice' AS table_name, invoice_id AS id FROM old
+UNION ALL SELECT 'invoice_line', invoice_line_id FROM invoice_line WHERE invoice_id IN (SELECT invoice_id FROM old)
+"""
+
+
 def delete_customers_without_invoices(spark: SparkSession, base_dir: str,
                                       out_dir: str | None = None) -> DataFrame:
     """Keep only customers referenced by at least one invoice."""

@@ -270,35 +270,28 @@ FROM (SELECT DISTINCT track_id, name, composer FROM track WHERE composer ILIKE '
 """
 
 
-def shared_album_titles(spark: SparkSession, base_dir: str, hot_threshold: int = 10_000,
-                        salts: int = 64) -> DataFrame:
+def shared_album_titles(spark: SparkSession, base_dir: str, bucket_names: int = 1000) -> DataFrame:
     """Pairs of different artist names sharing an album title, each pair once.
 
-    The self-join works on distinct (title, name) rows. A title with more
-    than ``hot_threshold`` names (say 'Greatest Hits') would put all of its
-    pairs in one task, so such titles are salted: one side is spread over
-    ``salts`` buckets by a hash of the name and the other side is copied
-    to every bucket. Only hot titles are copied; there are at most
-    rows / ``hot_threshold`` of them, so their list is safe to broadcast.
+    The self-join works on distinct (title, name) rows. A title's names are
+    hashed into buckets of about ``bucket_names``, as many as its own number of
+    names asks for, and every pair of buckets is joined on its own. No task thus
+    meets more than about ``bucket_names`` squared pairs at once, however common
+    a title such as 'Greatest Hits' is.
     """
     album = _t(spark, base_dir, "album").select("title", "artist_id")
     artist = _t(spark, base_dir, "artist").where(F.col("name").isNotNull()).select(
         "artist_id", "name")
     named = album.join(artist, "artist_id").select("title", "name").distinct()
-    hot = (named.groupBy("title").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_threshold).select("title", F.lit(True).alias("_hot")))
-    tagged = named.join(F.broadcast(hot), "title", "left").withColumn(
-        "_hot", F.coalesce("_hot", F.lit(False)))
-    spread = tagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("name"), F.lit(salts)))
-                               .otherwise(F.lit(0)).cast("int"))
-    copied = tagged.withColumn("_salt", F.explode(
-        F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    a, b = spread.alias("a"), copied.alias("b")
-    cond = ((F.col("a.title") == F.col("b.title")) & (F.col("a._salt") == F.col("b._salt"))
-            & (F.col("a.name") > F.col("b.name")))
-    return a.join(b, cond).select(F.col("a.name").alias("first_artist"),
-                                  F.col("b.name").alias("second_artist"),
-                                  F.col("a.title").alias("title"))
+    sizes = named.groupBy("title").agg(
+        F.ceil(F.count(F.lit(1)) / bucket_names).cast("int").alias("_buckets"))
+    own = F.pmod(F.xxhash64("name"), F.col("_buckets")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    tagged = named.join(sizes, "title")
+    a = tagged.select("title", F.col("name").alias("first_artist"), own.alias("_i"), others.alias("_j"))
+    b = tagged.select("title", F.col("name").alias("second_artist"), others.alias("_i"), own.alias("_j"))
+    return (a.join(b, ["title", "_i", "_j"]).where("first_artist > second_artist")
+            .select("first_artist", "second_artist", "title"))
 
 
 SHARED_ALBUM_TITLES_SQL = """
@@ -581,6 +574,28 @@ GROUP BY a.album_id, ar.name, a.title
 """
 
 
+def shortest_album_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each artist's album with the least playing time; albums without tracks are skipped."""
+    played = (_t(spark, base_dir, "track").where(F.col("album_id").isNotNull()).groupBy("album_id")
+              .agg(F.sum("milliseconds").cast("bigint").alias("milliseconds"))
+              .where(F.col("milliseconds").isNotNull()))
+    album = _t(spark, base_dir, "album").select("album_id", "title", "artist_id").join(played, "album_id")
+    least = album.groupBy("artist_id").agg(
+        F.min(F.struct("milliseconds", "album_id", "title")).alias("a"))
+    artist = _t(spark, base_dir, "artist").select("artist_id", F.col("name").alias("artist_name"))
+    return artist.join(least, "artist_id").select(
+        "artist_id", "artist_name", "a.album_id", "a.title", "a.milliseconds")
+
+
+SHORTEST_ALBUM_BY_LENGTH_SQL = """
+WITH p AS (SELECT al.artist_id, al.album_id, al.title, CAST(sum(t.milliseconds) AS BIGINT) AS milliseconds
+           FROM album al JOIN track t ON t.album_id = al.album_id GROUP BY ALL)
+SELECT ar.artist_id, ar.name AS artist_name, p.album_id, p.title, p.milliseconds
+FROM artist ar JOIN p ON p.artist_id = ar.artist_id WHERE p.milliseconds IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ar.artist_id ORDER BY p.milliseconds, p.album_id) = 1
+"""
+
+
 def dearest_album(spark: SparkSession, base_dir: str) -> DataFrame:
     """Albums with the highest total track price, ties kept."""
     return top_with_ties(album_totals_frame(spark, base_dir), "total_price")

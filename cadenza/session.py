@@ -42,9 +42,18 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        check_shared(spark.sparkContext.master, root)
     return root.rstrip("/")
 
 
+def check_shared(master: str, root: str) -> None:
+    """Refuse a folder on one machine's disk where several machines must read it."""
+    on_disk = root.startswith(("/", "file:")) or ":" not in root
+    if on_disk and not master.startswith("local"):
+        raise ValueError(f"{root} is a local folder that other machines cannot read; "
+                         "set spark.checkpoint.dir to shared storage")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable; keep a directory already set."""
     current = spark.sparkContext.getCheckpointDir()

@@ -241,3 +241,61 @@ FROM ({_accepted_songs_sql()})
 STREAM_GENRE_SONG_COUNTS_SQL = f"""
 SELECT genre, count(*) AS songs FROM ({_accepted_songs_sql()}) GROUP BY genre
 """
+
+
+# ---------------------------------------------------------------- track sales
+
+_SALES = "track_id long, units long, revenue decimal(20,2)"
+
+
+def _running_totals(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The newest totals, or the newest of a batch below ``before``."""
+    rows = spark.read.schema(f"{_SALES}, batch_id long").parquet(out)
+    batches = rows if before is None else rows.where(F.col("batch_id") < before)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == (-1 if newest is None else newest)).drop("batch_id")
+
+
+def run_sales_stream(spark: SparkSession, lines: str, invoices: str, checkpoint: str, out: str,
+                     max_files_per_trigger: int | None = None) -> None:
+    """Add up sold units and revenue per track once a line's invoice has arrived.
+
+    The stream-stream join keeps lines of unknown invoices in its state, across
+    restarts, until the invoice comes. Each batch writes the complete totals: those of
+    the batch before plus its own lines. A replayed batch starts from the same
+    earlier totals and overwrites its own folder.
+    """
+    _use_disk_state(spark)
+    # Totals start from nothing; the folder of a later run holds this already.
+    spark.createDataFrame([], _SALES).write.mode("ignore").parquet(f"{out}/batch_id=-1")
+    line = stream_table(spark, lines, SCHEMAS["invoice_line"], max_files_per_trigger).select(
+        "invoice_id", "track_id", "quantity", "unit_price")
+    invoice = stream_table(spark, invoices, SCHEMAS["invoice"], max_files_per_trigger).select("invoice_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("track_id", F.col("quantity").cast("bigint").alias("units"),
+                           (F.col("unit_price") * F.col("quantity")).cast("decimal(20,2)").alias("revenue"))
+        old = _running_totals(spark, out, batch_id)
+        (old.union(new).groupBy("track_id")
+         .agg(F.sum("units").alias("units"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    q = (line.join(invoice, "invoice_id").writeStream.foreachBatch(write)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def stream_track_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Units and revenue per track, kept current while invoices and their lines arrive as streams."""
+    run = new_run_dir(spark, "stream_track_sales", out_dir)
+    run_sales_stream(spark, table_path(base_dir, "invoice_line"), table_path(base_dir, "invoice"),
+                     f"{run}/checkpoint", f"{run}/totals", max_files_per_trigger)
+    return _running_totals(spark, f"{run}/totals")
+
+
+STREAM_TRACK_SALES_SQL = """
+SELECT l.track_id, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.unit_price * l.quantity) AS DECIMAL(20,2)) AS revenue
+FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id GROUP BY l.track_id
+"""

@@ -232,3 +232,71 @@ def test_new_artists_numbered_by_first_submission(spark, dataset):
     base = dataset(song_feed=feed_rows, artist=[(7, " old")])
     got = sorted(tuple(r) for r in feed.append_new_artists(spark, base).collect())
     assert got == [(8, "Ann"), (9, "Zed")]
+
+
+def test_within_stddev_keeps_a_value_exactly_on_the_bound(spark):
+    from cadenza.operators.filters import within_stddev
+    df = spark.createDataFrame([(187,)] * 400 + [(1201,)] * 100, "length int")
+    assert within_stddev(df, "length").count() == 500
+
+
+def test_random_playlist_writes_its_header_without_tracks(spark, dataset, tmp_path):
+    base = dataset(playlist=[(7, "Any")], track=[_track(1, 1, ms=500_000)])
+    assert catalogue.random_playlist(spark, base, threshold=180, out_dir=str(tmp_path)).count() == 0
+    header = spark.read.parquet(f"{tmp_path}/*/playlist_header").collect()
+    assert [tuple(r) for r in header] == [(8, 180)]
+
+
+def test_rename_countries_writes_bands_without_a_place(spark, dataset, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    base = dataset(artist=[(1, "A"), (2, "B")], band_docs=[
+        (1, "A", "Brno, Czech Republic", None, None, at), (2, "B", None, None, None, at)])
+    rows = documents.rename_countries(spark, base, out_dir=str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(1, "Brno, Czechia", False, True)]
+    written = spark.read.parquet(f"{tmp_path}/*/band_info").select("band_id", "place_of_origin").collect()
+    assert sorted(map(tuple, written)) == [(1, "Brno, Czechia"), (2, None)]
+
+
+def test_seeded_splits_do_not_follow_the_partition_setting(spark, sf001):
+    old, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for n in ("4", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        found.append([sorted(map(str, job(spark, sf001, seed=5).collect()))
+                      for job in (catalogue.split_by_group, documents.draw_releases)])
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert found[0] == found[1]
+
+
+def test_playlists_for_many_requests_match_a_plain_pick(spark, dataset):
+    base = dataset(track=[_track(i, 1, ms=1000 * (i * 37 % 400)) for i in range(1, 300)])
+    requests = spark.range(120_000).selectExpr("id as request_id", "cast(id % 500 as int) as thresh")
+    got = catalogue.random_size_playlists(spark, base, requests, seed=3)
+    assert got.groupBy("request_id").count().agg({"count": "max"}).first()[0] == 25
+    lengths = {i: i * 37 % 400 for i in range(1, 300)}
+    some = {}
+    for r in got.where("request_id < 500").collect():
+        assert r.length == lengths[r.track_id] < r.request_id % 500
+        some.setdefault(r.request_id, []).append(r.track_id)
+    from cadenza.functions.randomness import hash_order
+    order = [r[0] for r in spark.range(1, 300).orderBy(hash_order(3, "id"), "id").collect()]
+    for request, tracks in some.items():
+        fit = [t for t in order if lengths[t] < request][:len(tracks)]
+        assert sorted(tracks) == sorted(fit)
+
+
+def test_deleting_invoices_takes_their_lines_along(spark, dataset, tmp_path):
+    old, new, one = dt.datetime(2009, 12, 31, 23), dt.datetime(2010, 1, 1), Decimal("1.00")
+    base = dataset(invoice=[(i, 1, d, None, None, None, one) for i, d in ((1, old), (2, new), (3, None))],
+                   invoice_line=[(10 + i, i, 1, one, 1) for i in (1, 2, 3, 4)])
+    gone = store_edits.delete_invoices_with_lines(spark, base, out_dir=str(tmp_path))
+    assert sorted(map(tuple, gone.collect())) == [("invoice", 1), ("invoice_line", 11)]
+    kept = spark.read.parquet(f"{tmp_path}/*/invoice_line").select("invoice_id").collect()
+    assert sorted(r[0] for r in kept) == [2, 3, 4]
+
+
+def test_a_local_folder_is_refused_on_a_cluster():
+    from cadenza.session import check_shared
+    check_shared("local[4]", "/data/warehouse")
+    check_shared("spark://host:7077", "s3a://bucket/warehouse")
+    with pytest.raises(ValueError):
+        check_shared("spark://host:7077", "file:/data/warehouse")

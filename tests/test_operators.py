@@ -140,7 +140,7 @@ def test_shared_titles_salting_gives_the_same_pairs(spark, sf001):
     from cadenza.plans.store_reports import shared_album_titles
     from compare import spark_rows
     plain = shared_album_titles(spark, sf001)
-    salted = shared_album_titles(spark, sf001, hot_threshold=3, salts=5)
+    salted = shared_album_titles(spark, sf001, bucket_names=3)
     assert spark_rows(salted) == spark_rows(plain)
     assert plain.count() == plain.distinct().count()
 

@@ -117,3 +117,25 @@ def test_feed_stream_splits_every_submission_once(spark, odd):
     ids = feed.select("submission_id").distinct()
     assert accepted.join(rejected, "submission_id").count() == 0
     assert sorted(accepted.unionByName(rejected).collect()) == sorted(ids.collect())
+
+
+def test_track_sales_wait_for_late_invoices_across_restarts(spark, tmp_path):
+    from decimal import Decimal
+
+    from cadenza.sources.tables import SCHEMAS
+    from cadenza.streaming import counters
+    lines, invoices, price = str(tmp_path / "lines"), str(tmp_path / "invoices"), Decimal("0.99")
+
+    def add(path, table, rows):
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(path)
+
+    def run():
+        counters.run_sales_stream(spark, lines, invoices, str(tmp_path / "cp"), str(tmp_path / "out"))
+        return sorted(tuple(r) for r in counters._running_totals(spark, str(tmp_path / "out")).collect())
+
+    add(lines, "invoice_line", [(1, 1, 5, price, 2), (2, 2, 5, price, 1)])
+    add(invoices, "invoice", [(1, 1, None, None, None, None, price)])
+    assert run() == [(5, 2, Decimal("1.98"))]
+    assert run() == [(5, 2, Decimal("1.98"))]
+    add(invoices, "invoice", [(2, 1, None, None, None, None, price)])
+    assert run() == [(5, 3, Decimal("2.97"))]
