@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cadenza.llm.inputs import free_name, read_corpus_table, small_batches
 from cadenza.llm.word_pieces import TextEncoder, unpack
@@ -193,6 +194,10 @@ def _coder_source(spark: SparkSession, rank_path: str):
     return coder
 
 
+def _with_field(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([*df.schema.fields, T.StructField(name, kind)])
+
+
 def encode_documents(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """``docs`` with an added column ``token_ids`` (array of int)."""
     coder, out = _coder_source(docs.sparkSession, rank_path), free_name(docs, "token_ids")
@@ -204,7 +209,7 @@ def encode_documents(docs: DataFrame, rank_path: str, text: str = "text") -> Dat
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(list(ids), pa.list_(pa.int32()))], [*docs.columns, out])
 
-    return docs.mapInArrow(encode, docs.schema.add(out, "array<int>"))
+    return docs.mapInArrow(encode, _with_field(docs, out, T.ArrayType(T.IntegerType())))
 
 
 def decode_documents(docs: DataFrame, rank_path: str, ids: str = "token_ids") -> DataFrame:
@@ -218,7 +223,7 @@ def decode_documents(docs: DataFrame, rank_path: str, ids: str = "token_ids") ->
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(texts, pa.binary())], [*docs.columns, out])
 
-    return docs.mapInArrow(decode, docs.schema.add(out, "binary"))
+    return docs.mapInArrow(decode, _with_field(docs, out, T.BinaryType()))
 
 
 def document_token_digests(spark: SparkSession, base_dir: str,

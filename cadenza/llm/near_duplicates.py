@@ -48,22 +48,32 @@ def windows(words: np.ndarray) -> np.ndarray:
     return mix(sum(words[i:i + n] * p for i, p in enumerate(_PLACES)))
 
 
-def _labelled(found: np.ndarray) -> np.ndarray:
-    """Tell repeated windows apart by how often they occurred before."""
+def _labelled(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows told apart by how often they occurred before, and which are first occurrences."""
     order = np.argsort(found, kind="stable")
     ordered = found[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     if len(first) == len(found):
-        return found
+        return found, np.ones(len(found), bool)
     seen = np.arange(len(found)) - np.repeat(first, np.diff(np.append(first, len(found))))
     out = np.empty_like(found)
     out[order] = np.where(seen > 0, mix(ordered + seen.astype(np.uint64)), ordered)
-    return out
+    once = np.empty(len(found), bool)
+    once[order] = seen == 0
+    return out, once
 
 
 def sketches(words: np.ndarray) -> np.ndarray:
-    """The text's order-sensitive sketches, and combinations of neighbouring ones."""
-    found = _labelled(windows(words))
+    """A text's sketches; if it repeats windows, also those of each window's first occurrence.
+
+    The latter let it meet texts that repeat the same windows more or less often.
+    """
+    found, once = _labelled(windows(words))
+    return _sketch(found) if once.all() else np.concatenate((_sketch(found), _sketch(found[once])))
+
+
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """The two least windows in text order per hash function, and combinations of neighbouring pairs."""
     ranks = found[:, None] * _FACTORS
     columns = np.arange(SKETCHES)
     first = ranks.argmin(0)
