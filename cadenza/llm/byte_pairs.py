@@ -201,13 +201,13 @@ def _with_field(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
 def encode_documents(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """``docs`` with an added column ``token_ids`` (array of int)."""
     coder, out = _coder_source(docs.sparkSession, rank_path), free_name(docs, "token_ids")
-    at = docs.columns.index(text)
+    at, names = docs.columns.index(text), [*docs.columns, out]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(batches):
             ids = map(unpack, coder().encode([t or "" for t in part.column(at).to_pylist()]))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(list(ids), pa.list_(pa.int32()))], [*docs.columns, out])
+                [*part.columns, pa.array(list(ids), pa.list_(pa.int32()))], names)
 
     return docs.mapInArrow(encode, _with_field(docs, out, T.ArrayType(T.IntegerType())))
 
@@ -215,13 +215,13 @@ def encode_documents(docs: DataFrame, rank_path: str, text: str = "text") -> Dat
 def decode_documents(docs: DataFrame, rank_path: str, ids: str = "token_ids") -> DataFrame:
     """``docs`` with an added column ``decoded``: the bytes its token ids stand for."""
     coder, out = _coder_source(docs.sparkSession, rank_path), free_name(docs, "decoded")
-    at = docs.columns.index(ids)
+    at, names = docs.columns.index(ids), [*docs.columns, out]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(batches):
             texts = [coder().decode(x or []) for x in part.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(texts, pa.binary())], [*docs.columns, out])
+                [*part.columns, pa.array(texts, pa.binary())], names)
 
     return docs.mapInArrow(decode, _with_field(docs, out, T.BinaryType()))
 
