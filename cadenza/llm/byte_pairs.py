@@ -18,6 +18,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -180,18 +181,17 @@ class BytePairCoder:
         return " ".join(map(self._digits.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def _kept_coder(rank_file: bytes) -> BytePairCoder:
+    """A worker process keeps its coder, so its next tasks find the pieces already worked out."""
+    return BytePairCoder(rank_file)
+
+
 def _coder_source(spark: SparkSession, rank_path: str):
-    """Share the rank file, which the driver reads once, and build the coder once per worker."""
+    """Share the rank file, which the driver reads once; the result gives a worker its coder."""
     with open(rank_path, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
-    built = {}
-
-    def coder() -> BytePairCoder:
-        if not built:
-            built[0] = BytePairCoder(shared.value)
-        return built[0]
-
-    return coder
+    return lambda: _kept_coder(shared.value)
 
 
 def _with_field(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
@@ -204,8 +204,9 @@ def encode_documents(docs: DataFrame, rank_path: str, text: str = "text") -> Dat
     at, names = docs.columns.index(text), [*docs.columns, out]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_texts = coder().encode
         for part in small_batches(batches):
-            ids = map(unpack, coder().encode([t or "" for t in part.column(at).to_pylist()]))
+            ids = map(unpack, encode_texts([t or "" for t in part.column(at).to_pylist()]))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(list(ids), pa.list_(pa.int32()))], names)
 
@@ -218,8 +219,9 @@ def decode_documents(docs: DataFrame, rank_path: str, ids: str = "token_ids") ->
     at, names = docs.columns.index(ids), [*docs.columns, out]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode_ids = coder().decode
         for part in small_batches(batches):
-            texts = [coder().decode(x or []) for x in part.column(at).to_pylist()]
+            texts = [decode_ids(x or []) for x in part.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(texts, pa.binary())], names)
 
@@ -237,13 +239,14 @@ def document_token_digests(spark: SparkSession, base_dir: str,
     docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = coder()
         for part in small_batches(batches):
             counts, digits_sha, bytes_sha = [], [], []
-            for packed in coder().encode([t or "" for t in part.column(1).to_pylist()]):
+            for packed in own.encode([t or "" for t in part.column(1).to_pylist()]):
                 ids = unpack(packed)
                 counts.append(len(ids))
-                digits_sha.append(hashlib.sha256(coder().digits(ids).encode()).hexdigest())
-                bytes_sha.append(hashlib.sha256(coder().decode(ids)).hexdigest())
+                digits_sha.append(hashlib.sha256(own.digits(ids).encode()).hexdigest())
+                bytes_sha.append(hashlib.sha256(own.decode(ids)).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts, pa.int64()), pa.array(digits_sha, pa.string()),
                  pa.array(bytes_sha, pa.string())],

@@ -23,6 +23,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -72,8 +73,12 @@ def read_record(data: bytes, offset: int = 0) -> tuple[int | None, np.ndarray, i
     return key if has_key else None, np.frombuffer(payload[_KEY.size:], f"<u{width}"), end
 
 
+@lru_cache(maxsize=1)
 def piece_encoder(tokenizer_json: str) -> TextEncoder:
-    """Encodes texts with a ``tokenizers`` definition; special tokens in a text are plain text."""
+    """Encodes texts with a ``tokenizers`` definition; special tokens in a text are plain text.
+
+    A worker process keeps it, so its next tasks find the pieces already worked out.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -98,13 +103,11 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, key:
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
-    built = {}
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not built:
-            built[0] = piece_encoder(shared.value)
+        encoder = piece_encoder(shared.value)
         for part in small_batches(batches):
-            ids = built[0]([t or "" for t in part.column(1).to_pylist()])
+            ids = encoder([t or "" for t in part.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([pa.array(
                 [pack_record(k, np.frombuffer(x + end, "<u4"))
                  for k, x in zip(part.column(0).to_pylist(), ids)], pa.binary())], ["frame"])
