@@ -9,7 +9,7 @@ from different bands must meet.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,22 +41,24 @@ def _t(spark, base_dir, name) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 
-def latest_documents(docs: DataFrame) -> DataFrame:
-    """Each band's document with the greatest ``fetched_at``.
+def latest_documents(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` (by default all) of each band's document with the greatest ``fetched_at``.
+
+    Only the named columns are read and shuffled; a job names all it needs in
+    one call, so that they come from one document.
 
     A max over a struct led by ``fetched_at`` picks the newest document
     deterministically (the rest of the struct breaks ties) and aggregates
     on the map side, so a band fetched very often costs no extra shuffle.
     """
-    payload = [c for c in DOC_COLUMNS if c not in ("band_id", "fetched_at")]
-    best = F.max(F.struct("fetched_at", *payload)).alias("_doc")
-    return (docs.groupBy("band_id").agg(best)
-            .select("band_id", *[F.col(f"_doc.{c}").alias(c) for c in payload],
-                    F.col("_doc.fetched_at").alias("fetched_at")))
+    wanted = columns or [c for c in DOC_COLUMNS if c not in ("band_id", "fetched_at")]
+    best = docs.groupBy("band_id").agg(F.max(F.struct("fetched_at", *wanted)).alias("_doc"))
+    found = best.select("band_id", "_doc.*")
+    return found.select("band_id", *found.columns[2:], "fetched_at")
 
 
-def band_docs_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_documents(_t(spark, base_dir, "band_docs"))
+def band_docs_latest(spark: SparkSession, base_dir: str, *columns: str | Column) -> DataFrame:
+    return latest_documents(_t(spark, base_dir, "band_docs"), *columns)
 
 
 def load_band_docs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +87,7 @@ def member_entries(latest: DataFrame) -> DataFrame:
 
 def clean_member_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member names with the disambiguation suffix (from the first ' (') removed."""
-    entries = member_entries(band_docs_latest(spark, base_dir))
+    entries = member_entries(band_docs_latest(spark, base_dir, "members"))
     return entries.withColumn("clean_name", cut_suffix("name"))
 
 
@@ -106,7 +108,7 @@ def person_band_counts(entries: DataFrame) -> DataFrame:
 
 def member_other_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each band member also plays in another band."""
-    entries = member_entries(band_docs_latest(spark, base_dir))
+    entries = member_entries(band_docs_latest(spark, base_dir, "members"))
     pairs = entries.select("band_id", "person_id").distinct()
     counts = person_band_counts(entries)
     return (pairs.join(counts, "person_id", "left")
@@ -150,7 +152,8 @@ def band_profiles(latest: DataFrame) -> DataFrame:
 def build_band_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one profile per documented band and return it."""
     run = new_run_dir(spark, "build_band_profiles", out_dir)
-    profiles = band_profiles(band_docs_latest(spark, base_dir))
+    profiles = band_profiles(
+        band_docs_latest(spark, base_dir, "band_name", "place_of_origin", "members"))
     return stage(profiles, f"{run}/band_profiles")
 
 
@@ -173,7 +176,7 @@ FROM l LEFT JOIN p ON p.band_id = l.band_id
 
 def any_member_matches(spark: SparkSession, base_dir: str, text: str = "John") -> DataFrame:
     """Bands with a member whose name contains a text, case-sensitively."""
-    latest = band_docs_latest(spark, base_dir)
+    latest = band_docs_latest(spark, base_dir, "band_name", "members")
     return matching_bands(latest, text).select("band_id", "band_name")
 
 
@@ -198,7 +201,7 @@ def cascade_delete_bands(spark: SparkSession, base_dir: str, text: str = "John",
     one row per removed row.
     """
     run = new_run_dir(spark, "cascade_delete_bands", out_dir)
-    targets = matching_bands(band_docs_latest(spark, base_dir), text).select("band_id")
+    targets = matching_bands(band_docs_latest(spark, base_dir, "members"), text).select("band_id")
     targets = stage(targets, f"{run}/target_bands")
     artist, album = _t(spark, base_dir, "artist"), _t(spark, base_dir, "album")
     track, docs = _t(spark, base_dir, "track"), _t(spark, base_dir, "band_docs")
@@ -298,8 +301,9 @@ def tracklist_rows(latest: DataFrame) -> DataFrame:
 
 def popular_genres(spark: SparkSession, base_dir: str, min_releases: int = 7) -> DataFrame:
     """Genres attached to at least ``min_releases`` releases (each distinct element once)."""
-    rel = release_rows(band_docs_latest(spark, base_dir))
-    return (rel.select(F.explode(F.array_distinct("genres")).alias("genre"))
+    latest = band_docs_latest(spark, base_dir, F.col("releases.genres").alias("release_genres"))
+    return (latest.select(F.explode("release_genres").alias("genres"))
+            .select(F.explode(F.array_distinct("genres")).alias("genre"))
             .groupBy("genre").agg(F.count(F.lit(1)).alias("releases"))
             .where(F.col("releases") >= min_releases))
 
@@ -316,7 +320,7 @@ def genre_songs(spark: SparkSession, base_dir: str, genre: str = "Rock",
                 out_dir: str | None = None) -> DataFrame:
     """Write, as its own table, the tracklist songs of releases tagged with a genre."""
     run = new_run_dir(spark, "genre_songs", out_dir)
-    latest = band_docs_latest(spark, base_dir)
+    latest = band_docs_latest(spark, base_dir, "releases")
     tagged = latest.select("band_id", F.explode("releases").alias("r")).where(
         F.coalesce(F.array_contains("r.genres", genre), F.lit(False)))
     songs = tagged.select("band_id", F.col("r.release_id").alias("release_id"),
@@ -342,7 +346,7 @@ def album_average_length(spark: SparkSession, base_dir: str, genre: str = "Jazz"
     The sum and count of parseable lengths are folded inside each release's
     tracklist array, so no explode or shuffle is needed.
     """
-    rel = release_rows(band_docs_latest(spark, base_dir)).where(
+    rel = release_rows(band_docs_latest(spark, base_dir, "releases")).where(
         F.coalesce(F.array_contains("genres", genre), F.lit(False)))
     secs = F.filter(F.transform(F.coalesce("tracklist", F.array()),
                                 lambda t: duration_seconds(t["duration"]).cast("bigint")),
@@ -375,7 +379,7 @@ def timed_tracks(latest: DataFrame) -> DataFrame:
 
 def extreme_songs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The longest and the shortest known, non-zero song length; ties to the lowest ids."""
-    t = timed_tracks(band_docs_latest(spark, base_dir)).where(
+    t = timed_tracks(band_docs_latest(spark, base_dir, "releases")).where(
         F.col("seconds").isNotNull() & (F.col("seconds") != 0))
     longest = F.max(F.struct(F.col("seconds"), -F.col("release_id"), -F.col("track_no"),
                              -F.col("band_id"), F.col("title"), F.col("band_id"),
@@ -410,7 +414,7 @@ def explode_tracklists(spark: SparkSession, base_dir: str, seed: int = 0,
                        out_dir: str | None = None) -> DataFrame:
     """Song rows from every release tracklist, with new dense ids, seconds and a random price."""
     run = new_run_dir(spark, "explode_tracklists", out_dir)
-    t = timed_tracks(band_docs_latest(spark, base_dir))
+    t = timed_tracks(band_docs_latest(spark, base_dir, "releases"))
     keyed = with_hashed_ids(t, "song_id", ["band_id", "release_id", "track_no"])
     songs = keyed.select("song_id", "band_id", "release_id", "track_no", "title",
                          F.col("seconds").cast("int").alias("seconds"),
@@ -420,7 +424,7 @@ def explode_tracklists(spark: SparkSession, base_dir: str, seed: int = 0,
 
 def albums_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each member name (as written), the summed album counts of the bands it plays in."""
-    latest = band_docs_latest(spark, base_dir)
+    latest = band_docs_latest(spark, base_dir, "band_name", "members")
     counts = _t(spark, base_dir, "album").groupBy(F.col("artist_id").alias("band_id")).agg(
         F.count(F.lit(1)).alias("_n"))
     names = latest.select("band_id", F.explode(
@@ -455,7 +459,7 @@ def draw_releases(spark: SparkSession, base_dir: str, n: int = 15, seed: int = 0
     however large the document table is.
     """
     run = new_run_dir(spark, "draw_releases", out_dir)
-    latest = band_docs_latest(spark, base_dir)
+    latest = band_docs_latest(spark, base_dir, "releases")
     # Any dense numbering makes the draws uniform; hash buckets need no global sort.
     numbered = with_hashed_ids(latest.select("band_id"), "_no", ["band_id"])
     bands = latest.select(F.count(F.lit(1))).scalar()
@@ -464,19 +468,20 @@ def draw_releases(spark: SparkSession, base_dir: str, n: int = 15, seed: int = 0
     drawn = draws.join(numbered, "_no").select("draw", "band_id")
     masters = (latest.join(drawn.select("band_id").distinct(), "band_id", "left_semi")
                .select("band_id", F.posexplode("releases").alias("pos", "r"))
-               .where(F.coalesce(F.col("r.is_master"), F.lit(False)))
+               .where(F.col("r.is_master") & F.col("r.release_id").isNotNull())
                .groupBy("band_id", F.col("r.release_id").alias("release_id"))
-               .agg(F.min("pos").alias("pos")))
-    first_masters = top_n_per_group(masters, ["band_id"], [F.col("pos")], n).drop("_rank")
-    cands = (drawn.join(first_masters, "band_id", "left")
+               .agg(F.min(F.struct("pos", "r.title", "r.genres")).alias("first"))
+               .select("band_id", "release_id", "first.*"))
+    first_masters = stage(top_n_per_group(masters, ["band_id"], [F.col("pos")], n).drop("_rank"),
+                          f"{run}/candidate_releases")
+    cands = (drawn.join(first_masters, "band_id")
              .select("draw", "band_id", "release_id", "pos").withColumn("_g", F.lit(0)))
 
     def resolve(pdf):
         # Walk the draws in order; each takes its band's first master not yet taken.
         taken_ids, out = set(), []
-        known = pdf.dropna(subset=["release_id"])
-        firsts = {b: g.sort_values("pos")["release_id"].astype("int64").tolist()
-                  for b, g in known.groupby("band_id")}
+        firsts = {b: g.sort_values("pos")["release_id"].tolist()
+                  for b, g in pdf.groupby("band_id")}
         for draw, band in pdf[["draw", "band_id"]].drop_duplicates().sort_values("draw").itertuples(
                 index=False):
             for rid in firsts.get(band, []):
@@ -487,11 +492,7 @@ def draw_releases(spark: SparkSession, base_dir: str, n: int = 15, seed: int = 0
         return pd.DataFrame(out, columns=["draw", "band_id", "release_id"])
 
     taken = cands.groupBy("_g").applyInPandas(resolve, _DRAW_SCHEMA)
-    info = (latest.select("band_id", F.explode("releases").alias("r"))
-            .select("band_id", F.col("r.release_id").alias("release_id"),
-                    F.col("r.title").alias("title"), F.col("r.genres").alias("genres"))
-            .dropDuplicates(["band_id", "release_id"]))
-    result = taken.join(info, ["band_id", "release_id"], "left").select(
+    result = taken.join(first_masters, ["band_id", "release_id"]).select(
         "draw", "band_id", "release_id", "title", "genres")
     result = stage(result, f"{run}/drawn_releases")
     album = _t(spark, base_dir, "album")

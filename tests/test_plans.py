@@ -34,3 +34,13 @@ def test_filters_reach_the_scan(spark, sf001):
     df = read_table(spark, sf001, "invoice").where(_before_year(2010)).select("invoice_id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(invoice_date" in plan and "ReadSchema: struct<invoice_id:bigint,invoice_date" in plan
+
+
+@pytest.mark.parametrize("name,unread", [
+    ("any_member_matches", "releases"), ("clean_member_name", "releases"),
+    ("member_other_bands", "releases"), ("albums_per_person", "releases"),
+    ("popular_genres", "tracklist")])
+def test_band_documents_are_read_in_part(spark, sf001, name, unread):
+    plan = getattr(documents, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "band_docs" in line]
+    assert schemas and not [line for line in schemas if unread in line], plan
