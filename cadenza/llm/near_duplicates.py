@@ -9,6 +9,12 @@ other: the text that shares most sketches corpus-wide (the original that copies
 were made from) and one drawn by hash, another in each bucket. A bucket
 of any size thus yields at most two pairs per text.
 
+A bucket whose texts do not all end up in one class may hide more links, say
+between copies in a bucket that a common passage filled with unlike texts. The texts of
+such buckets are searched exactly: each text's windows are put in order of how
+many texts have them, rarest first, and two texts at the threshold must share one
+near the front of both lists.
+
 Candidates are verified on their whole texts: a banded alignment counts the windows
 that match with little displacement; where that does not settle it, say after
 a paragraph moved, all windows are compared as sets. Texts at or above the
@@ -25,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.inputs import free_name, read_corpus_table, small_batches, stage_step
@@ -124,11 +130,15 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
             .mapInArrow(describe, "key long, text_id long, sketches array<long>, words binary"))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts (``a`` < ``b``) that share a sketch, each text with its buckets' leaders."""
+def _shared_sketches(texts: DataFrame) -> DataFrame:
+    """The texts of every sketch that several texts have, with their number ``n``."""
     rows = texts.select("text_id", F.explode("sketches").alias("sketch")).distinct()
     shared = rows.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = stage_step(rows.join(shared, "sketch"), "sketch-members")
+    return rows.join(shared, "sketch")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of texts (``a`` < ``b``) that share a sketch, each text with its buckets' leaders."""
     weight = members.groupBy("text_id").agg(F.sum("n").alias("weight"))
     leaders = (members.join(weight, "text_id").groupBy("sketch").agg(
         F.max(F.struct("weight", "text_id"))["text_id"].alias("central"),
@@ -140,6 +150,74 @@ def _candidates(texts: DataFrame) -> DataFrame:
                         F.greatest("text_id", "leader").alias("b")).distinct()
 
 
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts, with their class's ``label``, of the buckets that hold several classes.
+
+    In a bucket of up to three texts the leaders leave no pair out.
+    """
+    large = (members.filter("n > 3").join(labels, "text_id", "left")
+             .select("sketch", "text_id", F.coalesce("label", "text_id").alias("label")))
+    mixed = (large.groupBy("sketch").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+             .filter("least < most").select("sketch"))
+    return large.join(mixed, "sketch").select("text_id", "label").distinct()
+
+
+def _front_windows(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text's rarest windows among those that other texts have too.
+
+    ``place`` counts the text's rarer windows and ``size`` all its different ones. A text
+    at the threshold with another has a shared window at a place of at most
+    ``(1 - threshold) * size``.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(batches, most_bytes=1_000_000):
+            found = [np.unique(windows(np.frombuffer(w, "<u4").astype(np.uint64)))
+                     for w in part.column(2).to_pylist()]
+            sizes = np.array([len(f) for f in found])
+            rows = pa.array(np.repeat(np.arange(len(found)), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(rows), part.column(1).take(rows),
+                 pa.array(np.repeat(sizes, sizes).astype(np.int32)),
+                 pa.array(np.concatenate(found).view(np.int64))], ["text_id", "label", "size", "window"])
+
+    every = texts.select("text_id", "label", "words").mapInArrow(
+        split, "text_id long, label long, size int, window long")
+    shared = every.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    own = Window.partitionBy("text_id")
+    # Windows that no other text has are the rarest: they take the first places.
+    return (every.join(shared, "window")
+            .withColumn("place", F.col("size") - F.count(F.lit(1)).over(own)
+                        + F.row_number().over(own.orderBy("n", "window")) - 1)
+            .filter(F.col("place") <= (1 - threshold) * F.col("size") + 1e-6)
+            .select("text_id", "label", "size", "window", "place"))
+
+
+def _exact_candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different classes that may be similar enough by their rarest windows.
+
+    If the first window that two texts share has places ``i`` and ``j``, they share at most
+    ``min(size_i - i, size_j - j)``. So at least one of the two has it at a place of at most
+    ``(1 - threshold) / (1 + threshold) * size``. Only such texts seek partners.
+    """
+    front = stage_step(_front_windows(texts, threshold).withColumn(
+        "seeks", F.col("place") <= (1 - threshold) / (1 + threshold) * F.col("size") + 1e-6), "front-windows")
+    classes = front.groupBy("window", "label").agg(F.count(F.lit(1)).alias("n"), F.max("seeks").alias("seeks"))
+    met = (classes.groupBy("window").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
+                                         F.count(F.lit(1)).alias("classes"), F.max("seeks").alias("seeks"))
+           .filter("classes > 1 and seeks").select("window", "main"))
+    rows = stage_step(front.join(met, "window"), "met-windows")
+    other = rows.select("window", *[F.col(c).alias(f"{c}_2") for c in ("text_id", "label", "size", "place", "main")])
+    # Texts of a window's largest class never meet each other, however many they are.
+    pairs = (rows.filter("seeks and label != main").join(other, "window")
+             .unionByName(rows.filter("seeks and label = main").join(other.filter("label_2 != main_2"), "window")))
+    least = threshold / (1 + threshold) * (F.col("size") + F.col("size_2")) - 1e-6
+    return (pairs.filter((F.col("label") != F.col("label_2")) & (F.col("size") - F.col("place") >= least)
+                         & (F.col("size_2") - F.col("place_2") >= least))
+            .select(F.least("text_id", "text_id_2").alias("a"), F.greatest("text_id", "text_id_2").alias("b"))
+            .distinct())
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
 
@@ -185,9 +263,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                            threshold: float = SIMILARITY) -> DataFrame:
     """Every row's key with ``class_id``, the least key of its class, and ``class_size``."""
     texts = stage_step(_describe(docs, key, text), "text-sketches")
-    links = stage_step(_verified(stage_step(_candidates(texts), "sketch-pairs"), texts, threshold),
+    members = stage_step(_shared_sketches(texts), "sketch-members")
+    links = stage_step(_verified(stage_step(_candidates(members), "sketch-pairs"), texts, threshold),
                        "duplicate-links")
     labels = connected(links).toDF("text_id", "label")
+    unsettled = (texts.join(_unsettled(members, labels), "text_id")
+                 .groupBy("text_id", "label").agg(F.first("words").alias("words")))
+    unsettled = stage_step(unsettled, "unsettled-texts")
+    more = stage_step(_verified(stage_step(_exact_candidates(unsettled, threshold), "window-pairs"),
+                                unsettled, threshold), "further-links")
+    if not more.isEmpty():
+        labels = connected(links.union(more)).toDF("text_id", "label")
     rows = (texts.select("key", "text_id").join(labels, "text_id", "left")
             .select("key", F.coalesce("label", "text_id").alias("label")))
     classes = rows.groupBy("label").agg(F.min("key").alias("class_id"),

@@ -68,6 +68,24 @@ def test_near_duplicate_classes_equal_exact_similarity(spark, odd_texts):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(want)
 
 
+def test_copies_are_found_among_texts_around_one_long_passage(spark):
+    rng = random.Random(3)
+    passage, texts = [f"p{i}" for i in range(150)], []
+    for group in range(300):
+        own = [f"g{group}w{i}" for i in range(50)]
+        for copy in "ab":  # two copies of an absent original: 80-82% alike, others at most 60%
+            edited = list(own)
+            for at in rng.sample(range(5, 45, 6), 2):
+                edited[at] = f"{copy}{at}"
+            texts.append(" ".join(passage + edited))
+    pairs = [[{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts[i:i + 2])]
+             for i in range(0, len(texts), 2)]
+    assert all(len(a & b) >= 0.8 * len(a | b) for a, b in pairs)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: (i // 2 * 2, 2) for i in range(len(texts))}
+
+
 def test_moved_paragraphs_are_still_duplicates():
     words = np.random.default_rng(0).integers(0, 2**32, 3000).astype(np.uint64)
     assert near_duplicates.similar(words, np.concatenate((words[1500:], words[:1500])))
