@@ -1,90 +1,102 @@
 """Interleaving sources so that every stretch of the output meets target weights.
 
-Each source is cut into blocks of documents. With weight ``w`` its ``j``-th
-block (from 0) may start at slot ``floor(j / w)`` and must be placed before
-slot ``ceil((j + 1) / w)``. Filling each slot with the released block whose
-deadline comes first (earliest deadline first) keeps every source within one
+Each source is cut into blocks of documents. At constant weights ``w`` that add up to
+one, the ``j``-th block (from 0) of a source may start at slot ``floor(j / w)`` and must
+be placed before slot ``ceil((j + 1) / w)``. Filling each slot with the released block
+whose deadline comes first (earliest deadline first) keeps every source within one
 block of its exact share at every slot: a Pfair schedule.
 
-Weights are rounded to whole slots of a fixed period, so the schedule of one
-period repeats and any block's slot follows from its number by arithmetic:
-only the period is laid out on the driver, never the blocks. When a source
-runs out, a new phase starts with the weights of the rest scaled up. Every
-document appears once; the bound holds within each phase.
+When a source runs out, the others share its slots by their weights, and the releases
+and deadlines of all later blocks follow that. They are computed in whole numbers from
+the exact weights, so no rounding adds up, however long the table is.
+
+Whether a block is placed depends on all blocks before it, so one task lays out the
+blocks one after another. It holds one block of each source at a time and never sees
+documents; numbering and placing the documents is spread over all tasks.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping
+from fractions import Fraction
+from itertools import accumulate, chain, islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.inputs import free_name, read_corpus_table
+from cadenza.llm.inputs import free_name, read_corpus_table, stage_step
 
-PERIOD = 1000
 MAX_SOURCES = 200
 _REST = "(other sources)"
-
-
-def whole_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots per period for each source: at least one, adding up to the period."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    spare = period - sum(slots.values())
-    order = sorted(exact, key=lambda s: (slots[s] - exact[s], s), reverse=spare < 0)
-    while spare:
-        for s in order:
-            if spare and (spare > 0 or slots[s] > 1):
-                slots[s] += 1 if spare > 0 else -1
-                spare -= 1 if spare > 0 else -1
-    return slots
-
-
-def schedule_period(slots: Mapping[str, int]) -> dict[str, list[int]]:
-    """Earliest-deadline-first slots of each source within one period."""
-    period = sum(slots.values())
-    waiting = [(0, s, 0) for s in sorted(slots)]
-    ready, places = [], {s: [] for s in slots}
-    heapq.heapify(waiting)
-    for slot in range(period):
+_SCHEDULE = {"label": pa.string(), "block": pa.int64(), "slot": pa.int64(),
+             "release": pa.int64(), "deadline": pa.int64()}
+
+
+def _interleave(blocks: Mapping[str, int], weights: Mapping[str, Fraction],
+                start: int) -> Iterator[tuple[str, int, int, int, int]]:
+    """Rows (source, block, slot, release, deadline) in slot order, from slot ``start``."""
+    whole = lcm(*(w.denominator for w in weights.values()))
+    share = {s: int(weights[s] * whole) for s in blocks}
+    # Sources in the order in which they run out, if each advances by its share per round.
+    ending = sorted(blocks, key=lambda s: (Fraction(blocks[s], share[s]), s))
+    ends = [blocks[s] / share[s] for s in ending]
+    used = [0, *accumulate(blocks[s] for s in ending)]
+    active = [*accumulate((-share[s] for s in ending), initial=sum(share.values()))]
+
+    def slots_until(s: str, j: int) -> tuple[int, int]:
+        """The slots all sources fill until ``s`` has had ``j`` blocks, rounded down and up."""
+        k = bisect_right(ends, j / share[s])
+        while k and blocks[ending[k - 1]] * share[s] > j * share[ending[k - 1]]:
+            k -= 1
+        while k < len(ends) and blocks[ending[k]] * share[s] <= j * share[ending[k]]:
+            k += 1
+        full, part = divmod(used[k] * share[s] + j * active[k], share[s])
+        return start + full, start + full + (part > 0)
+
+    waiting, ready = [(start, s, 0) for s in sorted(blocks)], []
+    for slot in range(start, start + used[-1]):
         while waiting and waiting[0][0] <= slot:
-            _, s, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * period // slots[s]), s, j))
-        _, s, j = heapq.heappop(ready)
-        places[s].append(slot)
-        if j + 1 < slots[s]:
-            heapq.heappush(waiting, ((j + 1) * period // slots[s], s, j + 1))
-    return places
+            release, s, j = heapq.heappop(waiting)
+            following, deadline = slots_until(s, j + 1)
+            heapq.heappush(ready, (deadline, s, j, release, following))
+        deadline, s, j, release, following = heapq.heappop(ready)
+        yield s, j, slot, release, deadline
+        if j + 1 < blocks[s]:
+            heapq.heappush(waiting, (following, s, j + 1))
 
 
-def plan_phases(blocks: Mapping[str, int], weights: Mapping[str, float],
-                period: int = PERIOD) -> list[tuple]:
-    """Rows (source, first block, first slot, slots per period, places) for all phases.
+def schedule_blocks(blocks: Mapping[str, int], weights: Mapping[str, float] | None = None,
+                    ) -> Iterable[tuple[str, int, int, int, int]]:
+    """Rows (source, block, slot, release, deadline) for all blocks of all sources.
 
-    Sources with no positive weight follow, in equal shares, once all
-    weighted ones are used up.
+    Without ``weights`` all sources count equally. Sources with no positive weight
+    follow, in equal shares, once all weighted ones are used up.
     """
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done, start, rows = dict.fromkeys(left, 0), 0, []
-    while left:
-        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict.fromkeys(left, 1.0)
-        slots = whole_shares(active, period)
-        places = schedule_period(slots)
-        for s in active:
-            rows.append((s, done[s], start, slots[s], places[s]))
-        last = {s: (left[s] - 1) // slots[s] * period + places[s][(left[s] - 1) % slots[s]]
-                for s in active}
-        length = min(last.values()) + 1
-        for s in active:
-            used = length // period * slots[s] + sum(p < length % period for p in places[s])
-            done[s] += used
-            left[s] -= used
-        start += length
-        left = {s: n for s, n in left.items() if n > 0}
-    return rows
+    # A float stands for the decimal number it is written as: 0.3 is three tenths.
+    exact = {s: Fraction(str(weights.get(s, 0))) if weights is not None else Fraction(1) for s in blocks}
+    first = {s: n for s, n in blocks.items() if exact[s] > 0}
+    rest = {s: n for s, n in blocks.items() if exact[s] <= 0}
+    return chain(_interleave(first, {s: exact[s] for s in first}, 0),
+                 _interleave(rest, dict.fromkeys(rest, Fraction(1)), sum(first.values())))
+
+
+def _schedule(sizes: DataFrame, weights: Mapping[str, float] | None, block_docs: int) -> DataFrame:
+    """The schedule as a table, from each source's ``label`` and number ``n`` of documents."""
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = {s: -(-n // block_docs) for batch in batches
+                  for s, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())}
+        rows = iter(schedule_blocks(blocks, weights))
+        while part := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(zip(*part), _SCHEDULE.values())], list(_SCHEDULE))
+
+    return stage_step(sizes.select("label", "n").repartition(1).mapInArrow(
+        lay_out, "label string, block long, slot long, release long, deadline long"), "mixture-schedule")
 
 
 def _number_in_group(df: DataFrame, buckets: int) -> DataFrame:
@@ -106,16 +118,15 @@ def _number_in_group(df: DataFrame, buckets: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
                 weights: Mapping[str, float] | None = None, block_docs: int = 16,
-                seed: int = 0, period: int = PERIOD) -> DataFrame:
+                seed: int = 0) -> DataFrame:
     """Every row of ``docs`` with a struct ``mixture`` that gives its place.
 
     Its fields are ``source``, ``block``, ``slot``, ``seat`` (place within
     the block), ``release`` and ``deadline``; sorting by slot and seat yields
     the mixture. Within a source, rows are shuffled by a seeded hash.
     ``weights`` maps sources to target shares; without it all count equally.
-    A NULL source is a source of its own. At most ``MAX_SOURCES`` sources are
-    scheduled one by one (the weighted or the largest ones); any others form one
-    common source, so the schedule stays small however many there are.
+    A NULL source is a source of its own, named ``(none)``. At most ``MAX_SOURCES`` sources are
+    scheduled one by one (the weighted or the largest ones); any others form one common source.
     """
     spark = docs.sparkSession
     mixture = free_name(docs, "mixture")
@@ -130,33 +141,16 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
         raise ValueError(f"at most {MAX_SOURCES} sources can have a weight of their own")
     else:
         top = sizes.filter(F.col("label").isin(list(weights)))
-    counted = {r["label"]: r["n"] for r in top.collect()}
-    rest = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] - sum(counted.values())
-    blocks = {s: -(-n // block_docs) for s, n in counted.items()} | {_REST: -(-rest // block_docs)}
-    shares = dict(weights) if weights is not None else dict.fromkeys(blocks, 1.0)
-    phases = spark.createDataFrame(
-        plan_phases(blocks, shares, period),
-        "label string, first_block long, first_slot long, per_period long, places array<int>")
-    # One row per scheduled source, at most MAX_SOURCES + 1 of them.
-    plans = phases.groupBy("label").agg(F.sort_array(F.collect_list(F.struct(
-        "first_block", "first_slot", "per_period", "places"))).alias("phases"))
-    known = F.when(F.col("label").isin(list(counted)), F.col("label")).otherwise(F.lit(_REST))
-    numbered = _number_in_group(named.withColumn("label", known),
-                                4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    own = F.col("label").isin([r["label"] for r in top.collect()])
+    named = named.withColumn("label", F.when(own, F.col("label")).otherwise(F.lit(_REST)))
+    sizes = named.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    numbered = _number_in_group(named, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = (numbered.withColumn("block", F.floor(F.col("number") / block_docs))
-              .join(F.broadcast(plans), "label")
-              .withColumn("phase", F.element_at(F.filter(
-                  "phases", lambda p: p["first_block"] <= F.col("block")), -1)))
-    p, n = F.col("phase"), F.col("phase.per_period")
-    j = F.col("block") - p["first_block"]
-    turn = F.floor(j / n)
-    slot = (p["first_slot"] + turn * period
-            + F.element_at(p["places"], (j - turn * n + 1).cast("int")))
+              .join(_schedule(sizes, weights, block_docs), ["label", "block"]))
     return placed.select("row.*", F.struct(
-        F.col("label").alias("source"), "block", slot.alias("slot"),
+        F.col("label").alias("source"), "block", "slot",
         (F.col("number") - F.col("block") * block_docs).alias("seat"),
-        (p["first_slot"] + F.floor(j * period / n)).alias("release"),
-        (p["first_slot"] + F.ceil((j + 1) * period / n)).alias("deadline")).alias(mixture))
+        "release", "deadline").alias(mixture))
 
 
 def in_mixture_order(docs: DataFrame, **options) -> DataFrame:

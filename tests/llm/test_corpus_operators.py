@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -107,6 +109,18 @@ def test_mixture_stays_within_one_block(spark):
         assert all(abs(counts[s] - w * slot) < 1 for s, w in weights.items())
 
 
+@pytest.mark.parametrize("weights", [
+    {"a": Fraction(1, 3), "b": Fraction(1, 3), "c": Fraction(1, 3)},
+    {"a": 1 / 3, "b": 2 / 3 - 0.0001, "c": 0.0001}, {"a": 0.7, "b": 0.2, "c": 0.1}])
+def test_shares_stay_exact_over_long_schedules(weights):
+    counts, total = Counter(), sum(weights.values())
+    blocks = {s: int(w * 60_000) + 1 for s, w in weights.items()}
+    for source, block, slot, release, deadline in islice(source_mixing.schedule_blocks(blocks, weights), 60_000):
+        assert block == counts[source] and release <= slot < deadline
+        counts[source] += 1
+        assert all(abs(counts[s] - w / total * (slot + 1)) < 1 + 1e-9 for s, w in weights.items())
+
+
 def test_mixture_keeps_odd_rows_and_their_columns(odd_docs):
     mixed = source_mixing.in_mixture_order(odd_docs)
     assert mixed.columns == odd_docs.columns
