@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.inputs import free_name, read_corpus_table, stage_step
 
-MAX_SOURCES = 200
-_REST = "(other sources)"
 _SCHEDULE = {"label": pa.string(), "block": pa.int64(), "slot": pa.int64(),
              "release": pa.int64(), "deadline": pa.int64()}
 
@@ -125,8 +123,7 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
     the block), ``release`` and ``deadline``; sorting by slot and seat yields
     the mixture. Within a source, rows are shuffled by a seeded hash.
     ``weights`` maps sources to target shares; without it all count equally.
-    A NULL source is a source of its own, named ``(none)``. At most ``MAX_SOURCES`` sources are
-    scheduled one by one (the weighted or the largest ones); any others form one common source.
+    A NULL source is a source of its own, named ``(none)``.
     """
     spark = docs.sparkSession
     mixture = free_name(docs, "mixture")
@@ -135,15 +132,6 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
         F.coalesce(docs[source].cast("string"), F.lit("(none)")).alias("label"),
         F.xxhash64(F.lit(seed), docs[key], docs[source]).alias("spread"))
     sizes = named.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    if weights is None:
-        top = sizes.orderBy(F.desc("n"), "label").limit(MAX_SOURCES)
-    elif len(weights) > MAX_SOURCES:
-        raise ValueError(f"at most {MAX_SOURCES} sources can have a weight of their own")
-    else:
-        top = sizes.filter(F.col("label").isin(list(weights)))
-    own = F.col("label").isin([r["label"] for r in top.collect()])
-    named = named.withColumn("label", F.when(own, F.col("label")).otherwise(F.lit(_REST)))
-    sizes = named.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     numbered = _number_in_group(named, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = (numbered.withColumn("block", F.floor(F.col("number") / block_docs))
               .join(_schedule(sizes, weights, block_docs), ["label", "block"]))

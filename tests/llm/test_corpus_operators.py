@@ -102,7 +102,7 @@ def test_mixture_stays_within_one_block(spark):
     assert len(got) == len(rows) and len({(m.slot, m.seat) for m in got}) == len(rows)
     assert all(m.release <= m.slot < m.deadline for m in got)
     order = [m.source for m in sorted(got, key=lambda m: m.slot) if m.seat == 0]
-    assert order[-1] == "(other sources)"
+    assert order[-1] == "c"
     counts = Counter()
     for slot, source in enumerate(order[:200], 1):
         counts[source] += 1
@@ -121,6 +121,18 @@ def test_shares_stay_exact_over_long_schedules(weights):
         assert all(abs(counts[s] - w / total * (slot + 1)) < 1 + 1e-9 for s, w in weights.items())
 
 
+def test_each_of_many_sources_has_its_own_share(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('site', id % 600) as source")
+    weights = {f"site{i}": 1 + i % 2 for i in range(600)}
+    for given in (None, weights):
+        got = [r.mixture for r in source_mixing.mix_sources(docs, weights=given, block_docs=1).collect()]
+        assert sorted(m.slot for m in got) == list(range(3000))
+        assert len({m.source for m in got}) == 600
+        assert all(m.release <= m.slot < m.deadline for m in got)
+        if given is None:
+            assert len({m.source for m in got if m.slot < 600}) == 600
+
+
 def test_mixture_keeps_odd_rows_and_their_columns(odd_docs):
     mixed = source_mixing.in_mixture_order(odd_docs)
     assert mixed.columns == odd_docs.columns
