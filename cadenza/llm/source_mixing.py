@@ -141,15 +141,20 @@ def mix_sources(docs: DataFrame, source: str = "source", key: str = "doc_id",
         "release", "deadline").alias(mixture))
 
 
-def in_mixture_order(docs: DataFrame, **options) -> DataFrame:
-    """All rows of ``docs`` with their own columns, sorted into the mixture.
+def sort_by_place(mixed: DataFrame, place: str) -> DataFrame:
+    """Rows sorted by the struct ``place`` that ``mix_sources`` added.
 
-    Written out, the files follow one another in mixture order.
+    Written out, the files follow one another in mixture order by name. A later
+    scan may take them in another order; the column then restores it.
     """
+    order = [F.col(f"`{place}`.slot"), F.col(f"`{place}`.seat")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def in_mixture_order(docs: DataFrame, **options) -> DataFrame:
+    """All rows of ``docs`` with their own columns, sorted into the mixture."""
     mixed = mix_sources(docs, **options)
-    place = mixed.columns[-1]
-    order = [F.col(f"{place}.slot"), F.col(f"{place}.seat")]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop(place)
+    return sort_by_place(mixed, mixed.columns[-1]).drop(mixed.columns[-1])
 
 
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw documents to token ids: the corpus operators in the order a training set needs.
 
 Each stage takes all rows its predecessor kept and returns documents again; the
-last one adds their token ids. ``run`` writes every stage to the session's shared
+last two add their place in the mixture and their token ids. ``run`` writes every stage to the session's shared
 folder and continues from the written copy, so a stage that fails starts again from
 files, not from the raw table.
 """
@@ -30,13 +30,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which all sources progress at equal shares."""
-    return source_mixing.in_mixture_order(docs)
+    """Add the place of each document in an order in which all sources progress at equal shares."""
+    return source_mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's token ids."""
-    return byte_pairs.encode_documents(docs, byte_pairs.vocabulary_path())
+    """Add each text's token ids and sort the documents by their place in the mixture.
+
+    Files are not read back in the order they were written in, so the rows are sorted here
+    and keep their place as a column.
+    """
+    ordered = source_mixing.sort_by_place(docs, docs.columns[-1])
+    return byte_pairs.encode_documents(ordered, byte_pairs.vocabulary_path())
 
 
 STAGES = [

@@ -194,3 +194,19 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.text for r in out) == sorted(clean)
     assert all(r.token_ids for r in out)
+
+
+def test_pipeline_result_is_in_mixture_order(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(5)
+    # The files are split by source, so their sizes differ and none follows the mixture.
+    rows = [(i, " ".join(f"word{rng.randrange(99999)}" for _ in range(80 if i % 3 else 900)), f"s{min(i % 7, 2)}")
+            for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    mixed.repartition(5, "source").write.parquet(f"{tmp_path}/mixed")
+    corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").write.parquet(f"{tmp_path}/out")
+    files = sorted(tmp_path.glob("out/*.parquet"))
+    found = [(r.mixture.slot, r.mixture.seat) for f in files for r in spark.read.parquet(str(f)).collect()]
+    assert len(found) == len(set(found)) == len(rows) and found == sorted(found)
