@@ -151,7 +151,7 @@ def _candidates(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts, with their class's ``label``, of the buckets that hold several classes.
+    """The texts of the buckets that hold several classes.
 
     In a bucket of up to three texts the leaders leave no pair out.
     """
@@ -159,7 +159,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
              .select("sketch", "text_id", F.coalesce("label", "text_id").alias("label")))
     mixed = (large.groupBy("sketch").agg(F.min("label").alias("least"), F.max("label").alias("most"))
              .filter("least < most").select("sketch"))
-    return large.join(mixed, "sketch").select("text_id", "label").distinct()
+    return large.join(mixed, "sketch").select("text_id").distinct()
 
 
 def _front_windows(texts: DataFrame, threshold: float) -> DataFrame:
@@ -167,22 +167,22 @@ def _front_windows(texts: DataFrame, threshold: float) -> DataFrame:
 
     ``place`` counts the text's rarer windows and ``size`` all its different ones. A text
     at the threshold with another has a shared window at a place of at most
-    ``(1 - threshold) * size``.
+    ``(1 - threshold) * size``; ``seeks`` marks those that must look for partners.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(batches, most_bytes=1_000_000):
             found = [np.unique(windows(np.frombuffer(w, "<u4").astype(np.uint64)))
-                     for w in part.column(2).to_pylist()]
+                     for w in part.column(1).to_pylist()]
             sizes = np.array([len(f) for f in found])
             rows = pa.array(np.repeat(np.arange(len(found)), sizes))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(rows), part.column(1).take(rows),
+                [part.column(0).take(rows),
                  pa.array(np.repeat(sizes, sizes).astype(np.int32)),
-                 pa.array(np.concatenate(found).view(np.int64))], ["text_id", "label", "size", "window"])
+                 pa.array(np.concatenate(found).view(np.int64))], ["text_id", "size", "window"])
 
-    every = texts.select("text_id", "label", "words").mapInArrow(
-        split, "text_id long, label long, size int, window long")
+    every = texts.select("text_id", "words").mapInArrow(
+        split, "text_id long, size int, window long")
     shared = every.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     own = Window.partitionBy("text_id")
     # Windows that no other text has are the rarest: they take the first places.
@@ -190,23 +190,41 @@ def _front_windows(texts: DataFrame, threshold: float) -> DataFrame:
             .withColumn("place", F.col("size") - F.count(F.lit(1)).over(own)
                         + F.row_number().over(own.orderBy("n", "window")) - 1)
             .filter(F.col("place") <= (1 - threshold) * F.col("size") + 1e-6)
-            .select("text_id", "label", "size", "window", "place"))
+            .withColumn("seeks", F.col("place") <= (1 - threshold) / (1 + threshold) * F.col("size") + 1e-6)
+            .select("text_id", "size", "window", "place", "seeks"))
 
 
-def _exact_candidates(texts: DataFrame, threshold: float) -> DataFrame:
+def _met_windows(front: DataFrame, labels: DataFrame) -> DataFrame:
+    """The front windows that texts of several classes share, with the window's largest class ``main``."""
+    rows = (front.join(labels, "text_id", "left")
+            .select(*front.columns, F.coalesce("label", "text_id").alias("label")))
+    classes = rows.groupBy("window", "label").agg(F.count(F.lit(1)).alias("n"), F.max("seeks").alias("seeks"))
+    met = (classes.groupBy("window").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
+                                         F.count(F.lit(1)).alias("classes"), F.max("seeks").alias("seeks"))
+           .filter("classes > 1 and seeks").select("window", "main"))
+    return stage_step(rows.join(met, "window"), "met-windows")
+
+
+def _drawn_pairs(rows: DataFrame) -> DataFrame:
+    """Each text with a few drawn texts of its windows' largest classes, others in each window.
+
+    They join most texts to a large class before all of its texts have to be tried.
+    """
+    drawn = (rows.filter("label = main").groupBy("window")
+             .agg(F.array(*[F.min(F.struct(F.xxhash64("text_id", "window", F.lit(i)), "text_id"))["text_id"]
+                            for i in range(4)]).alias("drawn")))
+    return (rows.filter("label != main").join(drawn, "window")
+            .select("text_id", F.explode("drawn").alias("other"))
+            .select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct())
+
+
+def _exact_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     """Pairs of texts of different classes that may be similar enough by their rarest windows.
 
     If the first window that two texts share has places ``i`` and ``j``, they share at most
     ``min(size_i - i, size_j - j)``. So at least one of the two has it at a place of at most
     ``(1 - threshold) / (1 + threshold) * size``. Only such texts seek partners.
     """
-    front = stage_step(_front_windows(texts, threshold).withColumn(
-        "seeks", F.col("place") <= (1 - threshold) / (1 + threshold) * F.col("size") + 1e-6), "front-windows")
-    classes = front.groupBy("window", "label").agg(F.count(F.lit(1)).alias("n"), F.max("seeks").alias("seeks"))
-    met = (classes.groupBy("window").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
-                                         F.count(F.lit(1)).alias("classes"), F.max("seeks").alias("seeks"))
-           .filter("classes > 1 and seeks").select("window", "main"))
-    rows = stage_step(front.join(met, "window"), "met-windows")
     other = rows.select("window", *[F.col(c).alias(f"{c}_2") for c in ("text_id", "label", "size", "place", "main")])
     # Texts of a window's largest class never meet each other, however many they are.
     pairs = (rows.filter("seeks and label != main").join(other, "window")
@@ -231,7 +249,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     words = stage_step(texts.select("text_id", "words").join(needed, "text_id", "left_semi")
                        .groupBy("text_id").agg(F.first("words").alias("words")), "candidate-words")
-    both = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+    # Pairs take little room but much work: a fixed number of tasks keeps them apart.
+    spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    both = (spread.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
             .select("a", "b", "words_a", "words_b"))
     return both.mapInArrow(verify, "a long, b long")
 
@@ -267,13 +287,15 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     links = stage_step(_verified(stage_step(_candidates(members), "sketch-pairs"), texts, threshold),
                        "duplicate-links")
     labels = connected(links).toDF("text_id", "label")
-    unsettled = (texts.join(_unsettled(members, labels), "text_id")
-                 .groupBy("text_id", "label").agg(F.first("words").alias("words")))
-    unsettled = stage_step(unsettled, "unsettled-texts")
-    more = stage_step(_verified(stage_step(_exact_candidates(unsettled, threshold), "window-pairs"),
-                                unsettled, threshold), "further-links")
-    if not more.isEmpty():
-        labels = connected(links.union(more)).toDF("text_id", "label")
+    unsettled = stage_step(texts.join(_unsettled(members, labels), "text_id").groupBy("text_id")
+                           .agg(F.first("words").alias("words")), "unsettled-texts")
+    front = stage_step(_front_windows(unsettled, threshold), "front-windows")
+    for search in (_drawn_pairs, lambda rows: _exact_pairs(rows, threshold)):
+        pairs = stage_step(search(_met_windows(front, labels)), "window-pairs")
+        more = stage_step(_verified(pairs, unsettled, threshold), "further-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = connected(links).toDF("text_id", "label")
     rows = (texts.select("key", "text_id").join(labels, "text_id", "left")
             .select("key", F.coalesce("label", "text_id").alias("label")))
     classes = rows.groupBy("label").agg(F.min("key").alias("class_id"),
