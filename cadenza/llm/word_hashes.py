@@ -60,13 +60,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin and end among them."""
+def hash_words(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin and end among them.
+
+    ``gaps`` tells for each of the 256 bytes if it separates words.
+    """
     data, bounds = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_GAP[data]
+    inside[1:-1] = ~gaps[data]
     starts = np.flatnonzero(inside[1:-1] & ~inside[:-2])
     ends = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
     cuts = bounds[1:-1]
