@@ -20,13 +20,14 @@ rarest fragments. So copies that drifted too far apart fall out without being pa
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.inputs import read_corpus_table, small_batches, stage_step
@@ -37,6 +38,8 @@ WORDS = 3
 PERCENT = 90
 #: Most shingles of a text that are compared at once.
 PIECE = 4096
+#: Numbers of 64 bits that sum up a set for a first comparison.
+MARKS = 8
 _PLACES = mix(np.arange(201, 201 + WORDS, dtype=np.uint64)) | np.uint64(1)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -55,7 +58,9 @@ class SizeClasses:
     """Classes of set sizes such that similar sets lie in the same or in neighbouring ones."""
 
     def __init__(self, percent: int):
-        self.percent, self.starts = percent, [1]
+        if not 70 <= percent <= 100:
+            raise ValueError("less similar sets differ in too many shingles to agree on a whole fragment")
+        self.percent, self.starts, self._cuts = percent, [1], {}
 
     def of(self, size: int) -> int:
         while self.starts[-1] <= size:
@@ -67,6 +72,18 @@ class SizeClasses:
         largest = self.starts[number + 1] - 1
         return (largest + largest * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
 
+    def cut(self, number: int) -> tuple[int, int]:
+        """Into how many fragments this class is cut, and how many of them may be empty."""
+        if number not in self._cuts:
+            spare = 0
+            while True:
+                count = self.differences(number) + 1 + spare
+                if count * math.exp(-self.starts[number] / count) <= 0.9 * spare + 0.5:  # as many are to be expected
+                    break
+                spare += 1 + spare // 8
+            self._cuts[number] = count, spare
+        return self._cuts[number]
+
 
 @cache
 def _classes(percent: int) -> SizeClasses:
@@ -89,10 +106,10 @@ def signatures(found: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     classes, out = _classes(percent), []
     own = classes.of(len(found))
     for number in range(max(0, own - 1), own + 1):
-        most = classes.differences(number)
-        spare, order, turn = most // 500, found, 0
-        while most:
-            count = most + 1 + spare
+        if not classes.differences(number):
+            continue
+        (count, spare), order, turn = classes.cut(number), found, 0
+        while True:
             of, hashes = _fragments(order, count)
             out.append(mix(hashes + np.uint64(number << 20 | turn)))
             if count - len(of) <= spare:
@@ -217,6 +234,24 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return large.join(mixed, "fragment").select("set_id", "size", "label").distinct()
 
 
+def _odd_marks(sets: DataFrame) -> DataFrame:
+    """Per set a row of bits (``odd_0`` ...), each telling if an odd number of its shingles fall there.
+
+    Two sets differ in at least as many shingles as they do in bits.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(batches):
+            bits = [np.bincount((shingles(w) & np.uint64(64 * MARKS - 1)).astype(int), minlength=64 * MARKS) % 2
+                    for w in _packed_words(part.column(1))]
+            marks = np.packbits(np.array(bits, np.uint8).reshape(-1, 64 * MARKS), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, marks.T.copy())],
+                                             ["set_id", *(f"odd_{i}" for i in range(MARKS))])
+
+    return sets.select("set_id", "words").mapInArrow(
+        mark, "set_id long, " + ", ".join(f"odd_{i} long" for i in range(MARKS)))
+
+
 def _rare_fragments(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest fine fragments, as many as may differ from a partner's and one more.
 
@@ -265,12 +300,15 @@ def _remaining_pairs(rare: DataFrame, percent: int) -> DataFrame:
     met = (classes.groupBy("fragment").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
                                            F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes"))
     rows = stage_step(rare.join(met, "fragment"), "rare-fragments")
-    other = rows.select("fragment", "main", *[F.col(c).alias(f"{c}_2") for c in ("set_id", "size", "label", "place")])
+    marks = [f"odd_{i}" for i in range(MARKS)]
+    other = rows.select("fragment", "main",
+                        *[F.col(c).alias(f"{c}_2") for c in ("set_id", "size", "label", "place", *marks)])
     # Sets of a fragment's largest class never meet each other, however many they are.
     pairs = rows.where("label != main").join(other, ["fragment", "main"])
     differ = (F.col("size") + F.col("size_2")) * (100 - percent) / (100 + percent) + 1e-6
+    odd = reduce(Column.__add__, [F.bit_count(F.col(m).bitwiseXOR(F.col(f"{m}_2"))) for m in marks])
     first = F.col("set_id") < F.col("set_id_2")
-    return (pairs.where((F.col("label") != F.col("label_2")) & (F.greatest("place", "place_2") <= differ)
+    return (pairs.where((F.col("label") != F.col("label_2")) & (F.greatest("place", "place_2") <= differ) & (odd <= differ)
                         & (F.abs(F.col("size") - F.col("size_2")) <= differ))
             .select(F.least("set_id", "set_id_2").alias("a"), F.greatest("set_id", "set_id_2").alias("b"),
                     F.when(first, F.col("size")).otherwise(F.col("size_2")).alias("size_a"),
@@ -285,15 +323,19 @@ def shingle_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     without words, NULL included, link with nothing and keep their own key.
     """
     texts = stage_step(_describe(docs, key, text, percent), "shingle-signatures")
-    fragments = texts.select("set_id", "size", F.explode("signatures").alias("fragment")).distinct()
+    # Copies become one before their signatures are dealt out.
+    unique = texts.groupBy("set_id").agg(F.first("size").alias("size"), F.first("signatures").alias("signatures"))
+    fragments = unique.select("set_id", "size", F.explode(F.array_distinct("signatures")).alias("fragment"))
     shared = fragments.groupBy("fragment").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stage_step(fragments.join(shared, "fragment"), "fragment-members")
     sets = stage_step(_sets(docs, text, members.select("set_id").distinct()), "candidate-sets")
     links = stage_step(_similar(stage_step(_star_pairs(members), "star-pairs"), sets, percent), "shingle-links")
     labels = connected(links).toDF("set_id", "label")
     unsettled = stage_step(_unsettled(members, labels), "unsettled-sets")
-    rare = _rare_fragments(sets.join(unsettled.select("set_id"), "set_id", "left_semi"), percent)
-    pairs = stage_step(_remaining_pairs(rare.join(unsettled, "set_id"), percent), "remaining-pairs")
+    open_sets = stage_step(sets.join(unsettled, "set_id", "left_semi"), "open-sets")
+    known = unsettled.join(_odd_marks(open_sets), "set_id")
+    pairs = stage_step(_remaining_pairs(_rare_fragments(open_sets, percent).join(known, "set_id"), percent),
+                       "remaining-pairs")
     more = stage_step(_similar(pairs, sets, percent), "further-links")
     if not more.isEmpty():
         labels = connected(links.union(more)).toDF("set_id", "label")
