@@ -19,7 +19,7 @@ from cadenza.operators.edits import get_or_create, resolved_ids
 from cadenza.operators.joins import lookup_flag
 from cadenza.operators.keys import next_id_base, with_dense_ids, with_hashed_ids
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import read_back, stage, write_tables
+from cadenza.sources.sinks import extend_tables, read_back, stage, write_tables
 from cadenza.sources.tables import read_table
 
 
@@ -118,11 +118,18 @@ def new_artist_rows(feed: DataFrame, artist: DataFrame) -> DataFrame:
     return numbered.select("artist_id", F.col("_first.spelling").alias("name"))
 
 
-def append_new_artists(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the feed's new artist names to the artist table and return them."""
+def append_new_artists(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       target_dir: str | None = None) -> DataFrame:
+    """Append the feed's new artist names to the artist table and return them.
+
+    The rows go to the ``artist`` table in ``target_dir``; without one, the old and new rows
+    are written as a new table.
+    """
     run = new_run_dir(spark, "append_new_artists", out_dir)
-    rows = new_artist_rows(_t(spark, base_dir, "song_feed"), _t(spark, base_dir, "artist"))
-    return stage(rows, f"{run}/artist_appended")
+    artist = _t(spark, base_dir, "artist")
+    rows = stage(new_artist_rows(_t(spark, base_dir, "song_feed"), artist), f"{run}/artist_appended")
+    extend_tables({"artist": (artist, rows)}, run, target_dir)
+    return rows
 
 
 APPEND_NEW_ARTISTS_SQL = """
@@ -188,7 +195,7 @@ def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre:
         name_key("album_name") == F.col("_lkey")).drop("_lkey")
     gen_ids = resolved_ids(gen_known, gen_new, "genre_id")
     with_genre = with_album.join(gen_ids.withColumnRenamed("_key", "_gkey"),
-                                 name_key("genre_name") == F.col("_gkey"), "left").drop("_gkey")
+                                 F.lower(blank_to_null("genre_name")) == F.col("_gkey"), "left").drop("_gkey")
     ms = F.try_multiply(F.col("seconds").cast("bigint"), F.lit(1000)).try_cast("int")
     tracks = with_hashed_ids(with_genre, "track_id", ["submission_id"],
                              start=next_id_base(track, "track_id"))
@@ -207,12 +214,13 @@ def plan_add_songs(feed: DataFrame, artist: DataFrame, album: DataFrame, genre:
     }
 
 
-def add_songs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def add_songs(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+              target_dir: str | None = None) -> DataFrame:
     """Ingest valid submissions as new tracks, creating missing artists, albums and genres.
 
-    Writes the quarantine (with a reason per row), the rows appended to
-    artist, album and genre, and the appended track rows; returns one row
-    per valid submission with its new track.
+    The new rows are appended to the tables ``artist``, ``album``, ``genre`` and ``track`` in ``target_dir``;
+    without one, the old and new rows are written as new tables. Also writes the quarantine
+    (with a reason per row). Returns one row per valid submission with its new track.
     """
     run = new_run_dir(spark, "add_songs", out_dir)
 
@@ -227,8 +235,8 @@ def add_songs(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
                             ("song_feed", "artist", "album", "genre", "track")),
                           stage=keep_step, stage_all=keep_steps)
     tracks = stage(plan["new_tracks"], f"{run}/new_tracks")
-    outputs = {n: (plan[n], f"{run}/{n}") for n in
-               ("quarantine", "artist_appended", "album_appended", "genre_appended")}
-    outputs["track_appended"] = (tracks.drop("submission_id", "artist_id"), f"{run}/track_appended")
-    write_tables(outputs)
+    new = {n: plan[f"{n}_appended"] for n in ("artist", "album", "genre")}
+    new["track"] = tracks.drop("submission_id", "artist_id")
+    extend_tables({n: (_t(spark, base_dir, n), rows) for n, rows in new.items()}, run, target_dir,
+                  {"quarantine": (plan["quarantine"], f"{run}/quarantine")})
     return tracks

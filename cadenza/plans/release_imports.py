@@ -12,7 +12,7 @@ from cadenza.operators.sampling import random_cents
 from cadenza.plans.documents import latest_documents
 from cadenza.plans.feed import DUCK_SECONDS
 from cadenza.session import new_run_dir
-from cadenza.sources.sinks import append_table, stage, write_tables
+from cadenza.sources.sinks import extend_tables, stage
 from cadenza.sources.tables import read_table
 
 
@@ -33,13 +33,13 @@ def missing_releases(docs: DataFrame, artist: DataFrame, album: DataFrame) -> Da
             .select("artist_id", "_key", F.trim("_r.title").alias("title"), "_r.release_id", "_r.tracklist"))
 
 
-def import_missing_releases(spark: SparkSession, base_dir: str, seed: int = 0,
-                            out_dir: str | None = None) -> DataFrame:
+def import_missing_releases(spark: SparkSession, base_dir: str, seed: int = 0, out_dir: str | None = None,
+                            target_dir: str | None = None) -> DataFrame:
     """Add documented master releases that the store lacks, each with the songs of its tracklist.
 
-    Writes ``album`` and ``track`` with their old and new rows, and ``songs_left_out``: tracklist entries
-    without a title or a length above 0. Returns the created albums. Run again on the
-    written tables, it finds nothing to add.
+    The new rows are appended to ``album`` and ``track`` in ``target_dir``; without one, the old and new
+    rows are written as new tables. Also writes ``songs_left_out``: tracklist entries without a title or a length
+    above 0. Returns the created albums. Run again on the extended tables, it finds nothing to add.
     """
     run = new_run_dir(spark, "import_missing_releases", out_dir)
     docs, artist, album, track = (read_table(spark, base_dir, n) for n in ("band_docs", "artist", "album", "track"))
@@ -55,10 +55,8 @@ def import_missing_releases(spark: SparkSession, base_dir: str, seed: int = 0,
     milliseconds = F.try_multiply(F.col("seconds").cast("long"), F.lit(1000)).try_cast("int")
     rows = songs.select("track_id", "name", "album_id", milliseconds.alias("milliseconds"),
                         random_cents(seed, ["track_id"]).alias("unit_price"))
-    write_tables({
-        "album": (append_table(album, new.select("album_id", "title", "artist_id")), f"{run}/album.parquet"),
-        "track": (append_table(track, rows), f"{run}/track.parquet"),
-        "songs_left_out": (entries.where(~fits), f"{run}/songs_left_out")})
+    extend_tables({"album": (album, new.select("album_id", "title", "artist_id")), "track": (track, rows)},
+                  run, target_dir, {"songs_left_out": (entries.where(~fits), f"{run}/songs_left_out")})
     lengths = songs.groupBy("album_id").agg(F.count(F.lit(1)).alias("tracks"), F.sum("seconds").alias("seconds"))
     return (new.join(lengths, "album_id", "left")
             .select("album_id", "artist_id", "title", "release_id", F.coalesce("tracks", F.lit(0)).alias("tracks"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.sources.tables import table_path
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast to a declared schema; columns the frame lacks become NULL."""
@@ -39,12 +41,6 @@ def append_table(target: DataFrame, rows: DataFrame) -> DataFrame:
     return target.unionByName(conform(rows, target.schema))
 
 
-def append_files(rows: DataFrame, path: str) -> str:
-    """Append rows to an existing table folder."""
-    rows.write.mode("append").parquet(path)
-    return path
-
-
 def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -68,6 +64,24 @@ def write_tables(frames: dict[str, tuple[DataFrame, str]], max_parallel: int = 8
         return {name: f.result() for name, f in futures.items()}
 
 
+def extend_tables(frames: dict[str, tuple[DataFrame, DataFrame]], new_dir: str, target_dir: str | None = None,
+                  others: dict[str, tuple[DataFrame, str]] | None = None) -> None:
+    """Add rows to tables, each given as the table and its new rows.
+
+    With ``target_dir`` the rows become new files of the tables there, which must be folders and
+    hold the same rows as those given. Otherwise whole new tables are written to ``new_dir``. The new
+    rows should be written already: they must not be worked out again from a table that grows.
+    ``others`` are tables to write beside them.
+    """
+    if target_dir is None:
+        write_tables({**{n: (append_table(old, rows), table_path(new_dir, n)) for n, (old, rows) in frames.items()},
+                      **(others or {})})
+        return
+    write_tables(others or {})
+    for name, (old, rows) in frames.items():
+        conform(rows, old.schema).write.mode("append").parquet(table_path(target_dir, name))
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write a step's result once and continue from the written copy.
 

@@ -64,6 +64,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "band_docs": _schema(("band_id", L), ("band_name", S), ("place_of_origin", S),
                          ("members", T.ArrayType(_MEMBER)), ("releases", T.ArrayType(_RELEASE)),
                          ("fetched_at", TS)),
+    "album_change": _schema(("change_id", L), ("album_id", L), ("title", S), ("artist_id", L), ("changed_at", TS)),
+    "artist_import": _schema(("import_id", L), ("name", S), ("shop", S)),
 }
 
 # The tables that make up the dataset, in the order reports list them.

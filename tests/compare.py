@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from cadenza.sources.tables import DATASET_TABLES, table_path
+from cadenza.sources.tables import SCHEMAS, table_path
 
 
 def duck(base_dir: str):
     con = duckdb.connect()
-    for name in DATASET_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(base_dir, name)}')")
     return con
 

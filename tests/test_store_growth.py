@@ -3,12 +3,14 @@
 import glob
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from cadenza.operators.hierarchy import totals_below
-from cadenza.plans import baskets, release_imports, sales_teams, store_repairs
-from cadenza.sources.tables import read_table, table_path
+from cadenza.plans import baskets, feed, release_imports, sales_teams, store_repairs
+from cadenza.sources.tables import SCHEMAS, read_table, table_path
 from compare import assert_same, duck
 
 
@@ -102,3 +104,34 @@ def test_teams_in_circles_and_long_chains(spark, tmp_path):
 
         got = {r.id: r.worth for r in totals_below(nodes, ["worth"], keep).collect()}
         assert got == {i: sum(teams[i] & chosen.keys()) for i in chosen}
+
+
+@pytest.mark.parametrize("existing", [False, True])
+def test_feed_rows_join_the_old_ones_in_one_table(spark, sf001, tmp_path, existing):
+    tables = ("artist", "album", "genre", "track")
+    old = {n: read_table(spark, sf001, n) for n in tables}
+    target = None
+    if existing:  # append to tables that are there already
+        target = f"{tmp_path}/store"
+        for name, df in old.items():
+            df.write.parquet(table_path(target, name))
+    songs = feed.add_songs(spark, sf001, out_dir=str(tmp_path), target_dir=target)
+    now = {n: read_table(spark, target or run_folder(tmp_path, "add_songs"), n) for n in tables}
+    assert all(df.exceptAll(now[n]).isEmpty() for n, df in old.items())
+    assert now["track"].count() == old["track"].count() + songs.count()
+    for name in ("artist", "album", "genre"):  # every song finds its rows, no id is given twice
+        assert songs.where(f"{name}_id is not null").join(now[name], f"{name}_id", "left_anti").isEmpty()
+        assert now[name].count() == now[name].select(f"{name}_id").distinct().count() > old[name].count()
+    new = feed.append_new_artists(spark, sf001, out_dir=str(tmp_path), target_dir=target)
+    now = read_table(spark, target or run_folder(tmp_path, "append_new_artists"), "artist")
+    assert new.exceptAll(now).isEmpty() and old["artist"].exceptAll(now).isEmpty()
+
+
+def test_a_blank_genre_is_no_genre(spark, tmp_path):
+    rows = {"genre": [(1, "  "), (2, "Rock")], "artist": [], "album": [], "track": [],
+            "song_feed": [(i, "A", "B", "C", g, "200", "AAC", Decimal("1"), datetime(2020, 1, 1), datetime(2020, 1, 2))
+                          for i, g in enumerate([" ", "", None, " rock"])]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    songs = feed.add_songs(spark, str(tmp_path), out_dir=str(tmp_path))
+    assert {r.submission_id: r.genre_id for r in songs.collect()} == {0: None, 1: None, 2: None, 3: 2}
