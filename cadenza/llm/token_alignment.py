@@ -15,6 +15,7 @@ has no tokens.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -255,14 +256,23 @@ def document_alignment(spark: SparkSession, base_dir: str, tokenizer_path: str |
     """How each document's tokens line up, and how usual its links are in all documents."""
     folder = os.environ.get("TOKENIZER_DIR", "")
     paths = tokenizer_path or os.path.join(folder, BYTE_TOKENIZER), piece_path or os.path.join(folder, PIECE_MODEL)
-    docs = read_corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    groups = F.col("alignment.groups")
-    # Written once: every later step sees the same row numbers, whatever ids the documents have.
-    aligned = stage_step(align_tokens(docs, *paths).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "alignment.a_ids", "alignment.b_ids",
-        F.when(groups == "", 0).otherwise(F.length(groups) - F.length(F.replace(groups, F.lit(";"))) + 1)
-        .cast("long").alias("n_groups"),
-        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")), "aligned-tokens")
+    shared = spark.sparkContext.broadcast(_load(*paths))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(*shared.value)
+        for part in small_batches(batches, most_bytes=2_000_000):
+            a, b, groups = zip(*aligner(part.column(1).to_pylist()))
+            numbers = pa.array([g.count(";") + 1 if g else 0 for g in groups], pa.int64())
+            digests = pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string())
+            yield pa.RecordBatch.from_arrays([part.column(0), _id_lists(a), _id_lists(b), numbers, digests],
+                                             ["doc_id", "a_ids", "b_ids", "n_groups", "groups_sha256"])
+
+    # Digests are taken where the groups are made. The rows are written once, so every later step sees the
+    # same row numbers, whatever ids the documents have.
+    aligned = stage_step(
+        read_corpus_table(spark, base_dir, "documents").select("doc_id", "text").mapInArrow(
+            digest, "doc_id long, a_ids array<int>, b_ids array<int>, n_groups long, groups_sha256 string")
+        .withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
     scores = score_links(aligned, "row", Aligner(*_load(*paths)).lengths)
     n_a, n_b = F.size("a_ids").cast("long"), F.size("b_ids").cast("long")
     return (aligned.select("row", "doc_id", n_a.alias("n_a"), n_b.alias("n_b"), "n_groups",
