@@ -25,7 +25,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,24 +178,40 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, piece_path: str, text: st
     return docs.mapInArrow(align, T.StructType([*docs.schema.fields, T.StructField(out, kind)]))
 
 
-def _links(a_ids: pa.ListArray, b_ids: pa.ListArray, lengths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def pack_ids(ids: pa.ListArray) -> pa.Array:
+    """Lists of ids as bytes, two for each id: half as large on the way to and from the workers."""
+    ends = 2 * ids.offsets.to_numpy().astype(np.int32)
+    values = ids.values.to_numpy()
+    if len(values) and values.max() > 0xFFFF:
+        raise ValueError("links are counted for vocabularies of up to 65,536 ids")
+    values = values.astype("<u2")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of packed lists in a row, and where each list ends."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 2
+    data = column.buffers()[2]
+    ids = np.frombuffer(data, "<u2", count=ends[-1])[ends[0]:] if data is not None and ends[-1] else np.zeros(0, "<u2")
+    return ids, ends[1:] - ends[0]
+
+
+def _links(a_ids: pa.Array, b_ids: pa.Array, lengths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Every link as one number (A's id, then B's in the lower half), and where each text's links end.
 
     Both sides cover the same bytes, so each stretch between two neighbouring ends is one link.
     """
-    ids = [x.flatten().to_numpy() for x in (a_ids, b_ids)]
-    ends = [np.cumsum(length[i]) for length, i in zip(lengths, ids)]
+    (own_a, last), (own_b, _) = map(_unpacked, (a_ids, b_ids))
+    ends = [np.cumsum(length[i]) for length, i in zip(lengths, (own_a, own_b))]
     stops = np.union1d(*ends)
-    a, b = (i[np.searchsorted(e, stops)].astype(np.int64) for i, e in zip(ids, ends))
-    last = np.cumsum(pc.fill_null(pc.list_value_length(a_ids), 0).to_numpy())
-    bytes_before = np.append(0, ends[0])[last]
-    return a << 32 | b, np.searchsorted(stops, bytes_before, side="right")
+    a, b = (i[np.searchsorted(e, stops)].astype(np.int64) for i, e in zip((own_a, own_b), ends))
+    return a << 32 | b, np.searchsorted(stops, np.append(0, ends[0])[last], side="right")
 
 
 def count_links(aligned: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
     """How often each A id and B id are linked in all texts, and if that is B's highest number.
 
-    ``aligned`` holds ``a_ids`` and ``b_ids``. The kinds of links are bounded by the vocabularies;
+    ``aligned`` holds ``a_ids`` and ``b_ids``, packed. The kinds of links are bounded by the vocabularies;
     a task adds up its own and hands them on whenever it holds many.
     """
 
@@ -264,17 +279,17 @@ def document_alignment(spark: SparkSession, base_dir: str, tokenizer_path: str |
             a, b, groups = zip(*aligner(part.column(1).to_pylist()))
             numbers = pa.array([g.count(";") + 1 if g else 0 for g in groups], pa.int64())
             digests = pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string())
-            yield pa.RecordBatch.from_arrays([part.column(0), _id_lists(a), _id_lists(b), numbers, digests],
+            yield pa.RecordBatch.from_arrays([part.column(0), pack_ids(_id_lists(a)), pack_ids(_id_lists(b)), numbers, digests],
                                              ["doc_id", "a_ids", "b_ids", "n_groups", "groups_sha256"])
 
     # Digests are taken where the groups are made. The rows are written once, so every later step sees the
     # same row numbers, whatever ids the documents have.
     aligned = stage_step(
         read_corpus_table(spark, base_dir, "documents").select("doc_id", "text").mapInArrow(
-            digest, "doc_id long, a_ids array<int>, b_ids array<int>, n_groups long, groups_sha256 string")
+            digest, "doc_id long, a_ids binary, b_ids binary, n_groups long, groups_sha256 string")
         .withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
     scores = score_links(aligned, "row", Aligner(*_load(*paths)).lengths)
-    n_a, n_b = F.size("a_ids").cast("long"), F.size("b_ids").cast("long")
+    n_a, n_b = ((F.octet_length(c) / 2).cast("long") for c in ("a_ids", "b_ids"))
     return (aligned.select("row", "doc_id", n_a.alias("n_a"), n_b.alias("n_b"), "n_groups",
                            (n_a + n_b - F.col("n_groups")).alias("n_links"), "groups_sha256")
             .join(scores, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
