@@ -1,46 +1,54 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Word pairs are counted over the whole training part of the corpus. Each
-counted pair enters a Bloom filter once per power of two its count reaches,
-so asking for levels 1, 2, 3 ... until one is missing gives the count
-rounded down to a power of two. The filter, the most frequent words and how much of
-each word's followers the filter knows are broadcast; all three have a fixed upper
-size. On a corpus with more pairs than fit, only the most frequent count
-levels enter.
+Word pairs are counted over the whole training part of the corpus, and every
+counted pair enters the filter: once per power of two its count reaches. Asking
+for levels 1, 2, 3 ... until one is missing thus gives the count rounded down to a
+power of two. The filter grows with the corpus. It is cut into segments by
+the pairs' hashes and broadcast in parts of at most ``FILTER_BYTES``, each of which takes
+one pass over the texts. A token's pair lies in exactly one part, so a text's
+score is the sum over all passes.
 
-A word's probability mixes what the filter says about its pair with the
-exact frequency of the word alone:
+With c(v, w) as the filter gives it, a word follows another with probability
 
-    p(w | v) = max(c(v, w) - D, 0) / c(v) + rest(v) * (c(w) + 1) / (N + V + 1)
+    p(w | v) = PAIR_SHARE * c(v, w) / (c(v) + 1)           if the pair is known,
+               (1 - PAIR_SHARE) * (c(w) + 1) / (N + V + 1)  otherwise.
 
-``rest(v)`` is the share that the first term leaves, so each word's followers add up to
-one (but for the filter's rare false hits). Counts of the frequent words
-are looked up on the workers, those of all others by a join, so every word's own
-count is exact.
+The two lines add up to at most one over all words, but for the filter's rare false hits.
+Counts of single words are exact: those of the most frequent words are broadcast, a
+list of fixed size, and the others are joined. Their logarithms are plain
+terms of the score, so it does not matter which way a word's count arrives.
 
 Letters A-Z count as lower case; each text ends with an end mark, which is
-a token and also precedes the first word. A NULL text is empty.
+a token and also precedes the first word. A NULL text is empty. Without any training
+text nothing is known: the base score is 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.inputs import read_corpus_table, small_batches, stage_step
+from cadenza.llm.inputs import free_name, read_corpus_table, small_batches, stage_step
 from cadenza.llm.word_hashes import hash_words, mix
 
-MAX_WORDS = 1 << 18
-MAX_ENTRIES = 1 << 23
+FILTER_BYTES = 1 << 27
+LISTED_WORDS = 1 << 18
 BITS_PER_ENTRY = 16
-DISCOUNT = 0.75
+PAIR_SHARE = 0.6
+RESULTS = ["n_tokens", "n_known", "base_score", "score"]
 _PROBES = 4
-_SEGMENTS = 64
-_END = np.uint64(1)
+_SEGMENT_TOKENS = 1 << 20
+_LEAST_BITS = 1 << 13  # probes of one entry would often meet in a smaller segment
+_END = np.uint64(4)
+# The two lowest bits of a word's hash are free to say what its count is wanted for.
+_ROLE_BITS = 3
+_KNOWN_PAIR, _UNKNOWN_PAIR, _BEFORE_KNOWN_PAIR = 1, 2, 3
 
 
 class WordIndex:
@@ -66,16 +74,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with an end mark behind each text; the places of the marks."""
     words, bounds = hash_words(texts, fold_case=True)
     ends = bounds[1:] + np.arange(len(texts))
-    tokens = np.insert(words, bounds[1:], _END)
+    tokens = np.insert(words & ~np.uint64(_ROLE_BITS), bounds[1:], _END)
     return tokens, ends
 
 
-def _pairs(places: np.ndarray, ends: np.ndarray, end_mark: int) -> np.ndarray:
-    """The place before each token; the end mark precedes a text's first word."""
-    before = np.empty_like(places)
-    before[1:] = places[:-1]
-    before[np.concatenate(([0], ends[:-1] + 1))] = end_mark
-    return before
+def _before(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The token before each token; the end mark precedes a text's first word."""
+    return np.concatenate((tokens[ends[:1]], tokens[:-1]))
+
+
+def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + tokens)
 
 
 def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,13 +96,13 @@ def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return keys[heads], np.add.reduceat(totals, heads) if len(heads) else totals
 
 
-def _count(docs: DataFrame, keys_of) -> DataFrame:
-    """Count 64-bit keys over all texts, first within each task, then over the corpus."""
+def _task_counts(texts: DataFrame, keys_of) -> DataFrame:
+    """Counts of 64-bit keys (``key``, ``n``) within each task, to be added up over the corpus."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in small_batches(batches):
-            keys, n = np.unique(keys_of(part.column(0)), return_counts=True)
+            keys, n = np.unique(keys_of(*_tokens(part.column(0))), return_counts=True)
             held.append((keys, n))
             size += len(keys)
             if size > 4_000_000:  # about 64 MB: hand over what has gathered
@@ -102,7 +111,7 @@ def _count(docs: DataFrame, keys_of) -> DataFrame:
         if held:
             yield _count_batch(_merged(held))
 
-    return (docs.mapInArrow(local, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    return texts.mapInArrow(local, "key long, n long")
 
 
 def _count_batch(counts: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
@@ -115,82 +124,111 @@ def _level(n: Column) -> Column:
     return F.length(F.bin(n))
 
 
-def _bits_of(keys: np.ndarray, level: np.ndarray | int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The segment of each (pair, level) and its probes' bit numbers within the segment."""
-    h = mix(keys.view(np.uint64) * np.uint64(64) + np.asarray(level, np.uint64))
+def _probes(keys: np.ndarray, level: int, bits: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+    """The bit numbers, below ``bits``, that stand for each pair at a level."""
+    h = mix(keys + np.uint64(level))
     step = mix(h) | np.uint64(1)
-    probes = [(h + np.uint64(i) * step) & np.uint64(size - 1) for i in range(_PROBES)]
-    return h >> np.uint64(64 - _SEGMENTS.bit_length() + 1), np.array(probes)
-
-
-class PairModel:
-    """What the workers need to score texts; built by ``train``."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, known: np.ndarray,
-                 segments: np.ndarray, tokens: int, distinct: int):
-        self.words, self.counts, self.known = words, counts, known
-        self.segments, self.tokens, self.distinct = segments, tokens, distinct
-        self.index = WordIndex(words)
-        self.end_mark = int(self.index.find(np.array([_END]))[0])
-
-    def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        """Counts rounded down to a power of two, 0 for unknown pairs."""
+    for _ in range(_PROBES):
+        yield (h >> np.uint64(32)) * bits >> np.uint64(32)
+        h = h + step
+
+
+def _fill_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filter's segments from rows of (segment, key, level), each as large as its entries ask for."""
+    held = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches if batch.num_rows]
+    if not held:
+        return
+    segment, keys, levels = (np.concatenate(c) for c in zip(*held))
+    held.clear()
+    order = np.argsort(segment, kind="stable")
+    found, starts = np.unique(segment[order], return_index=True)
+    for s, rows in zip(found, np.split(order, starts[1:])):
+        key, level = keys[rows].view(np.uint64), levels[rows]
+        bits = np.zeros(max(_LEAST_BITS, ceil(int(level.sum()) * BITS_PER_ENTRY / 8) * 8), bool)
+        for n in range(1, int(level.max()) + 1):
+            key, level = key[level >= n], level[level >= n]
+            for at in _probes(key, n, np.uint64(len(bits))):
+                bits[at] = True
+        packed = np.packbits(bits, bitorder="little")
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([s], pa.int32()), pa.array([len(packed)], pa.int64()), pa.array([packed.tobytes()], pa.binary())],
+            ["segment", "size", "bits"])
+
+
+class FilterPart:
+    """The segments ``first`` to ``last`` - 1 of the filter, for look-ups on the workers."""
+
+    def __init__(self, segments: DataFrame, segment_bits: int, first: int, last: int):
+        self._shift, self._first, self._last = np.uint64(64 - segment_bits), first, last
+        here = segments.filter(F.col("segment").between(first, last - 1))
+        sizes = np.ones(last - first, np.int64)  # a segment without pairs is one empty byte
+        for r in here.select("segment", "size").collect():
+            sizes[r["segment"] - first] = r["size"]
+        self._starts = np.cumsum(sizes) - sizes
+        self._bits = sizes.astype(np.uint64) * np.uint64(8)
+        self._data = np.zeros(int(sizes.sum()), np.uint8)
+        for r in here.select("segment", "bits").toLocalIterator():
+            start = self._starts[r["segment"] - first]
+            self._data[start:start + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+
+    def covers(self, keys: np.ndarray) -> np.ndarray:
+        segment = keys >> self._shift
+        return (segment >= self._first) & (segment < self._last)
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """Counts of covered pairs rounded down to a power of two, 0 for unknown pairs."""
         out, live, level = np.zeros(len(keys)), np.arange(len(keys)), 1
-        size = self.segments.shape[1] * 8
         while len(live):
-            segment, probes = _bits_of(keys[live], level, size)
-            hits = np.ones(len(live), np.uint8)
-            for bits in probes:
-                byte = self.segments[segment, bits >> np.uint64(3)]
-                hits &= byte >> (bits & np.uint64(7)).astype(np.uint8)
-            live = live[hits & 1 == 1]
+            key = keys[live]
+            segment = (key >> self._shift).astype(np.int64) - self._first
+            start, hits = self._starts[segment], np.ones(len(live), np.uint8)
+            for at in _probes(key, level, self._bits[segment]):
+                byte = self._data[start + (at >> np.uint64(3)).astype(np.int64)]
+                hits &= byte >> (at & np.uint64(7)).astype(np.uint8)
+            live = live[hits == 1]
             out[live] = 2.0 ** (level - 1)
             level += 1
         return out
 
 
-def _collect(df: DataFrame, *columns: str) -> list[np.ndarray]:
-    table = df.select(*columns).toArrow()
-    return [table[c].to_numpy() for c in columns]
+@dataclass
+class PairModel:
+    """A trained model. Both tables lie in the shared folder; only ``listed`` is held in memory."""
+
+    words: DataFrame  # key, n: the count of every word
+    listed: tuple[np.ndarray, np.ndarray]  # the most frequent words' hashes, sorted, and their counts
+    tokens: int
+    distinct: int
+    segments: DataFrame  # segment, size, bits: the filter
+    segment_bits: int
+
+    def parts(self, filter_bytes: int) -> list[tuple[int, int]]:
+        """Ranges of segments that hold about ``filter_bytes`` each."""
+        size = self.segments.agg(F.sum("size")).first()[0] or 0
+        n = 1 << self.segment_bits
+        step = ceil(n / max(1, ceil(size / filter_bytes)))
+        return [(first, min(n, first + step)) for first in range(0, n, step)]
 
 
-def train(docs: DataFrame, text: str = "text", max_words: int = MAX_WORDS,
-          max_entries: int = MAX_ENTRIES) -> tuple[PairModel, DataFrame]:
-    """The model, and the table of all words' counts (``key``, ``n``) for exact look-ups."""
+def train(docs: DataFrame, text: str = "text", listed_words: int = LISTED_WORDS) -> PairModel:
+    """Count all words and word pairs of the texts and put every pair into the filter."""
     texts = docs.select(docs[text])
-    words = stage_step(_count(texts, lambda t: _tokens(t)[0]), "word-counts")
+    words = stage_step(_task_counts(texts, lambda tokens, ends: tokens).groupBy("key")
+                       .agg(F.sum("n").alias("n")), "word-counts")
     levels = words.groupBy(_level("n").alias("level")).agg(
         F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens")).collect()
     tokens, distinct = sum(r["tokens"] for r in levels), sum(r["words"] for r in levels)
-    least = _lowest_level({r["level"]: r["words"] for r in levels}, max_words - 1)
-    end_key = int(_END)
-    keys, counts = _collect(words.filter((_level("n") >= least) | (F.col("key") == end_key)), "key", "n")
+    least = _lowest_level({r["level"]: r["words"] for r in levels}, listed_words - 1)
+    listed = words.filter((_level("n") >= least) | (F.col("key") == int(_END))).toArrow()
+    keys, counts = (listed[c].to_numpy() for c in ("key", "n"))
     order = np.argsort(keys.view(np.uint64))
-    vocabulary, counts = keys.view(np.uint64)[order], counts[order]
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    built = {}
-
-    def pair_keys(batch: pa.Array) -> np.ndarray:
-        if not built:
-            built[0] = WordIndex(shared.value)
-        found, ends = _tokens(batch)
-        places = built[0].find(found)
-        before = _pairs(places, ends, int(built[0].find(np.array([_END]))[0]))
-        return (before << 32 | places)[(before >= 0) & (places >= 0)]
-
-    pairs = stage_step(_count(texts, pair_keys), "pair-counts")
-    entries = {r["level"]: r["level"] * r["pairs"] for r in
-               pairs.groupBy(_level("n").alias("level")).agg(F.count(F.lit(1)).alias("pairs")).collect()}
-    least = _lowest_level(entries, max_entries)
-    entered = pairs.filter(_level("n") >= least)
-    room = sum(n for level, n in entries.items() if level >= least) * BITS_PER_ENTRY // _SEGMENTS
-    segments = _build_filter(entered, max(64, 1 << max(0, room - 1).bit_length()))
-    share = F.pow(F.lit(2.0), _level("n") - 1) - DISCOUNT
-    first, known = _collect(entered.groupBy(F.shiftright("key", 32).alias("first"))
-                            .agg(F.sum(share).alias("known")), "first", "known")
-    by_word = np.zeros(len(vocabulary))
-    by_word[first] = known
-    return PairModel(vocabulary, counts, by_word, segments, tokens, distinct), words
+
+    segment_bits = max(6, (tokens // _SEGMENT_TOKENS).bit_length())
+    pairs = (_task_counts(texts, lambda tokens, ends: _pair_keys(_before(tokens, ends), tokens))
+             .withColumn("segment", F.shiftrightunsigned("key", 64 - segment_bits).cast("int"))
+             .repartition("segment").groupBy("segment", "key").agg(_level(F.sum("n")).alias("level")))
+    segments = stage_step(pairs.mapInArrow(_fill_segments, "segment int, size long, bits binary"), "pair-filter")
+    return PairModel(words, (keys.view(np.uint64)[order], counts[order]), tokens, distinct, segments, segment_bits)
 
 
 def _lowest_level(sizes: dict[int, int], room: int) -> int:
@@ -202,91 +240,83 @@ def _lowest_level(sizes: dict[int, int], room: int) -> int:
     return level
 
 
-def _build_filter(pairs: DataFrame, size: int) -> np.ndarray:
-    """Set every entry's bits, segment by segment, on the workers."""
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            levels = batch.column(1).to_numpy(zero_copy_only=False)
-            keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), levels)
-            level = np.arange(len(keys)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-            segment, _ = _bits_of(keys, level, size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(segment.astype(np.int32)), pa.array(keys), pa.array(level.astype(np.int32))],
-                ["segment", "key", "level"])
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled: dict[int, np.ndarray] = {}
-        for batch in batches:
-            segment, key, level = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            bits = _bits_of(key, level, size)[1]
-            for s in np.unique(segment).tolist():
-                filled.setdefault(s, np.zeros(size, bool))[bits[:, segment == s]] = True
-        for s, bits in filled.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([s], pa.int32()),
-                 pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())],
-                ["segment", "bits"])
-
-    rows = (pairs.select("key", _level("n").alias("level"))
-            .mapInArrow(entries, "segment int, key long, level int")
-            .repartition(_SEGMENTS, "segment").mapInArrow(fill, "segment int, bits binary"))
-    out = np.zeros((_SEGMENTS, size // 8), np.uint8)
-    for r in rows.toLocalIterator():
-        out[r["segment"]] = np.frombuffer(r["bits"], np.uint8)
-    return out
-
-
-def score_texts(docs: DataFrame, model: PairModel, words: DataFrame, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: PairModel, text: str = "text",
+                filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Every row's other columns with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    Words outside the shared list are looked up in ``words`` by a join and
-    their part added to the row's sums, so no row depends on that list's size.
+    Columns of ``docs`` that bear one of these four names are replaced.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    others = [c for c in docs.columns if c != text]
-    unseen = -np.log10(model.tokens + model.distinct + 1)
+    row, wanted = free_name(docs, "row"), free_name(docs, "wanted")
+    others = [c for c in docs.columns if c.lower() not in (text.lower(), *RESULTS)]
+    numbered = docs.select(text, *others, F.monotonically_increasing_id().alias(row))
+    parts = model.parts(filter_bytes)
+    if len(parts) > 1:  # all passes must see the same numbers
+        numbered = stage_step(numbered, "numbered-texts")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema if f.name != text),
+                        f"n_tokens long, n_known long, base_score double, score double, `{wanted}` array<long>"])
+    scored = None
+    for first, last in parts:
+        shared = spark.sparkContext.broadcast((FilterPart(model.segments, model.segment_bits, first, last),
+                                               *model.listed))
+        found = stage_step(numbered.mapInArrow(_scorer(shared, model.tokens + model.distinct + 1, wanted), schema),
+                           "text-scores")
+        shared.unpersist()
+        scored = found if scored is None else scored.unionByName(found)
+
+    role, part = F.col("entry").bitwiseAND(_ROLE_BITS), F.log10(F.col("n") + 1)
+    joined = (scored.select(row, F.explode(wanted).alias("entry"))
+              .withColumn("key", F.col("entry").bitwiseAND(~_ROLE_BITS)).join(model.words, "key")
+              .groupBy(row).agg(
+                  F.count_if(role != _BEFORE_KNOWN_PAIR).alias("n_known"),
+                  F.sum(F.when(role != _BEFORE_KNOWN_PAIR, part).otherwise(0.0)).alias("base_score"),
+                  F.sum(F.when(role == _UNKNOWN_PAIR, part).when(role == _BEFORE_KNOWN_PAIR, -part)
+                        .otherwise(0.0)).alias("score")))
+    return (scored.drop(wanted).unionByName(joined, allowMissingColumns=True)
+            .groupBy(row).agg(*[F.any_value(f"`{c}`", True).alias(c) for c in others],
+                              *[F.sum(c).alias(c) for c in RESULTS]).drop(row))
+
+
+def _scorer(shared, total: int, wanted: str):
+    """Scores the tokens whose pairs the shared part of the filter covers.
+
+    Words off the list are handed on with the role that their counts play in the sums.
+    """
+    index = {}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        pairs, words, counts = shared.value
+        if not index:
+            index[0] = WordIndex(words)
+        logs = np.log10(np.append(counts, 0) + 1.0)  # the last one serves words off the list
         for part in small_batches(batches):
             tokens, ends = _tokens(part.column(0))
-            places = m.index.find(tokens)
-            before = _pairs(places, ends, m.end_mark)
-            common = places >= 0
-            base = np.where(common, np.log10(m.counts[places] + 1.0), 0.0) + unseen
-            total = m.counts[before].astype(float)
-            rest = np.where(before >= 0, 1 - m.known[before] / total, 1.0)
-            pair = np.zeros(len(tokens))
-            both = common & (before >= 0)
-            pair[both] = np.maximum(m.pair_counts((before << 32 | places)[both]) - DISCOUNT, 0)
-            # A word off the list has no pair: its own count joins the sum later on.
-            full = np.log10(pair / total + rest * 10 ** base)
-            score = np.where(common, full, base + np.log10(rest))
+            before, at = _before(tokens, ends), index[0].find(tokens)
+            at_before = np.concatenate((at[ends[:1]], at[:-1]))
+            keys = _pair_keys(before, tokens)
+            here = pairs.covers(keys)
+            count = np.zeros(len(tokens))
+            count[here] = pairs.counts(keys[here])
+            known = count > 0
+            base = logs[at] - np.log10(total)
+            score = np.where(known, np.log10(PAIR_SHARE * np.maximum(count, 1)) - logs[at_before],
+                             np.log10(1 - PAIR_SHARE) + base)
+            own, context = np.flatnonzero(here & (at < 0)), np.flatnonzero(known & (at_before < 0))
+            entries = np.concatenate((
+                tokens[own] | np.where(known[own], _KNOWN_PAIR, _UNKNOWN_PAIR).astype(np.uint64),
+                before[context] | np.uint64(_BEFORE_KNOWN_PAIR)))
+            places = np.concatenate((own, context))
+            order = np.argsort(places, kind="stable")
             starts = np.concatenate(([0], ends[:-1] + 1))
-            rare = np.flatnonzero(~common)
-            bounds = np.searchsorted(rare, np.append(starts, len(tokens)))
+            bounds = np.searchsorted(places[order], np.append(starts, len(tokens)))
+            sums = [np.add.reduceat(np.where(here, x, 0), starts)
+                    for x in (np.ones(len(tokens), np.int64), (at >= 0).astype(np.int64), base, score)]
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[1:], pa.array(ends - starts + 1),
-                 pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts)),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
-                                          pa.array(tokens[rare].view(np.int64)))],
-                [*part.schema.names[1:], "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
-    scored = stage_step(
-        docs.select(text, *others).withColumn("row", F.monotonically_increasing_id())
-        .mapInArrow(score, ", ".join([*columns, "row long, n_tokens long, n_known long, "
-                                      "base_score double, score double, rare array<long>"])),
-        "text-scores")
-    found = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
-             .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("part")))
-    part = F.coalesce("part", F.lit(0.0))
-    return (scored.drop("rare").join(found, "row", "left")
-            .select(*others, "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-                    (F.col("base_score") + part).alias("base_score"), (F.col("score") + part).alias("score")))
+                [*part.columns[1:], *map(pa.array, sums),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(entries[order].view(np.int64)))],
+                [*part.schema.names[1:], *RESULTS, wanted])
+
+    return score
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,7 +324,7 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, base_dir, "documents")
     held_out = F.crc32(F.coalesce(docs["doc_id"].cast("string"), F.lit("")).cast("binary")) % 7 == 2
     docs = docs.select("doc_id", held_out.alias("held_out"), "text")
-    model, words = train(docs.filter(~F.col("held_out")))
-    return score_texts(docs, model, words).select(
+    model = train(docs.filter(~F.col("held_out")))
+    return score_texts(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -54,23 +55,50 @@ def test_language_model_scores(spark, base, odd_texts):
 
     counts = Counter(w for i, t, _ in odd_texts if not held_out(i) for w in tokens(t))
     total, size = counts.total(), len(counts)
-    want = Counter()
+    pairs = Counter(p for i, t, _ in odd_texts if not held_out(i) for p in pairwise([None, *tokens(t)]))
+
+    def log_chance(v, w):
+        if (v, w) in pairs:
+            return math.log10(0.6 * 2 ** (pairs[v, w].bit_length() - 1) / (counts[v] + 1))
+        return math.log10(0.4 * (counts[w] + 1) / (total + size + 1))
+
+    want, scores = Counter(), Counter()
     for i, t, _ in odd_texts:
         ws = tokens(t)
         base_score = sum(math.log10((counts[w] + 1) / (total + size + 1)) for w in ws)
         want[i, held_out(i), len(ws), sum(counts[w] > 0 for w in ws), total, round(base_score, 6)] += 1
+        scores[i, round(sum(starmap(log_chance, pairwise([None, *ws]))), 6)] += 1
     rows = ngram_filter.document_scores(spark, base).collect()
     assert Counter((*r[:5], round(r.base_score, 6)) for r in rows) == want
-    assert all(r.score < 0 for r in rows)
+    # A false hit of the filter may change a text's score.
+    assert (scores - Counter((r.doc_id, round(r.score, 6)) for r in rows)).total() <= 1
 
 
-def test_small_model_keeps_exact_word_counts(odd_docs):
+def test_filter_parts_and_listed_words_do_not_change_scores(odd_docs):
     scores = []
-    for limits in ({}, {"max_words": 4, "max_entries": 8}):
-        model, words = ngram_filter.train(odd_docs.select("text"), **limits)
-        rows = ngram_filter.score_texts(odd_docs.select("doc_id", "text"), model, words).collect()
-        scores.append(Counter((r.doc_id, r.n_known, round(r.base_score, 6)) for r in rows))
-    assert scores[0] == scores[1]
+    for listed, filter_bytes in ((1 << 18, 1 << 27), (4, 1 << 27), (4, 9000)):
+        model = ngram_filter.train(odd_docs.select("text"), listed_words=listed)
+        assert len(model.listed[0]) <= listed and (len(model.parts(filter_bytes)) > 2) == (filter_bytes == 9000)
+        rows = ngram_filter.score_texts(odd_docs, model, filter_bytes=filter_bytes).collect()
+        scores.append(Counter((r.doc_id, r.source, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6))
+                              for r in rows))
+    assert scores[0] == scores[1] == scores[2]
+
+
+def test_scores_without_training_texts(spark, tmp_path):
+    held_out = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2)
+    spark.createDataFrame([(held_out, "two words")], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    row = ngram_filter.document_scores(spark, str(tmp_path)).first()
+    assert row[:6] == (held_out, True, 3, 0, 0, 0.0) and row.score < 0
+
+
+def test_scored_tables_may_use_the_same_column_names(spark):
+    docs = spark.createDataFrame([("a b", 7, 8, "x"), (None, None, None, None)],
+                                 "text string, row int, wanted int, score string")
+    got = ngram_filter.score_texts(docs, ngram_filter.train(docs))
+    assert got.columns == ["row", "wanted", "n_tokens", "n_known", "base_score", "score"]
+    assert {(r.row, r.wanted, r.n_tokens, r.n_known) for r in got.collect()} == {(7, 8, 3, 3), (None, None, 1, 1)}
 
 
 def test_known_secrets_and_learned_formats(spark, tmp_path):
