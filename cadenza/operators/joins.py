@@ -47,13 +47,12 @@ def lookup_flag(candidates: DataFrame, key: str, existing: DataFrame, existing_k
 
 
 def left_join_nulls_aside(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, "left")`` with NULL-key rows kept out of the shuffle.
+    """``left.join(right, key, "left")`` with NULL-key rows dealt out over all tasks.
 
-    An outer join hashes every NULL key to the same partition; those rows
-    can never match, so they skip the join and get NULL right-hand columns.
+    An outer join hashes every NULL key to the same partition. A second join key, the
+    number of the task a row comes from, spreads those rows, so ``left`` is read only once.
     """
-    extra = [f for f in right.schema.fields if f.name != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return matched.unionByName(unmatched)
+    dealt = F.when(F.col(key).isNull(), F.spark_partition_id() + 1).otherwise(0)
+    return (left.withColumn("_cz_task", dealt)
+            .join(right.withColumn("_cz_task", F.when(F.col(key).isNull(), 1).otherwise(0)), [key, "_cz_task"], "left")
+            .drop("_cz_task"))

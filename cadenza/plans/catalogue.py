@@ -319,22 +319,20 @@ def run_catalogue_job(spark: SparkSession, base_dir: str, p: float = 0.8, k: int
     part1 = tagged.where("part = 1").drop("part")
     songs = stage(normalise(part0, keep_all), f"{run}/song_rows")
     tables = catalogue_tables(songs)
-    tables = write_catalogue(spark, tables, run)
-    check_catalogue(tables)
-    bands = stage(band_album_counts(tables["bands"], tables["albums"]),
-                                         f"{run}/bands_counted")
-    catalogue = {"bands": bands, "albums": tables["albums"], "songs": tables["songs"]}
+    tables["bands"] = band_album_counts(tables["bands"], tables["albums"])
+    catalogue = write_catalogue(spark, tables, run)
+    check_catalogue(catalogue)
     picked = pick_albums(eligible_albums(part1, lo, hi), k, seed)
     picked_rows = part1.join(picked.select(*ALBUM_KEY), ALBUM_KEY, "left_semi")
     added = ingest(catalogue, picked_rows, keep_all)
     out = write_catalogue(spark, added, run, "ingest_")
-    final = {
-        "bands": bands.drop("no_albums").unionByName(out["new_bands"].drop("no_albums"))
-        .join(out["band_counters"].select(F.col("artist_id").alias("id"), "no_albums"), "id", "left"),
-        "albums": tables["albums"].unionByName(out["new_albums"]),
-        "songs": tables["songs"].unionByName(out["new_songs"]),
-    }
-    final = write_catalogue(spark, final, run, "final_")
+    bands = (catalogue["bands"].drop("no_albums").unionByName(out["new_bands"].drop("no_albums"))
+             .join(out["band_counters"].select(F.col("artist_id").alias("id"), "no_albums"), "id", "left"))
+    final = write_catalogue(spark, {"bands": bands}, run, "final_")
+    # Albums and songs only grow: the new rows, written above, become further files of their tables.
+    for name in ("albums", "songs"):
+        out[f"new_{name}"].write.mode("append").parquet(f"{run}/{name}")
+        final[name] = read_back(spark, f"{run}/{name}", catalogue[name].schema)
     check_catalogue(final)
     return out, final
 

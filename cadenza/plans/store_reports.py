@@ -49,15 +49,19 @@ FROM track t JOIN album a ON t.album_id = a.album_id
 """
 
 
-def joint_credit_rows(artist: DataFrame, markers=None, exceptions=None) -> DataFrame:
-    """Artist entries whose name holds a credit marker (ignoring case), minus exceptions."""
+def _is_joint_credit(markers=None, exceptions=None):
+    """Whether ``name`` holds a credit marker (ignoring case) and is no exception."""
     markers = CREDIT_MARKERS if markers is None else markers
     exceptions = CREDIT_EXCEPTIONS if exceptions is None else exceptions
     has_marker = F.lit(False)
     for m in markers:
         has_marker = has_marker | contains_ci("name", m)
-    return artist.where(F.col("name").isNotNull() & has_marker
-                        & ~matches_any_ci("name", exceptions))
+    return has_marker & ~matches_any_ci("name", exceptions)
+
+
+def joint_credit_rows(artist: DataFrame, markers=None, exceptions=None) -> DataFrame:
+    """Artist entries whose name holds a credit marker (ignoring case), minus exceptions."""
+    return artist.where(F.col("name").isNotNull() & _is_joint_credit(markers, exceptions))
 
 
 def collaboration_credits(spark: SparkSession, base_dir: str, markers=None,
@@ -90,16 +94,12 @@ WHERE artist_id IN (SELECT artist_id FROM ({COLLABORATION_CREDITS_SQL}))
 
 
 def split_credit_names(artist: DataFrame, delimiters=None) -> DataFrame:
-    """Individual credited names: joint credits split at every delimiter at once."""
+    """Individual credited names: joint credits split at every delimiter at once, others whole."""
     delimiters = CREDIT_DELIMITERS if delimiters is None else delimiters
     pattern = "|".join(_regex_literal(d) for d in delimiters)
-    credits = joint_credit_rows(artist).select("artist_id", "name")
-    pieces = (credits.select("artist_id", F.explode(F.split("name", pattern)).alias("piece"))
-              .select("artist_id", F.trim("piece").alias("name")).where(F.col("name") != ""))
-    solo = (artist.where(F.col("name").isNotNull())
-            .join(credits.select("artist_id"), "artist_id", "left_anti")
-            .select("artist_id", F.trim("name").alias("name")))
-    return pieces.unionByName(solo).distinct()
+    pieces = F.filter(F.transform(F.split("name", pattern), lambda p: F.trim(p)), lambda p: p != "")
+    names = F.when(_is_joint_credit(), pieces).otherwise(F.array(F.trim("name")))
+    return artist.where(F.col("name").isNotNull()).select("artist_id", F.explode(names).alias("name")).distinct()
 
 
 def _regex_literal(text: str) -> str:

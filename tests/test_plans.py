@@ -44,3 +44,21 @@ def test_band_documents_are_read_in_part(spark, sf001, name, unread):
     plan = getattr(documents, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "band_docs" in line]
     assert schemas and not [line for line in schemas if unread in line], plan
+
+
+@pytest.mark.parametrize("mod,name,table", [
+    (store_reports, "split_credits", "artist"), (store_reports, "credited_artist_albums", "artist"),
+    (store_reports, "long_songs", "track"), (catalogue, "tracks_with_artists", "track")])
+def test_large_tables_are_read_once(spark, sf001, mod, name, table):
+    plan = getattr(mod, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]) == 1, plan
+
+
+def test_rows_without_a_key_are_dealt_over_all_tasks(spark):
+    from cadenza.operators.joins import left_join_nulls_aside
+
+    left = spark.range(10).selectExpr("id", "nullif(id % 3, 0) as k")
+    right = spark.range(5).selectExpr("nullif(id, 4) as k", "id as v").hint("merge")
+    plan = left_join_nulls_aside(left, right, "k")._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and all("_cz_task" in line for line in exchanges), plan
