@@ -8,10 +8,28 @@ row instead of a partition that adaptive skew handling cannot split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# So many rows of ids take some hundred MB in a hash table or sort.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over as many tasks as its number of ``rows`` asks for.
+
+    Adaptive execution sizes tasks by compressed bytes. Columns of ids compress so well that
+    tens of millions of rows would meet in one task's hash table or sort. A join
+    deals its other side the same way.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df if tasks <= 1 else df.repartition(max(tasks, usual), *keys)
+
+
 def semi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left rows whose key equals some right key (NULL keys never match)."""
     keys = right.select(F.col(right_key).alias("_cz_k")).distinct()

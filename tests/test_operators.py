@@ -145,6 +145,21 @@ def test_shared_titles_salting_gives_the_same_pairs(spark, sf001):
     assert plain.count() == plain.distinct().count()
 
 
+def test_key_and_reference_checks_spread_large_tables(spark):
+    from cadenza.operators.quality import foreign_key_violations, primary_key_violations
+    # One reference is shared by most rows; 7 and 8 are absent from the parent.
+    child = spark.range(100).selectExpr("id", "if(id < 90, 1, nullif(id % 10, 9)) as ref")
+    parent = spark.range(7).selectExpr("id as k").union(spark.range(3, 5).toDF("k"))
+    twice = primary_key_violations(parent, "parent", "k", rows=40_000_000)
+    missing = foreign_key_violations(child, "child", "ref", "id", parent, "k", rows=40_000_000)
+    assert sorted((r.row_id, r.value) for r in twice.collect()) == [(3, "2"), (4, "2")]
+    assert sorted((r.row_id, r.value) for r in missing.collect()) == [(97, "7"), (98, "8")]
+    for checked, exchanges in ((twice, 1), (missing, 2)):
+        dealt = checked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+        assert dealt.count("Exchange hashpartitioning") == exchanges == dealt.count(", 40), "), dealt
+        assert "SortMergeJoin" not in dealt
+
+
 def test_left_join_nulls_aside_matches_plain_left_join(spark):
     from cadenza.operators.joins import left_join_nulls_aside
     from compare import spark_rows
