@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import spread
 from cadenza.operators.ranking import top_n_per_group
 from cadenza.session import new_run_dir
 from cadenza.sources.sinks import stage
@@ -17,7 +18,10 @@ def shared_baskets(held: DataFrame, bucket_tracks: int = 500) -> DataFrame:
     ``held`` has one row per invoice and track, with the number of ``invoices`` that hold the
     track. A very long invoice's tracks are dealt into buckets of about ``bucket_tracks``, and
     each pair of buckets is joined on its own, so the invoice's pairs spread over many tasks.
+    ``held`` is counted first, so it should be a stored table.
     """
+    rows, cell = held.count(), ["invoice_id", "_i", "_j"]
+    held = spread(held, rows, "invoice_id")
     buckets = held.groupBy("invoice_id").agg(F.ceil(F.count(F.lit(1)) / bucket_tracks).cast("int").alias("_n"))
     long = held.join(buckets.where("_n > 1"), "invoice_id")
     short = held.join(buckets.where("_n = 1").drop("_n"), "invoice_id", "left_semi")
@@ -28,7 +32,7 @@ def shared_baskets(held: DataFrame, bucket_tracks: int = 500) -> DataFrame:
     second = short.select("*", F.lit(0).alias("_i"), F.lit(0).alias("_j")).unionByName(
         long.select(*held.columns, every.alias("_i"), bucket.alias("_j")))
     second = second.withColumnsRenamed({"track_id": "other_track_id", "invoices": "other_invoices"})
-    return (first.join(second, ["invoice_id", "_i", "_j"]).where("track_id < other_track_id")
+    return (spread(first, rows, *cell).join(spread(second, rows, *cell), cell).where("track_id < other_track_id")
             .groupBy("track_id", "other_track_id", "invoices", "other_invoices")
             .agg(F.count(F.lit(1)).alias("shared")))
 
@@ -39,9 +43,11 @@ def basket_partners(line: DataFrame, min_shared: int, keep) -> DataFrame:
     ``similarity`` is the share of common invoices among those that hold either track.
     Tracks on too few invoices to have partners are left out before pairs are made.
     """
-    held = line.select("invoice_id", "track_id").distinct()
+    rows = line.count()
+    held = spread(line.select("invoice_id", "track_id"), rows, "invoice_id").distinct()
     often = held.groupBy("track_id").agg(F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") >= min_shared)
-    pairs = shared_baskets(keep(held.join(often, "track_id"))).where(F.col("shared") >= min_shared)
+    # Only the tracks are held in memory, not the lines of a track that very many invoices have.
+    pairs = shared_baskets(keep(spread(held, rows, "track_id").join(often.hint("shuffle_hash"), "track_id"))).where(F.col("shared") >= min_shared)
     either = F.col("invoices") + F.col("other_invoices") - F.col("shared")
     ways = F.explode(F.array(*[F.struct(F.col(a).alias("track_id"), F.col(b).alias("other_track_id"))
                                for a, b in (("track_id", "other_track_id"), ("other_track_id", "track_id"))]))

@@ -2,12 +2,14 @@
 
 import glob
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
+from cadenza.operators import joins
 from cadenza.operators.hierarchy import totals_below
 from cadenza.plans import baskets, feed, release_imports, sales_teams, store_repairs
 from cadenza.sources.tables import SCHEMAS, read_table, table_path
@@ -84,6 +86,15 @@ def test_partners_with_one_very_long_invoice(spark, bucket_tracks):
     assert {(r.track_id, r.other_track_id): r.shared for r in got.collect()} == want
 
 
+def test_partners_of_many_lines_are_sought_by_many_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2000)
+    got = baskets.bought_together(spark, sf001)
+    assert_same(got, duck(sf001), baskets.BOUGHT_TOGETHER_SQL)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"_i#\d+, _j#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert tasks and all(int(n) > 8 for n in tasks), plan
+
+
 def test_teams_in_circles_and_long_chains(spark, tmp_path):
     rng, steps = random.Random(9), iter(range(10**6))
     parents = {0: None, 1: 1, 2: 3, 3: 4, 4: 2, 5: 4, 6: 5, 7: 99, 8: 1}  # 1 and 2-3-4 run in circles
