@@ -145,6 +145,13 @@ def test_shared_titles_salting_gives_the_same_pairs(spark, sf001):
     assert plain.count() == plain.distinct().count()
 
 
+def test_names_of_a_common_title_are_sent_a_bounded_number_of_times(spark):
+    from cadenza.plans.store_reports import _title_buckets
+    named = spark.range(900).selectExpr("if(id < 800, 'Live', 'Debut') as title", "id as name")
+    got = {r.title: r._buckets for r in _title_buckets(named, bucket_names=10, most_buckets=32).collect()}
+    assert got == {"Live": 32, "Debut": 10}
+
+
 def test_key_and_reference_checks_spread_large_tables(spark):
     from cadenza.operators.quality import foreign_key_violations, primary_key_violations
     # One reference is shared by most rows; 7 and 8 are absent from the parent.
