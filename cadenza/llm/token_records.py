@@ -24,15 +24,15 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cadenza.llm.inputs import read_corpus_table, small_batches
-from cadenza.llm.word_pieces import TextEncoder
+from cadenza.llm.word_pieces import TextEncoder, byte_level_encoder
 from cadenza.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -79,22 +79,7 @@ def piece_encoder(tokenizer_json: str) -> TextEncoder:
 
     A worker process keeps it, so its next tasks find the pieces already worked out.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        out = []
-        for start in range(0, len(pieces), 1000):
-            block = pieces[start:start + 1000]
-            coded = tokenizer.encode(block, is_pretokenized=True, add_special_tokens=False)
-            ends = 4 * np.searchsorted(np.array(coded.word_ids), np.arange(len(block) + 1))
-            ids = np.array(coded.ids, "<u4").tobytes()
-            out += [ids[a:b] for a, b in pairwise(ends.tolist())]
-        return out
-
-    return TextEncoder(encode)
+    return TextEncoder(byte_level_encoder(Tokenizer.from_str(tokenizer_json)))
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, key: str = "doc_id",
