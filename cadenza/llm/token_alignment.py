@@ -1,9 +1,7 @@
 """How the tokens of two tokenizers line up, text by text and over a whole corpus.
 
-Both tokenizers read the same bytes: a space and the text. The character
-offsets of the ``tokenizers`` library and the spans that ``sentencepiece``
-reports say where tokens end. In text beyond ASCII several tokens may end in one
-character, so there the bytes that each token stands for settle where it ends.
+Both tokenizers read the same bytes: a space and the text. The bytes that each
+token stands for say where it ends.
 Where tokens of both end at the same byte, a group ends; within it, tokens whose
 bytes overlap are linked.
 
@@ -21,15 +19,16 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import chain, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from cadenza.llm.inputs import free_name, read_corpus_table, small_batches, stage_step
+from cadenza.llm.word_pieces import byte_letters, byte_level_encoder, splitter
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -40,28 +39,17 @@ _NONE = (b"", b"", "", False)
 _NOTHING = ((), (), (), ())
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies.
-
-    Printable bytes stand for themselves; the others follow in order from U+0100 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
 class Aligner:
     """Aligns the tokens of a byte-level tokenizer (A) and a sentencepiece model (B)."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes, limit: int = 200_000):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self._a = Tokenizer.from_str(tokenizer_json)
-        self._a.encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._a = byte_level_encoder(tokenizer)
         self._b = SentencePieceProcessor(model_proto=piece_model)
-        letters = _byte_letters()
-        vocabulary = self._a.get_vocab(with_added_tokens=False)
+        letters = {letter: byte for byte, letter in byte_letters().items()}
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self.bytes_a = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for token, i in vocabulary.items():
             self.bytes_a[i] = bytes(letters[c] for c in token) if letters.keys() >= set(token) else b""
@@ -94,27 +82,24 @@ class Aligner:
     def _align(self, parts: list[str]) -> list[tuple[bytes, bytes, str, bool]]:
         """The same for parts of texts, each read with a space before it."""
         spaced = [" " + part for part in parts]
-        code_a = self._a.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-        code_b = self._b.encode(parts, return_type="offset_mapping", num_threads=1)
-        ids_b = list(map(itemgetter("ids"), code_b))
-        ids = [np.array(i) for i in (code_a.ids, list(chain.from_iterable(ids_b)))]
-        of = np.array(code_a.word_ids), np.repeat(np.arange(len(parts)), list(map(len, ids_b)))
-        spans = [np.fromiter(map(itemgetter(1), offsets), int) for offsets in (
-            code_a.offsets, chain.from_iterable(map(itemgetter("offsets"), code_b)))]
-        spans[1] += 1  # B's offsets leave out the space
+        cut = list(map(splitter(), spaced))
+        pieces = self._a(list(chain.from_iterable(cut)))
+        own_b = self._b.encode(parts, num_threads=1)
+        ids = [np.frombuffer(b"".join(pieces), "<u4").astype(int), np.array(list(chain.from_iterable(own_b)), int)]
+        # How many tokens each piece of A makes, added up to the parts.
+        upto = np.append(0, np.cumsum(list(map(len, pieces)), dtype=int) // 4)[np.append(0, np.cumsum(list(map(len, cut))))]
+        bounds = [upto, np.append(0, np.cumsum(list(map(len, own_b)), dtype=int))]
+        of = [np.repeat(np.arange(len(parts)), np.diff(bound)) for bound in bounds]
         raw = [s.encode() for s in spaced]
         sizes = np.array(list(map(len, raw)))
-        starts = np.cumsum(sizes) - sizes
-        wide = sizes != np.array(list(map(len, spaced)))
-        ends, bounds, same = [], [], np.ones(len(parts), bool)
-        for own, part, span, length, table in zip(ids, of, spans, self.lengths, (self.bytes_a, self.bytes_b)):
-            bounds.append(np.searchsorted(part, np.arange(len(parts) + 1)))
+        starts, whole = np.cumsum(sizes) - sizes, b"".join(raw)
+        ends, same = [], np.ones(len(parts), bool)
+        for own, part, bound, length, table in zip(ids, of, bounds, self.lengths, (self.bytes_a, self.bytes_b)):
             total = np.append(0, np.cumsum(length[own]))
-            exact = total[1:] - total[bounds[-1][:-1]][part]
-            ends.append(starts[part] + np.where(wide[part], exact, span))
+            ends.append(total[1:] + (starts - total[bound[:-1]])[part])
             tokens = list(map(table.__getitem__, own.tolist()))
-            if b"".join(tokens) != b"".join(raw):
-                same &= [b"".join(tokens[i:j]) == r for (i, j), r in zip(pairwise(bounds[-1].tolist()), raw)]
+            if b"".join(tokens) != whole:
+                same &= [b"".join(tokens[i:j]) == r for (i, j), r in zip(pairwise(bound.tolist()), raw)]
         groups = self._groups(ids, of, ends, same)
         packed = [i.astype("<u4").tobytes() for i in ids]
         return [(packed[0][4 * a:4 * b], packed[1][4 * c:4 * d], g, True) if ok else _NONE
@@ -203,9 +188,16 @@ def _links(a_ids: pa.Array, b_ids: pa.Array, lengths: list[np.ndarray]) -> tuple
     """
     (own_a, last), (own_b, _) = map(_unpacked, (a_ids, b_ids))
     ends = [np.cumsum(length[i]) for length, i in zip(lengths, (own_a, own_b))]
-    stops = np.union1d(*ends)
-    a, b = (i[np.searchsorted(e, stops)].astype(np.int64) for i, e in zip((own_a, own_b), ends))
-    return a << 32 | b, np.searchsorted(stops, np.append(0, ends[0])[last], side="right")
+    size = int(ends[0][-1]) + 1 if len(own_a) else 1
+    marks = np.zeros((2, size), bool)
+    for mark, end in zip(marks, ends):
+        mark[end] = True
+    either = marks[0] | marks[1]
+    stops = np.flatnonzero(either)
+    # Before each stop, as many tokens have ended as its own token's number says.
+    a, b = (i[(np.cumsum(mark, dtype=np.int32) - mark)[stops]].astype(np.int64)
+            for i, mark in zip((own_a, own_b), marks))
+    return a << 32 | b, np.cumsum(either, dtype=np.int32)[np.append(0, ends[0])[last]]
 
 
 def count_links(aligned: DataFrame, lengths: list[np.ndarray]) -> DataFrame:

@@ -83,3 +83,16 @@ def test_alignment_keeps_columns_and_takes_empty_tables(spark, odd_docs, empty_b
     assert out.columns == [*docs.columns, "_alignment"]
     assert Counter(map(tuple, out.drop("_alignment").collect())) == Counter(map(tuple, docs.collect()))
     assert token_alignment.document_alignment(spark, empty_base).count() == 0
+
+
+def test_tokenizers_are_asked_for_ids_alone(tokenizers, monkeypatch):
+    """Spans would take longer to make than the ids, and the tokens' bytes tell the same."""
+    a, b, aligner = tokenizers
+
+    class IdsAlone:
+        def encode(self, parts, num_threads=1):
+            return b.encode(parts, num_threads=num_threads)
+
+    monkeypatch.setattr(aligner, "_b", IdsAlone())
+    text = "words that no other text here holds: Überflug, 東京!"
+    assert aligner([text])[0][2] == walk(text, a, b, aligner)[2]
