@@ -28,10 +28,11 @@ single window; NULL, empty and blank texts are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.inputs import free_name, read_corpus_table, small_batches, stage_step
@@ -41,6 +42,8 @@ WINDOW = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 BAND = 32
+#: Numbers of 64 bits that mark a text's windows.
+MARKS = 8
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(101, 101 + WINDOW, dtype=np.uint64)) | np.uint64(1)
 _TOP = np.uint64(2**64 - 1)
@@ -78,6 +81,36 @@ def sketches(words: np.ndarray) -> np.ndarray:
     return _sketch(found) if once.all() else np.concatenate((_sketch(found), _sketch(found[once])))
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """Bits that tell if an odd number of a text's different windows fall there, as ``MARKS`` numbers.
+
+    A window that one of two texts lacks changes one bit, so two texts differ in at least
+    as many windows as bits.
+    """
+    places = (found >> np.uint64(7)) % np.uint64(64 * MARKS)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=64 * MARKS) & 1).view(np.int64)
+
+
+def _marks(suffix: str = "") -> list[str]:
+    return [f"size{suffix}", *(f"odd_{i}{suffix}" for i in range(MARKS))]
+
+
+def _may_be_similar(threshold: float, a: str, b: str) -> Column:
+    """Can texts with these marks reach the threshold? Never false if they do."""
+    (size_a, *odd_a), (size_b, *odd_b) = ([F.col(c) for c in _marks(x)] for x in (a, b))
+    apart = reduce(Column.__add__, [F.bit_count(x.bitwiseXOR(y)) for x, y in zip(odd_a, odd_b)])
+    most = (1 - threshold) / (1 + threshold) * (size_a + size_b) + 1e-6
+    return (apart <= most) & (F.abs(size_a - size_b) <= most)
+
+
+def _plausible(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that the texts' marks don't rule out, so that few have to carry whole texts."""
+    marks = texts.select("text_id", *_marks()).dropDuplicates(["text_id"])
+    for side in ("a", "b"):
+        pairs = pairs.join(marks.toDF(side, *_marks(f"_{side}")), side)
+    return pairs.filter(_may_be_similar(threshold, "_a", "_b")).select("a", "b")
+
+
 def _sketch(found: np.ndarray) -> np.ndarray:
     """The two least windows in text order per hash function, and combinations of neighbouring pairs."""
     ranks = found[:, None] * _FACTORS
@@ -110,24 +143,28 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY, band: i
 
 
 def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: its key, an id for its word sequence, sketches, and the words' short hashes."""
+    """Per row: its key, an id for its word sequence, sketches, marks, and the words' short hashes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(batches):
             words, bounds = hash_words(part.column(1))
-            ids, found, short = [], [], []
+            ids, found, short, marks = [], [], [], []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 own = words[a:b]
                 ids.append(mix((own * powers(b - a)[0][:b - a]).sum(keepdims=True) + np.uint64(b - a))[0])
                 short.append((own >> np.uint64(32)).astype("<u4").tobytes())
                 found.append(sketches(own >> np.uint64(32)).view(np.int64))
+                every = np.unique(windows(own >> np.uint64(32)))
+                marks.append(np.append(len(every), parity(every)))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(np.array(ids).view(np.int64)),
-                 pa.array(found, pa.list_(pa.int64())), pa.array(short, pa.binary())],
-                ["key", "text_id", "sketches", "words"])
+                 pa.array(found, pa.list_(pa.int64())), pa.array(short, pa.binary()),
+                 *map(pa.array, np.array(marks, np.int64).reshape(-1, MARKS + 1).T.copy())],
+                ["key", "text_id", "sketches", "words", *_marks()])
 
     return (docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
-            .mapInArrow(describe, "key long, text_id long, sketches array<long>, words binary"))
+            .mapInArrow(describe, "key long, text_id long, sketches array<long>, words binary, "
+                        + ", ".join(f"{m} long" for m in _marks())))
 
 
 def _shared_sketches(texts: DataFrame) -> DataFrame:
@@ -284,14 +321,14 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     """Every row's key with ``class_id``, the least key of its class, and ``class_size``."""
     texts = stage_step(_describe(docs, key, text), "text-sketches")
     members = stage_step(_shared_sketches(texts), "sketch-members")
-    links = stage_step(_verified(stage_step(_candidates(members), "sketch-pairs"), texts, threshold),
-                       "duplicate-links")
+    pairs = stage_step(_plausible(_candidates(members), texts, threshold), "sketch-pairs")
+    links = stage_step(_verified(pairs, texts, threshold), "duplicate-links")
     labels = connected(links).toDF("text_id", "label")
     unsettled = stage_step(texts.join(_unsettled(members, labels), "text_id").groupBy("text_id")
-                           .agg(F.first("words").alias("words")), "unsettled-texts")
+                           .agg(*[F.first(c).alias(c) for c in ("words", *_marks())]), "unsettled-texts")
     front = stage_step(_front_windows(unsettled, threshold), "front-windows")
     for search in (_drawn_pairs, lambda rows: _exact_pairs(rows, threshold)):
-        pairs = stage_step(search(_met_windows(front, labels)), "window-pairs")
+        pairs = stage_step(_plausible(search(_met_windows(front, labels)), unsettled, threshold), "window-pairs")
         more = stage_step(_verified(pairs, unsettled, threshold), "further-links")
         if not more.isEmpty():
             links = links.union(more)

@@ -88,6 +88,24 @@ def test_copies_are_found_among_texts_around_one_long_passage(spark):
     assert got == {i: (i // 2 * 2, 2) for i in range(len(texts))}
 
 
+def test_marks_never_rule_out_similar_texts_and_keep_most_unlike_ones_apart(spark):
+    rng = random.Random(5)
+    base, texts = [f"w{rng.randrange(5000)}" for _ in range(200)], []
+    for n in range(60):  # one text with ever more words replaced: from alike to unlike
+        base = list(base)
+        base[rng.randrange(200)] = f"new{n}"
+        texts.append(" ".join(base))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    described = near_duplicates._describe(docs, "doc_id", "text").cache()
+    key, words = ({r.text_id: r[c] for r in described.collect()} for c in ("key", "words"))
+    split = {i: np.frombuffer(w, "<u4").astype(np.uint64) for i, w in words.items()}
+    every = [(a, b) for a in key for b in key if a < b]
+    alike = {p for p in every if near_duplicates.similar(*(split[i] for i in p))}
+    left = near_duplicates._plausible(spark.createDataFrame(every, "a long, b long"), described, 0.8)
+    kept = set(map(tuple, left.collect()))
+    assert alike <= kept and len(kept - alike) < 0.2 * len(every) and len(alike) < 0.5 * len(every)
+
+
 def test_moved_paragraphs_are_still_duplicates():
     words = np.random.default_rng(0).integers(0, 2**32, 3000).astype(np.uint64)
     assert near_duplicates.similar(words, np.concatenate((words[1500:], words[:1500])))
