@@ -44,6 +44,8 @@ SKETCHES = 12
 BAND = 32
 #: Numbers of 64 bits that mark a text's windows.
 MARKS = 8
+#: Bits of the table that tells which texts a step may need.
+ID_BITS = 1 << 26
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(101, 101 + WINDOW, dtype=np.uint64)) | np.uint64(1)
 _TOP = np.uint64(2**64 - 1)
@@ -273,6 +275,22 @@ def _exact_pairs(rows: DataFrame, threshold: float) -> DataFrame:
             .distinct())
 
 
+def _chosen(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose ``text_id`` is among ``ids``.
+
+    A bitmap of hashed ids, of at most 8 MB, goes to every task, so that most other texts are
+    left out before the join has to shuffle their words.
+    """
+    place = F.pmod(F.xxhash64("text_id"), F.lit(ID_BITS))
+    row, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit(32767))
+    bitmaps = ids.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    hashed = texts.withColumns({"text_row": row, "text_bit": bit})
+    byte = F.conv(F.hex(F.substring("bitmap", (F.shiftright("text_bit", 3) + 1).cast("int"), F.lit(1))), 16, 10)
+    known = F.getbit(byte.cast("long"), F.col("text_bit").bitwiseAND(F.lit(7)).cast("int")) == 1
+    return (hashed.join(F.broadcast(bitmaps), (F.col("text_row") == F.col("row")) & known, "left_semi")
+            .drop("text_row", "text_bit").join(ids, "text_id", "left_semi"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
 
@@ -284,7 +302,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
             yield part.select(["a", "b"]).filter(keep)
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    words = stage_step(texts.select("text_id", "words").join(needed, "text_id", "left_semi")
+    words = stage_step(_chosen(texts.select("text_id", "words"), needed)
                        .groupBy("text_id").agg(F.first("words").alias("words")), "candidate-words")
     # Pairs take little room but much work: a fixed number of tasks keeps them apart.
     spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
@@ -324,7 +342,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     pairs = stage_step(_plausible(_candidates(members), texts, threshold), "sketch-pairs")
     links = stage_step(_verified(pairs, texts, threshold), "duplicate-links")
     labels = connected(links).toDF("text_id", "label")
-    unsettled = stage_step(texts.join(_unsettled(members, labels), "text_id").groupBy("text_id")
+    open_ids = stage_step(_unsettled(members, labels), "unsettled-ids")
+    unsettled = stage_step(_chosen(texts.select("text_id", "words", *_marks()), open_ids).groupBy("text_id")
                            .agg(*[F.first(c).alias(c) for c in ("words", *_marks())]), "unsettled-texts")
     front = stage_step(_front_windows(unsettled, threshold), "front-windows")
     for search in (_drawn_pairs, lambda rows: _exact_pairs(rows, threshold)):

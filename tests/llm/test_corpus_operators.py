@@ -106,6 +106,14 @@ def test_marks_never_rule_out_similar_texts_and_keep_most_unlike_ones_apart(spar
     assert alike <= kept and len(kept - alike) < 0.2 * len(every) and len(alike) < 0.5 * len(every)
 
 
+def test_chosen_texts_leave_others_out_before_the_shuffle(spark):
+    texts = spark.range(20_000).selectExpr("id * 7 - 70000 as text_id", "'some words' as words")
+    ids = texts.filter("text_id % 10 = 0").select("text_id")
+    chosen = near_duplicates._chosen(texts, ids)
+    assert sorted(chosen.collect()) == sorted(texts.filter("text_id % 10 = 0").collect())
+    assert "BroadcastHashJoin" in chosen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_moved_paragraphs_are_still_duplicates():
     words = np.random.default_rng(0).integers(0, 2**32, 3000).astype(np.uint64)
     assert near_duplicates.similar(words, np.concatenate((words[1500:], words[:1500])))
