@@ -205,10 +205,12 @@ def encode_documents(docs: DataFrame, rank_path: str, text: str = "text") -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = coder().encode
-        for part in small_batches(batches):
-            ids = map(unpack, encode_texts([t or "" for t in part.column(at).to_pylist()]))
+        for part in small_batches(batches, most_bytes=1_000_000):
+            packed = encode_texts([t or "" for t in part.column(at).to_pylist()])
+            bounds = np.cumsum([0, *map(len, packed)]) // 4
+            ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(list(ids), pa.list_(pa.int32()))], names)
+                [*part.columns, pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), ids)], names)
 
     return docs.mapInArrow(encode, _with_field(docs, out, T.ArrayType(T.IntegerType())))
 

@@ -148,7 +148,8 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per row: its key, an id for its word sequence, sketches, marks, and the words' short hashes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in small_batches(batches):
+        # Hashing words takes many times the room of the text.
+        for part in small_batches(batches, most_bytes=1_000_000):
             words, bounds = hash_words(part.column(1))
             ids, found, short, marks = [], [], [], []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

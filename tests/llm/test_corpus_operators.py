@@ -8,9 +8,10 @@ from fractions import Fraction
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cadenza.llm import near_duplicates, repeated_spans, source_mixing, url_rules, vector_slices
+from cadenza.llm import inputs, near_duplicates, repeated_spans, source_mixing, url_rules, vector_slices
 
 
 def plain_repeats(rows, length):
@@ -114,6 +115,21 @@ def test_chosen_texts_leave_others_out_before_the_shuffle(spark):
     assert "BroadcastHashJoin" in chosen._jdf.queryExecution().executedPlan().toString()
 
 
+def test_free_memory_is_given_back_after_every_batch(monkeypatch):
+    given_back = []
+
+    class Pool:
+        def release_unused(self):
+            given_back.append(len(seen))
+
+    seen = []
+    batches = [pa.RecordBatch.from_pydict({"text": ["some words"] * 30}) for _ in range(2)]
+    monkeypatch.setattr(inputs.pa, "default_memory_pool", Pool)
+    for part in inputs.small_batches(iter(batches), most_rows=10):
+        seen.append(part.num_rows)
+    assert seen == [10] * 6 and given_back == [3, 6]
+
+
 def test_moved_paragraphs_are_still_duplicates():
     words = np.random.default_rng(0).integers(0, 2**32, 3000).astype(np.uint64)
     assert near_duplicates.similar(words, np.concatenate((words[1500:], words[:1500])))
