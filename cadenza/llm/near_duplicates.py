@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.inputs import free_name, read_corpus_table, small_batches, stage_step
+from cadenza.llm.inputs import free_name, may_be_among, read_corpus_table, small_batches, stage_step
 from cadenza.llm.word_hashes import hash_words, mix, powers
 
 WINDOW = 5
@@ -44,8 +44,6 @@ SKETCHES = 12
 BAND = 32
 #: Numbers of 64 bits that mark a text's windows.
 MARKS = 8
-#: Bits of the table that tells which texts a step may need.
-ID_BITS = 1 << 26
 _FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(101, 101 + WINDOW, dtype=np.uint64)) | np.uint64(1)
 _TOP = np.uint64(2**64 - 1)
@@ -277,19 +275,8 @@ def _exact_pairs(rows: DataFrame, threshold: float) -> DataFrame:
 
 
 def _chosen(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts whose ``text_id`` is among ``ids``.
-
-    A bitmap of hashed ids, of at most 8 MB, goes to every task, so that most other texts are
-    left out before the join has to shuffle their words.
-    """
-    place = F.pmod(F.xxhash64("text_id"), F.lit(ID_BITS))
-    row, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit(32767))
-    bitmaps = ids.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    hashed = texts.withColumns({"text_row": row, "text_bit": bit})
-    byte = F.conv(F.hex(F.substring("bitmap", (F.shiftright("text_bit", 3) + 1).cast("int"), F.lit(1))), 16, 10)
-    known = F.getbit(byte.cast("long"), F.col("text_bit").bitwiseAND(F.lit(7)).cast("int")) == 1
-    return (hashed.join(F.broadcast(bitmaps), (F.col("text_row") == F.col("row")) & known, "left_semi")
-            .drop("text_row", "text_bit").join(ids, "text_id", "left_semi"))
+    """The texts whose ``text_id`` is among ``ids``."""
+    return may_be_among(texts, "text_id", ids).join(ids, "text_id", "left_semi")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

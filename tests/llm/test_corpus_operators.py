@@ -41,6 +41,19 @@ def test_repeated_passages(spark, odd_texts, monkeypatch, length, max_group):
     assert found == plain_repeats(rows, length)
 
 
+def test_texts_without_repeats_are_not_shuffled_for_removal(spark):
+    passage = " ".join(f"shared{i}" for i in range(80))
+    texts = [f"{i} " + (passage if i < 2 else f"text {i} alone") for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = repeated_spans.remove_repeats(docs)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+    rows = cleaned.collect()
+    assert sorted(r.doc_id for r in rows) == list(range(50))
+    assert {r.doc_id for r in rows if r.spans} == {0, 1}
+    assert all(r.kept == texts[r.doc_id].encode() for r in rows if r.doc_id > 1)
+
+
 def test_near_duplicate_classes_equal_exact_similarity(spark, odd_texts):
     rng = random.Random(1)
     rows = [(i, t) for i, (_, t, _) in enumerate(odd_texts)]
