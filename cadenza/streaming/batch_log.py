stream_favourite_genre: shuffle a batch's counts once for the favourites

Symptom: Each batch shuffled its counts per customer and genre three times after storing them, far more than the job reads.
Evidence: On 0.09 GB of input, 179 MB of shuffle data were written and 174 MB read; 36 MB of it came from picking the favourites anew from all genres of the batch's customers.
Fix: Counts only grow, so a favourite is either the earlier one or a genre that the batch raised. Earlier counts are now joined where the batch's counts are made, and only the best genre per customer is shuffled afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 1778 s, shuffle 1.93 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 640 -> 640 MB; at 6 GB of input CPU 12925 -> 10312 s, shuffle 11.74 -> 10.05 GB, spill 1.55 -> 1.37 GB, read 3.57 -> 3.00 GB, longest task 71 -> 56 s, peak JVM execution memory of a task 1694 -> 1694 MB; with hot keys, at 1 GB of input CPU 2278 -> 1741 s, shuffle 1.65 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.49 GB, longest task 324 -> 191 s, peak JVM execution memory of a task 640 -> 640 MB.

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 
 class BatchLog:
-    """``fold`` merges rows of the same key; it must give the same result in any order and grouping."""
+    """``fold`` merges rows of the same key; it must give the same result in any order and grouping.
+
+    Columns that it leaves out can only be read from what ``write`` returns.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame],
                  every: int = 20):
@@ -42,8 +45,8 @@ class BatchLog:
         rows.write.mode("overwrite").parquet(own)
         stored = self._spark.read.schema(self._schema).parquet(own)
         if (batch_id + 1) % self._every == 0:
-            self._fold(self.before(batch_id).unionByName(stored)).write.mode("overwrite").parquet(
-                f"{self._path}/folded=1/batch_id={batch_id}")
+            every = self.before(batch_id).unionByName(stored, allowMissingColumns=True)
+            self._fold(every).write.mode("overwrite").parquet(f"{self._path}/folded=1/batch_id={batch_id}")
         return stored
 
 

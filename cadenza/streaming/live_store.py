@@ -96,25 +96,31 @@ def run_favourite_genre_stream(spark: SparkSession, base_dir: str, lines: str, i
                                out: str, max_files_per_trigger: int | None = None) -> None:
     """Keep each customer's most-bought genre while invoices and their lines arrive.
 
-    The join of the two streams holds lines back in its state until their invoice comes. A
-    batch adds to its customers' counts and picks the favourites of these customers anew.
+    The join of the two streams holds lines back in its state until their invoice comes. Counts only
+    grow, so a customer's favourite is either the earlier one or a genre whose count the batch raised.
     """
     _use_disk_state(spark)
     genre = read_table(spark, base_dir, "track").where("genre_id is not null").select("track_id", "genre_id")
-    counts = BatchLog(spark, f"{out}/counts", "customer_id long, genre_id int, lines long",
-                      summed(["customer_id", "genre_id"], "lines"))
+    pair = ["customer_id", "genre_id"]
+    counts = BatchLog(spark, f"{out}/counts", "customer_id long, genre_id int, lines long, total long",
+                      summed(pair, "lines"))
     favourites = favourite_log(spark, out)
     counts.start()
     favourites.start()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = counts.write(batch.join(genre, "track_id").groupBy("customer_id", "genre_id")
-                           .agg(F.count(F.lit(1)).alias("lines")), batch_id)
-        touched = counts.before(batch_id).join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-        total = summed(["customer_id", "genre_id"], "lines")(touched.unionByName(new))
-        best = arg_max_per_group(total, ["customer_id"], "lines", "genre_id")
-        favourites.write(best.select("customer_id", F.lit(batch_id).cast("long").alias("as_of"), "genre_id", "lines"),
-                         batch_id)
+        new = batch.join(genre, "track_id").groupBy(pair).agg(F.count(F.lit(1)).alias("lines"))
+        earlier = counts.before(batch_id).withColumnRenamed("lines", "earlier")
+        total = F.col("lines") + F.coalesce("earlier", F.lit(0))
+        raised = counts.write(new.join(earlier, pair, "left").select(*pair, "lines", total.alias("total")), batch_id)
+        best = arg_max_per_group(raised, ["customer_id"], "total", "genre_id")
+        known = favourites.before(batch_id).select("customer_id", F.col("genre_id").alias("known_genre"),
+                                                   F.col("lines").alias("known_lines"))
+        stays = F.expr("known_lines > total or (known_lines = total and known_genre < genre_id)")
+        favourites.write(best.join(known, "customer_id", "left").select(
+            "customer_id", F.lit(batch_id).cast("long").alias("as_of"),
+            F.when(stays, F.col("known_genre")).otherwise(F.col("genre_id")).alias("genre_id"),
+            F.when(stays, F.col("known_lines")).otherwise(F.col("total")).alias("lines")), batch_id)
 
     line = stream_table(spark, lines, SCHEMAS["invoice_line"], max_files_per_trigger).select("invoice_id", "track_id")
     invoice = stream_table(spark, invoices, SCHEMAS["invoice"], max_files_per_trigger).select("invoice_id", "customer_id")

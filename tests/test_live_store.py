@@ -1,5 +1,7 @@
 """Streams that follow the store give the batch result for any arrival order, split and restart."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,40 @@ def test_favourites_wait_for_late_invoices(spark, odd, tmp_path):
     assert_same(got, duck(odd), FAVOURITE_GENRE_SQL)
 
 
+def test_favourites_after_each_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog.__init__, "__defaults__", (2,))  # fold early
+    shuffles, write = [], BatchLog.write
+
+    def counted(log, rows, batch_id):
+        if log._path.endswith("favourites"):
+            shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return write(log, rows, batch_id)
+
+    monkeypatch.setattr(BatchLog, "write", counted)
+    base, run, price = str(tmp_path), f"{tmp_path}/run", Decimal("0.99")
+
+    def add(table, rows):
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(table_path(base, table))
+
+    # Tracks 1 to 3 have the genre of the same number, track 4 has none.
+    add("track", [(i, "A", None, None, i if i < 4 else None, None, 1000, None, price) for i in range(1, 5)])
+    # Invoice 2 came twice, invoice 3 has no customer.
+    add("invoice", [(i, c, None, None, None, None, price) for i, c in ((1, 7), (2, 8), (2, 8), (3, None))])
+    steps = [
+        ([(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (9, 1)], {7: (2, 2), 8: (3, 2), None: (1, 1)}),
+        ([(1, 3), (1, 4), (2, 1)], {7: (2, 2), 8: (1, 2), None: (1, 1)}),  # ties go to the lowest genre, new or old
+        ([(1, 1), (None, 1)], {7: (2, 2), 8: (1, 2), None: (1, 1)}),
+        ([(1, 3), (2, 3)], {7: (3, 3), 8: (3, 4), None: (1, 1)})]
+    for lines, want in steps:
+        add("invoice_line", [(0, invoice, track, price, 1) for invoice, track in lines])
+        live_store.run_favourite_genre_stream(spark, base, *(table_path(base, n) for n in ("invoice_line", "invoice")),
+                                              f"{run}/checkpoint", run)
+        got = live_store.favourite_log(spark, run).before().collect()
+        assert {r.customer_id: (r.genre_id, r.lines) for r in got} == want
+    # One shuffle for the batch's favourites and one for the earlier ones.
+    assert shuffles == [2] * len(steps)
+
+
 def test_profiles_read_each_file_once(spark, odd, tmp_path, monkeypatch):
     base, state, read = f"{tmp_path}/tables", f"{tmp_path}/state", []
     names = ["band_docs", "invoice"]
