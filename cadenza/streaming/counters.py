stream_track_sales: write stream state without counting its rows

Symptom: The job spends nearly all its CPU time in the join that holds lines back until their invoice arrives.
Evidence: A profile shows this time in single reads and writes of the state store. To report the total number of state rows, the store looks up every key once more before each write.
Fix: The count is switched off where disk state is set up, so progress reports no longer hold it. A session that sets it keeps its own choice. The song feed and the favourite genres use the same state and gain as well.
Effect: at 1 GB of input CPU 1860 -> 1865 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 15780 -> 10231 s, shuffle 5.65 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.35 GB, longest task 104 -> 71 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2539 -> 1618 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 408 -> 231 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -26,10 +26,15 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def _use_disk_state(spark: SparkSession) -> None:
-    """Keep large keyed state (every seen id) on disk rather than in executor memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, ROCKSDB)
+    """Keep large keyed state (every seen id) on disk rather than in executor memory.
+
+    The total number of state rows is left out of progress reports: counting it costs another
+    lookup for every row written. A session's own settings stay as they are.
+    """
+    store = "spark.sql.streaming.stateStore"
+    for key, value in ((f"{store}.providerClass", ROCKSDB), (f"{store}.rocksdb.trackTotalNumberOfRows", "false")):
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, value)
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):

@@ -139,3 +139,23 @@ def test_track_sales_wait_for_late_invoices_across_restarts(spark, tmp_path):
     assert run() == [(5, 2, Decimal("1.98"))]
     add(invoices, "invoice", [(2, 1, None, None, None, None, price)])
     assert run() == [(5, 3, Decimal("2.97"))]
+
+
+def test_state_is_written_without_counting_its_rows(spark, tmp_path):
+    from decimal import Decimal
+
+    from cadenza.sources.tables import SCHEMAS
+    lines, invoices, price = str(tmp_path / "lines"), str(tmp_path / "invoices"), Decimal("0.99")
+    setting, counting, usual = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", *(
+        spark.newSession() for _ in range(2))
+    counting.conf.set(setting, "true")
+    # State written by a session that counts is taken over by one that doesn't, and back again.
+    # Repeated invoices count each time.
+    for i, session in enumerate((counting, usual, counting)):
+        session.createDataFrame([(i, 2 - i, 5, price, 1)], SCHEMAS["invoice_line"]).write.mode("append").parquet(lines)
+        session.createDataFrame([(i, 1, None, None, None, None, price)] * 2, SCHEMAS["invoice"]).write.mode(
+            "append").parquet(invoices)
+        counters.run_sales_stream(session, lines, invoices, str(tmp_path / "cp"), str(tmp_path / "out"))
+    assert [tuple(r) for r in counters._running_totals(spark, str(tmp_path / "out")).collect()] == [
+        (5, 6, 6 * price)]
+    assert (counting.conf.get(setting), usual.conf.get(setting)) == ("true", "false")
