bought_together: join each invoice with itself where it is dealt out

Symptom: The job shuffles many times more than it reads.
Evidence: On 0.04 GB of input, 562 MB of shuffle data were written and 781 MB read. Five of the shuffles, 258 MB together, only sorted out which invoices are very long and brought the two sides of the pair join together.
Fix: A window counts an invoice's tracks after one shuffle by invoice, and ordinary invoices are joined with themselves right there. Only very long invoices are still split up and dealt out again.
Effect: at 1 GB of input CPU 965 -> 762 s, shuffle 5.77 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.65 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 4343 -> 3461 s, shuffle 35.53 -> 23.55 GB, spill 0.51 -> 0.18 GB, read 9.04 -> 4.58 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.joins import spread
@@ -16,23 +16,23 @@ def shared_baskets(held: DataFrame, bucket_tracks: int = 500) -> DataFrame:
     """Per pair of tracks (``track_id`` < ``other_track_id``) how many invoices hold both.
 
     ``held`` has one row per invoice and track, with the number of ``invoices`` that hold the
-    track. A very long invoice's tracks are dealt into buckets of about ``bucket_tracks``, and
-    each pair of buckets is joined on its own, so the invoice's pairs spread over many tasks.
+    track. It is dealt out by invoice once, and each invoice is joined with itself there. Only a very
+    long invoice's tracks are dealt into buckets of about ``bucket_tracks``, and each pair of buckets
+    is joined on its own, so the invoice's pairs spread over many tasks.
     ``held`` is counted first, so it should be a stored table.
     """
     rows, cell = held.count(), ["invoice_id", "_i", "_j"]
-    held = spread(held, rows, "invoice_id")
-    buckets = held.groupBy("invoice_id").agg(F.ceil(F.count(F.lit(1)) / bucket_tracks).cast("int").alias("_n"))
-    long = held.join(buckets.where("_n > 1"), "invoice_id")
-    short = held.join(buckets.where("_n = 1").drop("_n"), "invoice_id", "left_semi")
+    buckets = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("invoice_id")) / bucket_tracks).cast("int")
+    held = spread(held, rows, "invoice_id").withColumn("_n", buckets)
+    short, long = held.where("_n = 1").drop("_n"), held.where("_n > 1")
     bucket = F.pmod(F.xxhash64("track_id"), F.col("_n")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    first = short.select("*", F.lit(0).alias("_i"), F.lit(0).alias("_j")).unionByName(
-        long.select(*held.columns, bucket.alias("_i"), every.alias("_j")))
-    second = short.select("*", F.lit(0).alias("_i"), F.lit(0).alias("_j")).unionByName(
-        long.select(*held.columns, every.alias("_i"), bucket.alias("_j")))
-    second = second.withColumnsRenamed({"track_id": "other_track_id", "invoices": "other_invoices"})
-    return (spread(first, rows, *cell).join(spread(second, rows, *cell), cell).where("track_id < other_track_id")
+    first = long.select(*short.columns, bucket.alias("_i"), every.alias("_j"))
+    second = long.select(*short.columns, every.alias("_i"), bucket.alias("_j"))
+    other = {"track_id": "other_track_id", "invoices": "other_invoices"}
+    pairs = short.join(short.withColumnsRenamed(other), "invoice_id").unionByName(
+        spread(first, rows, *cell).join(spread(second.withColumnsRenamed(other), rows, *cell), cell).drop("_i", "_j"))
+    return (pairs.where("track_id < other_track_id")
             .groupBy("track_id", "other_track_id", "invoices", "other_invoices")
             .agg(F.count(F.lit(1)).alias("shared")))
 

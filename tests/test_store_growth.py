@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from cadenza.operators import joins
@@ -86,6 +87,23 @@ def test_partners_with_one_very_long_invoice(spark, bucket_tracks):
     assert {(r.track_id, r.other_track_id): r.shared for r in got.collect()} == want
 
 
+def test_invoices_are_dealt_out_once_for_their_pairs(spark, tmp_path):
+    rng, price = random.Random(3), Decimal("0.99")
+    ids = [(rng.choice([None, *range(1, 40)]), rng.choice([None, *range(1, 15)])) for _ in range(300)]
+    rows = [(i, invoice, track, price, 1) for i, (invoice, track) in enumerate([*ids, *ids[:50]])]
+    table, con = table_path(str(tmp_path), "invoice_line"), duckdb.connect()
+    spark.createDataFrame(rows, SCHEMAS["invoice_line"]).write.parquet(table)
+    con.execute(f"CREATE VIEW invoice_line AS SELECT * FROM read_parquet('{table}/*.parquet')")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    got = baskets.bought_together(session, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert_same(got, con, baskets.BOUGHT_TOGETHER_SQL)
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("- Exchange hashpartitioning(invoice_id#") == 1, plan
+
+
 def test_partners_of_many_lines_are_sought_by_many_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 2000)
     got = baskets.bought_together(spark, sf001)
